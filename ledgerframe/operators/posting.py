@@ -24,6 +24,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,13 +48,15 @@ class Settlement:
 
     decisions: DataFrame  # id, accepted, reason
     legs: DataFrame  # leg columns + accepted, before (balance before the leg), after
+    rounds: int = 0  # fixed-point rounds it took
 
 
-def leg_struct(account: Column, leg: int, delta: Column, check: bool | Column, opening: Column) -> Column:
+def leg_struct(account: Column, leg: int, delta: Column, check: bool | Column, opening: Column,
+               self_pair: Column) -> Column:
     return F.struct(
         account.alias("account_id"), F.lit(leg).alias("leg"), delta.alias("delta"),
         (check if isinstance(check, Column) else F.lit(check)).alias("is_check"),
-        opening.alias("opening"),
+        opening.alias("opening"), self_pair.alias("self_pair"),
     )
 
 
@@ -78,9 +81,10 @@ def usable_account(c: str) -> Column:
 
 def payment_legs(valid: DataFrame, ts: str) -> DataFrame:
     """Debit leg (checked) then credit leg for each valid payment."""
+    same = F.col("from_account_id") == F.col("to_account_id")
     legs = F.array(
-        leg_struct(F.col("from_account_id"), 0, -F.col("amount"), True, F.col("from_account_id_open")),
-        leg_struct(F.col("to_account_id"), 1, F.col("amount"), False, F.col("to_account_id_open")),
+        leg_struct(F.col("from_account_id"), 0, -F.col("amount"), True, F.col("from_account_id_open"), same),
+        leg_struct(F.col("to_account_id"), 1, F.col("amount"), False, F.col("to_account_id_open"), same),
     )
     return valid.select("id", F.col(ts).alias("ts"), "amount", F.explode(legs).alias("l")).select(
         "id", "ts", "amount", "l.*")
@@ -91,61 +95,95 @@ def _measured_broadcast(df: DataFrame, rows: int) -> DataFrame:
 
 
 # Accounts with more legs than this are settled by the windowed path
-# instead of the per-account scan, so no task holds a whole hot account.
+# instead of the per-partition scan, so no task holds a whole hot account.
 LOCAL_LIMIT = 500_000
 
-SCAN_SCHEMA = "id long"
+SCAN_SCHEMA = "id long, rejected boolean, was_rejected boolean"
 
+_SCAN_COLUMNS = ["id", "ts", "leg", "account_id", "delta_c", "amount_c", "is_check", "self_pair",
+                 "opening_c", "_rej"]
 
-def scan_account(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact serial pass over one account's legs in posting order.
 
-    Legs of other accounts' requests count as the last round decided them
-    (``_rej``); this account's own checked legs are decided here, one after
-    another, so a chain of rejections within the account settles at once.
-    Amounts are integer cents, balances Python integers: exact.
+def scan_legs(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Exact serial pass over the legs of whole accounts, one account after
+    another, each in posting order (ts, id, leg).
+
+    Legs of requests decided on another account count as the last round
+    decided them (``_rej``); this account's own checked legs are decided
+    here, so a chain of rejections within one account settles in one round.
+    A running balance per account is computed with vectorised cumulative
+    sums assuming every checked leg passes; only accounts where some checked
+    leg then fails are replayed one leg at a time from that leg on.
+    Amounts are integer cents: exact.  Returns one row per checked leg.
     """
-    pdf = pdf.sort_values(["ts", "id", "leg"], kind="mergesort")
-    ids = pdf["id"].to_numpy()
-    delta = pdf["delta_c"].to_numpy()
-    check = pdf["is_check"].to_numpy()
-    amount = pdf["amount_c"].to_numpy()
-    rejected_before = pdf["_rej"].fillna(False).to_numpy(dtype=bool)
-    balance = int(pdf["opening_c"].iloc[0])
-    decided: dict[int, bool] = {}
-    out = []
-    for i in range(len(ids)):
-        rid = int(ids[i])
-        if check[i]:
-            ok = balance >= int(amount[i])
-            decided[rid] = ok
-            if ok:
-                balance += int(delta[i])
-            else:
-                out.append(rid)
-        else:
-            ok = decided.get(rid)
-            if ok is None:
-                ok = not rejected_before[i]
-            if ok:
-                balance += int(delta[i])
-    return pd.DataFrame({"id": pd.Series(out, dtype="int64")})
+    n = len(pdf)
+    if n == 0:
+        return pd.DataFrame({"id": pd.Series([], dtype="int64"), "rejected": pd.Series([], dtype=bool),
+                             "was_rejected": pd.Series([], dtype=bool)})
+    ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+    acc = pdf["account_id"].to_numpy(dtype=np.int64)
+    rid = pdf["id"].to_numpy(dtype=np.int64)
+    leg = pdf["leg"].to_numpy(dtype=np.int64)
+    order = np.lexsort((leg, rid, ts, acc))
+    acc, rid = acc[order], rid[order]
+    delta = pdf["delta_c"].to_numpy(dtype=np.int64)[order]
+    amount = pdf["amount_c"].to_numpy(dtype=np.int64)[order]
+    check = pdf["is_check"].to_numpy(dtype=bool)[order]
+    pair = pdf["self_pair"].to_numpy(dtype=bool)[order]
+    opening = pdf["opening_c"].to_numpy(dtype=np.int64)[order]
+    was = pdf["_rej"].astype("boolean").fillna(False).to_numpy(dtype=bool)[order]
+    eff = np.where(check | pair | ~was, delta, 0)
+    cum = np.cumsum(eff)
+    first = np.flatnonzero(np.r_[True, acc[1:] != acc[:-1]])
+    sizes = np.diff(np.r_[first, n])
+    base = np.repeat(cum[first] - eff[first], sizes)
+    before = opening + (cum - eff - base)
+    rejected = check & (before < amount)
+    if rejected.any():
+        group = np.repeat(np.arange(len(first)), sizes)
+        for g in np.unique(group[rejected]):
+            lo, hi = first[g], first[g] + sizes[g]
+            i0 = lo + int(np.argmax(rejected[lo:hi]))
+            bal = int(before[i0])
+            decided: dict[int, bool] = {}
+            for i in range(i0, hi):
+                if check[i]:
+                    ok = bal >= int(amount[i])
+                    decided[int(rid[i])] = ok
+                    rejected[i] = not ok
+                elif pair[i]:
+                    ok = decided.get(int(rid[i]), True)
+                else:
+                    ok = not was[i]
+                if ok:
+                    bal += int(delta[i])
+    keep = check
+    return pd.DataFrame({"id": rid[keep], "rejected": rejected[keep], "was_rejected": was[keep]})
+
+
+def _scan_partition(batches):
+    frames = [b for b in batches if len(b)]
+    if frames:
+        yield scan_legs(pd.concat(frames, ignore_index=True))
 
 
 def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int = 1,
            max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT) -> Settlement:
     """Serial-equivalent decisions for ``legs``.
 
-    ``legs`` has id, ts, amount, account_id, leg, delta, is_check, opening.
-    Legs of one account are applied in (ts, id, leg) order.  A request with a
-    checked leg is rejected with ``reason`` when the account's balance just
-    before that leg is below ``amount``; a request without one is accepted.
+    ``legs`` has id, ts, amount, account_id, leg, delta, is_check,
+    self_pair, opening.  Legs of one account are applied in (ts, id, leg)
+    order.  A request with a checked leg is rejected with ``reason`` when
+    the account's balance just before that leg is below ``amount``; a
+    request without one is accepted.  ``self_pair`` marks a leg whose
+    request is checked on the same account.
 
     Each round decides every account's checked legs from the previous
     round's decisions on other accounts' requests: accounts up to
-    ``local_limit`` legs by an exact serial scan of their own legs, busier
-    accounts by the bucketed running sum.  Rounds repeat until the set of
-    rejected requests stops changing.
+    ``local_limit`` legs by an exact scan of whole accounts per partition,
+    busier accounts by the bucketed running sum.  Rounds repeat until no
+    decision changes; each round is one pass over the legs plus one small
+    aggregate over the written decisions.
     """
     order = ["ts", "id", "leg"]
     cents = T.LongType()
@@ -160,34 +198,40 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
                       .select("account_id", F.lit(True).alias("_hot")))
     n_hot = hot.count()
     tagged = legs.join(F.broadcast(hot), "account_id", "left")
-    local_legs = cut_lineage(tagged.filter(F.col("_hot").isNull()).drop("_hot").repartition("account_id"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    local_legs = cut_lineage(
+        tagged.filter(F.col("_hot").isNull())
+        .select(*[c for c in _SCAN_COLUMNS if c != "_rej"])
+        .repartition(parts, "account_id"))
     hot_legs = cut_lineage(tagged.filter(F.col("_hot")).drop("_hot").repartition("account_id", "bucket")) \
         if n_hot else None
     checks = legs.filter("is_check").count()
     limit = max_rounds if max_rounds is not None else checks + 1
-    rejected = cut_lineage(spark.createDataFrame([], "id bigint"))
+    rejected = spark.createDataFrame([], "id bigint")
     n_rejected = 0
     rounds = 0
     while True:
         rounds += 1
-        flag = _measured_broadcast(rejected.withColumn("_rej", F.lit(True)), n_rejected)
-        found = (
-            local_legs.join(flag, "id", "left")
-            .select("id", "ts", "leg", "delta_c", "is_check", "amount_c", "opening_c", "_rej", "account_id")
-            .groupBy("account_id").applyInPandas(scan_account, SCAN_SCHEMA)
-        )
+        flag = rejected.withColumn("_rej", F.lit(True))
+        if n_rejected <= BROADCAST_ROWS:
+            joined = local_legs.join(F.broadcast(flag), "id", "left")
+        else:
+            joined = local_legs.join(flag, "id", "left").repartition(parts, "account_id")
+        found = joined.select(*_SCAN_COLUMNS).mapInPandas(_scan_partition, SCAN_SCHEMA)
         if hot_legs is not None:
-            signed = hot_legs.join(flag, "id", "left").withColumn(
-                "_signed", F.when(F.col("_rej").isNull(), F.col("delta")).otherwise(F.lit(Decimal(0))))
+            signed = hot_legs.join(_measured_broadcast(flag, n_rejected), "id", "left").withColumn(
+                "_signed", F.when(F.col("_rej").isNull() | F.col("self_pair"), F.col("delta"))
+                .otherwise(F.lit(Decimal(0))))
             hp = prior_sum(signed, "account_id", "bucket", order, "_signed", "_prior")
             found = found.unionByName(
-                hp.filter(F.col("is_check") & ((F.col("opening") + F.col("_prior")) < F.col("amount"))).select("id"))
-        new_rejected = cut_lineage(found)
-        n_new = new_rejected.count()
-        common = new_rejected.join(rejected, "id").count()
-        changed = n_new + n_rejected - 2 * common
-        rejected, n_rejected = new_rejected, n_new
-        if changed == 0:
+                hp.filter("is_check").select(
+                    "id", ((F.col("opening") + F.col("_prior")) < F.col("amount")).alias("rejected"),
+                    F.coalesce(F.col("_rej"), F.lit(False)).alias("was_rejected")))
+        found = cut_lineage(found)
+        stats = found.agg(F.count_if(F.col("rejected") != F.col("was_rejected")).alias("changed"),
+                          F.count_if("rejected").alias("rejected")).first()
+        rejected, n_rejected = found.filter("rejected").select("id"), stats["rejected"]
+        if stats["changed"] == 0:
             break
         if rounds >= limit:
             raise RuntimeError(f"posting did not settle in {limit} rounds")
@@ -210,7 +254,7 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
         .select("id", F.col("_rej").isNull().alias("accepted"),
                 F.when(F.col("_rej"), F.lit(reason)).cast("string").alias("reason"))
     )
-    return Settlement(decided, final)
+    return Settlement(decided, final, rounds)
 
 
 def invalid_decisions(invalid: DataFrame) -> DataFrame:
@@ -218,7 +262,7 @@ def invalid_decisions(invalid: DataFrame) -> DataFrame:
 
 
 def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
-                            ts: str = "date", bucket_hours: int = 1) -> Settlement:
+                            ts: str = "date", bucket_hours: int = 1, local_limit: int = LOCAL_LIMIT) -> Settlement:
     """Decide payments in (ts, id) order against opening balances.
 
     ``requests`` must hold one row per id.  A request is invalid when its
@@ -232,8 +276,8 @@ def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts:
     r = r.withColumn("_valid", F.coalesce(ok, F.lit(False)))
     valid = r.filter("_valid")
     invalid = r.filter(~F.col("_valid"))
-    s = settle(spark, payment_legs(valid, ts), INSUFFICIENT, bucket_hours)
-    return Settlement(s.decisions.unionByName(invalid_decisions(invalid)), s.legs)
+    s = settle(spark, payment_legs(valid, ts), INSUFFICIENT, bucket_hours, local_limit=local_limit)
+    return Settlement(s.decisions.unionByName(invalid_decisions(invalid)), s.legs, s.rounds)
 
 
 def posted_balances(accounts: DataFrame, legs: DataFrame) -> DataFrame:

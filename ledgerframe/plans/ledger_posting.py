@@ -23,9 +23,25 @@ def distinct_requests(payment_requests: DataFrame) -> DataFrame:
     )
 
 
+# Settlements already computed in this session, by (session, folder, job).
+# The settled legs live in the shared checkpoint folder, so the reports that
+# read one settlement (decisions, balances, history, reconciliation) reuse
+# it instead of settling again.
+_SETTLED: dict[tuple, P.Settlement] = {}
+
+
+def _settled(spark: SparkSession, data_dir: str, job: str, make) -> P.Settlement:
+    key = (id(spark), data_dir.rstrip("/"), job)
+    if key not in _SETTLED:
+        _SETTLED[key] = make()
+    return _SETTLED[key]
+
+
 def screen_requests(spark: SparkSession, data_dir: str) -> P.Settlement:
-    db = LedgerTables(spark, data_dir)
-    return P.screen_payment_requests(spark, distinct_requests(db.payment_requests), db.accounts, ts="date")
+    def make():
+        db = LedgerTables(spark, data_dir)
+        return P.screen_payment_requests(spark, distinct_requests(db.payment_requests), db.accounts, ts="date")
+    return _settled(spark, data_dir, "payment_requests", make)
 
 
 def run_screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +62,41 @@ def run_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_transfer_log(spark: SparkSession, data_dir: str) -> tuple[LedgerTables, P.Settlement]:
     db = LedgerTables(spark, data_dir)
-    requests = distinct_transfers(db.transfers).select("id", "date", "amount", "from_account_id", "to_account_id")
-    return db, P.screen_payment_requests(spark, requests, db.accounts, ts="date")
 
+    def make():
+        requests = distinct_transfers(db.transfers).select("id", "date", "amount", "from_account_id",
+                                                           "to_account_id")
+        return P.screen_payment_requests(spark, requests, db.accounts, ts="date")
+    return db, _settled(spark, data_dir, "transfers", make)
 
-def post_transfer_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the transfer log against opening balances and write the
-    updated accounts, the balance history and the rejected requests under
-    ``out_dir``; return the decision of every transfer id."""
-    out = (out_dir or scratch_path(spark, "post_transfer_log")).rstrip("/")
-    db, s = replay_transfer_log(spark, data_dir)
+
+def write_posting(db: LedgerTables, s: P.Settlement, out: str) -> None:
+    """Write the outputs of one posting run under ``out``: the accounts with
+    new balances, the balance history, the rejected requests and every
+    decision."""
     balances = P.posted_balances(db.accounts, s.legs)
     db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
         .write.parquet(f"{out}/accounts")
     P.history_rows(s.legs).write.parquet(f"{out}/account_balance_history")
     s.decisions.filter(~F.col("accepted")).write.parquet(f"{out}/rejected")
     s.decisions.write.parquet(f"{out}/decisions")
+
+
+def post_payment_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Screen and post the payment requests in date order, write accounts,
+    history and rejections under ``out_dir``, and return the decisions."""
+    out = (out_dir or scratch_path(spark, "post_payment_requests")).rstrip("/")
+    write_posting(LedgerTables(spark, data_dir), screen_requests(spark, data_dir), out)
+    return spark.read.parquet(f"{out}/decisions")
+
+
+def post_transfer_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the transfer log against opening balances and write the
+    updated accounts, the balance history and the rejected requests under
+    ``out_dir``; return the decision of every transfer id."""
+    out = (out_dir or scratch_path(spark, "post_transfer_log")).rstrip("/")
+    db, s = replay_transfer_log(spark, data_dir)
+    write_posting(db, s, out)
     return spark.read.parquet(f"{out}/decisions")
 
 

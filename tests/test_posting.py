@@ -18,7 +18,8 @@ from tests.serial_ledger import replay
 D = Decimal
 
 
-def test_hand_worked_ledger(spark):
+@pytest.mark.parametrize("local_limit", [P.LOCAL_LIMIT, 2])
+def test_hand_worked_ledger(spark, local_limit):
     accounts = spark.createDataFrame([(1, "savings", D("100.00"), None), (2, "savings", D("50.00"), None),
                                       (3, "savings", D("0.00"), None)], S.ACCOUNTS)
     t0 = dt.datetime(2024, 1, 1)
@@ -26,7 +27,7 @@ def test_hand_worked_ledger(spark):
             (6, 2, 2, "20"), (7, 3, 1, "0")]
     requests = spark.createDataFrame(
         [(i, t0 + dt.timedelta(hours=i), None, D(a), f, t) for i, f, t, a in rows], S.TRANSFERS)
-    s = P.screen_payment_requests(spark, requests, accounts)
+    s = P.screen_payment_requests(spark, requests, accounts, local_limit=local_limit)
     got = {r["id"]: r["accepted"] for r in s.decisions.collect()}
     assert got == {1: True, 2: False, 3: False, 4: True, 5: True, 6: True, 7: True}
     bal = {r["id"]: r["balance"] for r in P.posted_balances(accounts, s.legs).collect()}
@@ -80,3 +81,13 @@ def test_reconcile_matches_everywhere(spark, sf001_dir):
     rows = LP.run_reconcile_balances(spark, sf001_dir).collect()
     assert rows and all(r["matches"] for r in rows)
     assert all(r["closing"] is None or r["closing"] >= 0 or r["opening"] < 0 for r in rows)
+
+
+def test_busy_accounts_take_the_windowed_path(spark, sf001_dir):
+    """Accounts over the per-task limit are settled by the bucketed running
+    sum; the decisions must not change."""
+    _, (decisions, _, _) = _serial(sf001_dir, "payment_requests")
+    requests = LP.distinct_requests(LP.LedgerTables(spark, sf001_dir).payment_requests)
+    s = P.screen_payment_requests(spark, requests, LP.LedgerTables(spark, sf001_dir).accounts, local_limit=20)
+    got = {r["id"]: (r["accepted"], r["reason"]) for r in s.decisions.collect()}
+    assert got == decisions
