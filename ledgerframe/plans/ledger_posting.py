@@ -10,6 +10,7 @@ from ledgerframe.operators import posting as P
 from ledgerframe.operators.reports import distinct_transfers
 from ledgerframe.session import scratch_path
 from ledgerframe.sources import LedgerTables
+from ledgerframe.streaming.payments import posted_decisions, start_posting
 
 
 def distinct_requests(payment_requests: DataFrame) -> DataFrame:
@@ -104,3 +105,18 @@ def run_reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening plus accepted flows against closing and last logged balance."""
     db, s = replay_transfer_log(spark, data_dir)
     return P.flows(db.accounts, s.legs, P.history_rows(s.legs))
+
+
+def stream_post_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Post the payment requests of ``data_dir`` as a stream in arrival
+    order until every file there is consumed; return the decisions.
+
+    Re-running with the same ``out_dir`` resumes from its checkpoint and
+    posts only requests in files that arrived since.
+    """
+    out = (out_dir or scratch_path(spark, "stream_post_payments")).rstrip("/")
+    db = LedgerTables(spark, data_dir)
+    query = start_posting(spark, data_dir, db.accounts, f"{out}/ledger", f"{out}/checkpoint",
+                          file_glob="payment_requests.parquet")
+    query.awaitTermination()
+    return posted_decisions(spark, f"{out}/ledger")
