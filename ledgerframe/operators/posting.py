@@ -21,6 +21,7 @@ Accounts too busy for one task use a running sum split by time bucket.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -98,6 +99,10 @@ def _measured_broadcast(df: DataFrame, rows: int) -> DataFrame:
 # instead of the per-partition scan, so no task holds a whole hot account.
 LOCAL_LIMIT = 500_000
 
+# Legs per partition of the per-round scan: each task holds its partition's
+# legs as arrays, so this bounds a task's memory whatever the table size.
+LEGS_PER_TASK = 2_000_000
+
 SCAN_SCHEMA = "id long, rejected boolean, was_rejected boolean"
 
 _SCAN_COLUMNS = ["id", "ts", "leg", "account_id", "delta_c", "amount_c", "is_check", "self_pair",
@@ -198,15 +203,15 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
                       .select("account_id", F.lit(True).alias("_hot")))
     n_hot = hot.count()
     tagged = legs.join(F.broadcast(hot), "account_id", "left")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_legs = legs.count()
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_legs / LEGS_PER_TASK))
     local_legs = cut_lineage(
         tagged.filter(F.col("_hot").isNull())
         .select(*[c for c in _SCAN_COLUMNS if c != "_rej"])
         .repartition(parts, "account_id"))
     hot_legs = cut_lineage(tagged.filter(F.col("_hot")).drop("_hot").repartition("account_id", "bucket")) \
         if n_hot else None
-    checks = legs.filter("is_check").count()
-    limit = max_rounds if max_rounds is not None else checks + 1
+    limit = max_rounds if max_rounds is not None else n_legs + 1
     rejected = spark.createDataFrame([], "id bigint")
     n_rejected = 0
     rounds = 0
