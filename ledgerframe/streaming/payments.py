@@ -8,16 +8,21 @@ for any batch.  A batch's requests all arrive after the previous batch's,
 so deciding batch after batch equals one serial pass in arrival order,
 however the stream is cut.
 
-State lives in the output folder, one sub-folder per micro-batch:
-``accounts/batch_id=N`` (every account's balance after batch N),
-``account_balance_history/batch_id=N``, ``decisions/batch_id=N``,
-``rejected/batch_id=N`` and ``commits/batch_id=N`` (written last: the
-batch's history count).  Batch N reads only the state of the latest
-committed batch before it and overwrites only its own folders, so a batch
-that is run again after a failure gives the same result, and the stream's
-checkpoint makes a restart resume after the last committed batch.  An id
-delivered again is ignored when an earlier batch decided it; late rows
-post when they arrive and are never dropped (there is no watermark).
+State lives in the output folder, one sub-folder per micro-batch N:
+``balances/batch_id=N`` (the new balance of every account batch N
+changed), ``account_balance_history/batch_id=N``, ``decisions/batch_id=N``,
+``rejected/batch_id=N``, every ``snapshot_every`` batches a full
+``snapshot/batch_id=N`` of all balances, and ``commits/batch_id=N``
+(written last: the history count and the latest snapshot).  A batch reads
+only the accounts its own requests name, from the latest snapshot and the
+changes since, so its cost follows the batch, not the accounts table.
+
+Batch N reads only state committed before it and overwrites only its own
+folders, so a batch that is run again after a failure gives the same
+result, and the stream's checkpoint makes a restart resume after the last
+committed batch.  An id delivered again is ignored when an earlier batch
+decided it; late rows post when they arrive and are never dropped (there
+is no watermark).
 """
 
 from __future__ import annotations
@@ -47,52 +52,83 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
 class BatchPoster:
     """The ``foreachBatch`` function: post one micro-batch of requests."""
 
-    def __init__(self, opening_accounts: DataFrame, out: str):
+    def __init__(self, opening_accounts: DataFrame, out: str, snapshot_every: int = 20):
         self.opening = opening_accounts.select("id", "balance")
         self.out = out.rstrip("/")
+        self.snapshot_every = snapshot_every
 
-    def _previous(self, spark: SparkSession, batch_id: int):
+    def _previous(self, spark: SparkSession, batch_id: int) -> tuple[int, int]:
+        """(history rows so far, latest snapshot batch or -1) before ``batch_id``."""
         commits = _read(spark, f"{self.out}/commits")
         if commits is None:
-            return None, 0
+            return 0, -1
         last = commits.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).limit(1).collect()
         if not last:
-            return None, 0
-        return int(last[0]["batch_id"]), int(last[0]["history_total"])
+            return 0, -1
+        return int(last[0]["history_total"]), int(last[0]["snapshot"])
+
+    def balances(self, spark: SparkSession, batch_id: int, snapshot: int) -> DataFrame:
+        """Every account's balance after the batches before ``batch_id``:
+        the snapshot, overridden by each account's latest change since."""
+        base = self.opening if snapshot < 0 else spark.read.parquet(f"{self.out}/snapshot/batch_id={snapshot}")
+        changes = _read(spark, f"{self.out}/balances")
+        if changes is None:
+            return base
+        latest = (
+            changes.filter((F.col("batch_id") > snapshot) & (F.col("batch_id") < batch_id))
+            .groupBy("id").agg(F.max_by("balance", "batch_id").alias("_now"))
+        )
+        return base.join(latest, "id", "left").select(
+            "id", F.when(F.col("_now").isNotNull(), F.col("_now")).otherwise(F.col("balance"))
+            .cast(P.BALANCE).alias("balance"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev, history_total = self._previous(spark, batch_id)
-        if prev is None:
-            accounts = self.opening
-        else:
-            accounts = spark.read.parquet(f"{self.out}/accounts/batch_id={prev}")
+        history_total, snapshot = self._previous(spark, batch_id)
         requests = first_arrivals(batch)
         decided = _read(spark, f"{self.out}/decisions")
         if decided is not None:
             requests = requests.join(decided.filter(F.col("batch_id") < batch_id).select("id"), "id", "left_anti")
-        s = P.screen_payment_requests(spark, requests, accounts, ts="received_at")
-        P.posted_balances(accounts, s.legs).write.mode("overwrite").parquet(f"{self.out}/accounts/batch_id={batch_id}")
+        current = self.balances(spark, batch_id, snapshot)
+        named = requests.select(F.explode(F.array("from_account_id", "to_account_id")).alias("id")).distinct()
+        s = P.screen_payment_requests(spark, requests, current.join(named, "id", "left_semi"), ts="received_at")
+        moved = s.legs.filter("accepted").select(F.col("account_id").alias("id")).distinct()
+        changed = P.posted_balances(current.join(moved, "id", "left_semi"), s.legs)
+        changed.write.mode("overwrite").parquet(f"{self.out}/balances/batch_id={batch_id}")
         history_path = f"{self.out}/account_balance_history/batch_id={batch_id}"
         P.history_rows(s.legs, start=history_total + 1).write.mode("overwrite").parquet(history_path)
         decisions_path = f"{self.out}/decisions/batch_id={batch_id}"
         s.decisions.write.mode("overwrite").parquet(decisions_path)
         spark.read.parquet(decisions_path).filter(~F.col("accepted")).write.mode("overwrite").parquet(
             f"{self.out}/rejected/batch_id={batch_id}")
+        if batch_id - snapshot >= self.snapshot_every:
+            self.balances(spark, batch_id + 1, snapshot).write.mode("overwrite").parquet(
+                f"{self.out}/snapshot/batch_id={batch_id}")
+            snapshot = batch_id
         logged = spark.read.parquet(history_path).count()
-        spark.createDataFrame([(history_total + logged,)], "history_total long").write.mode("overwrite").parquet(
-            f"{self.out}/commits/batch_id={batch_id}")
+        spark.createDataFrame([(history_total + logged, snapshot)], "history_total long, snapshot long") \
+            .write.mode("overwrite").parquet(f"{self.out}/commits/batch_id={batch_id}")
+
+
+def current_balances(spark: SparkSession, out: str, opening_accounts: DataFrame) -> DataFrame:
+    """The accounts' balances after every committed batch: (id, balance)."""
+    poster = BatchPoster(opening_accounts, out)
+    commits = _read(spark, f"{poster.out}/commits")
+    if commits is None:
+        return poster.opening
+    last = commits.orderBy(F.col("batch_id").desc()).limit(1).collect()[0]
+    return poster.balances(spark, int(last["batch_id"]) + 1, int(last["snapshot"]))
 
 
 def start_posting(spark: SparkSession, source_dir: str, opening_accounts: DataFrame, out: str, checkpoint: str,
                   file_glob: str = "payment_requests*.parquet", max_files_per_trigger: int | None = None,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True, snapshot_every: int = 20) -> StreamingQuery:
     """Start the posting stream over request files landing in ``source_dir``."""
     reader = spark.readStream.schema(PAYMENT_REQUESTS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    writer = stream.writeStream.foreachBatch(BatchPoster(opening_accounts, out)).option(
+    writer = stream.writeStream.foreachBatch(BatchPoster(opening_accounts, out, snapshot_every)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.sources import LedgerTables
-from ledgerframe.streaming.payments import posted_decisions, start_posting
+from ledgerframe.streaming.payments import current_balances, posted_decisions, start_posting
 from tests.conftest import data_root, duck_for
 from tests.serial_ledger import replay
 
@@ -40,8 +40,8 @@ def _land_in_pieces(spark, folder: str, landing: str, pieces: int) -> list[str]:
     return paths
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_stream_equals_arrival_replay_across_restart(spark, folder, tmp_path):
+@pytest.mark.parametrize("folder,snapshot_every", [("sf0.001", 2), ("odd", 20)])
+def test_stream_equals_arrival_replay_across_restart(spark, folder, snapshot_every, tmp_path):
     path = os.path.join(data_root(), folder)
     decisions, balances, history = _arrival_replay(path)
     staged = tmp_path / "staged"
@@ -56,11 +56,11 @@ def test_stream_equals_arrival_replay_across_restart(spark, folder, tmp_path):
                 os.link(os.path.join(p, f), landing / f"payment_requests-{i:03d}.parquet")
         if i in (1, 3):
             # Two runs of the same stream: the second resumes from the checkpoint.
-            start_posting(spark, str(landing), accounts, out, ckpt, max_files_per_trigger=1).awaitTermination()
+            start_posting(spark, str(landing), accounts, out, ckpt, max_files_per_trigger=1,
+                          snapshot_every=snapshot_every).awaitTermination()
     got = {r.id: (r.accepted, r.reason) for r in posted_decisions(spark, out).collect()}
     assert got == decisions
-    last_batch = max(int(d.split("=")[1]) for d in os.listdir(os.path.join(out, "accounts")) if "=" in d)
-    final = {r.id: r.balance for r in spark.read.parquet(os.path.join(out, "accounts", f"batch_id={last_batch}")).collect()}
+    final = {r.id: r.balance for r in current_balances(spark, out, accounts).collect()}
     assert final == balances
     hist = spark.read.parquet(os.path.join(out, "account_balance_history")).orderBy("id").collect()
     assert [h.id for h in hist] == list(range(1, len(hist) + 1))
