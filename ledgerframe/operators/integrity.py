@@ -58,7 +58,7 @@ FOREIGN_KEYS = [
     ("attachments", "transaction_id", "transfers", "id"),
 ]
 
-# Text limits in characters (code points), from the MySQL column types.
+# Text limits in characters (code points), from the bank schema's column types.
 TEXT_LIMITS = {
     "users": {"first_name": 50, "last_name": 100, "username": 255, "password": 255},
     "banks": {"name": 255},

@@ -11,9 +11,9 @@ size of the table.
 
 Windows are causal by default: each bar sees itself and earlier bars.
 ``lookahead=True`` orders every moving window and exponential average
-newest first, as the original notebook did by sorting its frame in
-descending date order and never re-sorting it; the lag columns are the same
-either way.
+newest first, the result of computing them on a frame sorted in descending
+date order; such features see later bars and are kept for comparison with
+studies built that way.  The lag columns are the same either way.
 """
 
 from __future__ import annotations

@@ -183,7 +183,7 @@ def inactive_users(users: DataFrame, user_accounts: DataFrame, accounts: DataFra
                    transfers: DataFrame, via_owner: bool = True) -> DataFrame:
     """Users with no transfer through any account they own.
 
-    The OR join of the original statement would plan as a nested loop; here
+    An OR join of sender and receiver would plan as a nested loop; here
     both sides of every transfer are unpivoted into one column, reduced to
     distinct accounts, and matched by equi-joins.  ``via_owner=False`` keeps
     the literal comparison of user ids with account ids.
@@ -212,7 +212,7 @@ WHERE id NOT IN (SELECT user_id FROM owned WHERE account_id IN (SELECT account_i
 def user_transaction_history(user_accounts: DataFrame, transfers: DataFrame, user_id: int = 2) -> DataFrame:
     """Transfers sent or received by the user's accounts, newest first.
 
-    The two IN-lists of the original become one semi-join on the unpivoted
+    Two IN-lists (sender, receiver) become one semi-join on the unpivoted
     sides, so a transfer between two of the user's accounts appears once.
     """
     owned = user_accounts.filter(F.col("user_id") == user_id).select("account_id")
@@ -401,7 +401,7 @@ def pair_totals(users: DataFrame, user_accounts: DataFrame, transfers: DataFrame
     """Total moved per directed account pair, with both owners' full names.
 
     The owner of an account is the lowest user id linked to it.  The
-    correlated name lookups of the original become two left joins after the
+    correlated name lookups become two left joins after the
     sum per pair, so each name is looked up once per pair, not per transfer.
     ``via_owner=False`` keeps the literal lookup of account ids as user ids.
     """

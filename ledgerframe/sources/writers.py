@@ -1,6 +1,6 @@
 """Writing tables laid out for their usual filters.
 
-The original schema speeds lookups with B-tree indexes; on Parquet the same
+A row store speeds these lookups with B-tree indexes; on Parquet the same
 access paths come from directory partitioning (pruned by the planner) and
 sorted files (row-group min/max statistics let the scan skip data).
 """

@@ -1,4 +1,4 @@
-"""A one-request-at-a-time model of payment posting, used as the reference
+"""A one-request-at-a-time model of payment posting, used as the standard
 the Spark jobs are tested against."""
 
 from __future__ import annotations
