@@ -66,14 +66,17 @@ def daily_bars(prices: DataFrame) -> DataFrame:
     )
 
 
-def trailing_months(bars: DataFrame, prices: DataFrame, months: int = 6, as_of: dt.date | None = None) -> DataFrame:
+def trailing_months(bars: DataFrame, prices: DataFrame, months: int = 6, as_of: dt.date | None = None,
+                    tickers: list[str] | None = None) -> DataFrame:
     """Bars dated after ``as_of`` minus ``months`` calendar months and not
-    after ``as_of``; ``as_of`` defaults to the latest date in ``prices``.
+    after ``as_of``, of ``tickers`` (all when None); ``as_of`` defaults to
+    the latest date in ``prices``.
 
     ``add_months`` moves a day the target month lacks to its last day.
     """
     end = F.lit(as_of) if as_of is not None else prices.agg(F.max("date")).scalar()
-    return bars.filter((F.col("date") > F.add_months(end, -months)) & (F.col("date") <= end))
+    out = bars.filter((F.col("date") > F.add_months(end, -months)) & (F.col("date") <= end))
+    return out if tickers is None else out.filter(F.col("ticker").isin(*tickers))
 
 
 def _order(lookahead: bool) -> Window:

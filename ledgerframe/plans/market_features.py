@@ -17,10 +17,14 @@ def _lagged(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.with_lags(M.with_bar_features(M.daily_bars(_prices(spark, data_dir))))
 
 
-def run_scan_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean bars of every ticker over the six months up to the latest date."""
+def run_scan_prices(spark: SparkSession, data_dir: str, tickers: list[str] | None = None, months: int = 6,
+                    as_of=None) -> DataFrame:
+    """Clean bars of the tickers (all by default) over the ``months`` up to
+    ``as_of`` (by default the latest date in the table)."""
     prices = _prices(spark, data_dir)
-    return M.trailing_months(M.daily_bars(prices), prices, months=6).select("ticker", "date", *M.BAR_COLUMNS)
+    chosen = prices if tickers is None else prices.filter(prices.ticker.isin(*tickers))
+    return M.trailing_months(M.daily_bars(chosen), prices, months=months, as_of=as_of) \
+        .select("ticker", "date", *M.BAR_COLUMNS)
 
 
 def run_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:

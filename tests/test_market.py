@@ -101,3 +101,12 @@ def test_features_do_not_depend_on_partitioning(spark, sf001_dir, parts):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     want = sorted(tuple(r) for r in MF.run_feature_table(spark, sf001_dir).collect())
     assert got == want
+
+
+def test_scan_prices_for_chosen_tickers(spark, sf001_dir):
+    every = MF.run_scan_prices(spark, sf001_dir)
+    one = every.select("ticker").first().ticker
+    chosen = MF.run_scan_prices(spark, sf001_dir, tickers=[one])
+    assert chosen.count() == every.filter(every.ticker == one).count() > 0
+    shorter = MF.run_scan_prices(spark, sf001_dir, months=1)
+    assert 0 < shorter.count() < every.count()
