@@ -16,7 +16,8 @@ the rounds only have to carry effects from account to account.  The legs
 are written once, partitioned by account; each round joins them with the
 current set of rejected ids (broadcast when its measured size allows,
 shuffled otherwise) and writes the new set to the shared checkpoint folder.
-Accounts too busy for one task use a running sum split by time bucket.
+Accounts too busy for one task are scanned per time bucket, each bucket
+starting from the balance the previous round implies.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from decimal import Decimal
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -103,34 +104,44 @@ LOCAL_LIMIT = 500_000
 # legs as arrays, so this bounds a task's memory whatever the table size.
 LEGS_PER_TASK = 2_000_000
 
-SCAN_SCHEMA = "id long, rejected boolean, was_rejected boolean"
+SCAN_SCHEMA = "id long, ts timestamp_ntz, rejected boolean, was_rejected boolean"
 
-_SCAN_COLUMNS = ["id", "ts", "leg", "account_id", "delta_c", "amount_c", "is_check", "self_pair",
+# Legs settled per round by one exact serial pass right after the frontier
+# (the earliest request whose decision is not yet final).
+WINDOW_LEGS = 500_000
+
+_SCAN_COLUMNS = ["id", "ts", "leg", "account_id", "scan_part", "delta_c", "amount_c", "is_check", "self_pair",
                  "opening_c", "_rej"]
 
 
 def scan_legs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact serial pass over the legs of whole accounts, one account after
-    another, each in posting order (ts, id, leg).
-
-    Legs of requests decided on another account count as the last round
-    decided them (``_rej``); this account's own checked legs are decided
-    here, so a chain of rejections within one account settles in one round.
-    A running balance per account is computed with vectorised cumulative
-    sums assuming every checked leg passes; only accounts where some checked
-    leg then fails are replayed one leg at a time from that leg on.
-    Amounts are integer cents: exact.  Returns one row per checked leg.
+    """Exact serial pass over groups of legs, one (account, scan_part) group
+    after another, each in posting order (ts, id, leg), starting from the
+    group's ``opening_c``.
+
+    A group is a whole account (scan_part 0), or one time bucket of an
+    account too busy for one task, whose opening is the balance the previous
+    round's decisions leave at the start of the bucket.  Legs of requests
+    decided outside the group count as the last round decided them
+    (``_rej``); the group's own checked legs are decided here, so a chain of
+    rejections within a group settles in one round.  A running balance per
+    group is computed with vectorised cumulative sums assuming every checked
+    leg passes; only groups where some checked leg then fails are replayed
+    one leg at a time from that leg on.  Amounts are integer cents: exact.
+    Returns one row per checked leg.
     """
     n = len(pdf)
     if n == 0:
-        return pd.DataFrame({"id": pd.Series([], dtype="int64"), "rejected": pd.Series([], dtype=bool),
-                             "was_rejected": pd.Series([], dtype=bool)})
-    ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+        return pd.DataFrame({"id": pd.Series([], dtype="int64"), "ts": pd.Series([], dtype="datetime64[us]"),
+                             "rejected": pd.Series([], dtype=bool), "was_rejected": pd.Series([], dtype=bool)})
+    ts_raw = pdf["ts"].to_numpy(dtype="datetime64[us]")
+    ts = ts_raw.astype(np.int64)
     acc = pdf["account_id"].to_numpy(dtype=np.int64)
+    part = pdf["scan_part"].to_numpy(dtype=np.int64)
     rid = pdf["id"].to_numpy(dtype=np.int64)
     leg = pdf["leg"].to_numpy(dtype=np.int64)
-    order = np.lexsort((leg, rid, ts, acc))
-    acc, rid = acc[order], rid[order]
+    order = np.lexsort((leg, rid, ts, part, acc))
+    acc, part, rid, ts_raw = acc[order], part[order], rid[order], ts_raw[order]
     delta = pdf["delta_c"].to_numpy(dtype=np.int64)[order]
     amount = pdf["amount_c"].to_numpy(dtype=np.int64)[order]
     check = pdf["is_check"].to_numpy(dtype=bool)[order]
@@ -139,7 +150,7 @@ def scan_legs(pdf: pd.DataFrame) -> pd.DataFrame:
     was = pdf["_rej"].astype("boolean").fillna(False).to_numpy(dtype=bool)[order]
     eff = np.where(check | pair | ~was, delta, 0)
     cum = np.cumsum(eff)
-    first = np.flatnonzero(np.r_[True, acc[1:] != acc[:-1]])
+    first = np.flatnonzero(np.r_[True, (acc[1:] != acc[:-1]) | (part[1:] != part[:-1])])
     sizes = np.diff(np.r_[first, n])
     base = np.repeat(cum[first] - eff[first], sizes)
     before = opening + (cum - eff - base)
@@ -163,7 +174,8 @@ def scan_legs(pdf: pd.DataFrame) -> pd.DataFrame:
                 if ok:
                     bal += int(delta[i])
     keep = check
-    return pd.DataFrame({"id": rid[keep], "rejected": rejected[keep], "was_rejected": was[keep]})
+    return pd.DataFrame({"id": rid[keep], "ts": ts_raw[keep], "rejected": rejected[keep],
+                         "was_rejected": was[keep]})
 
 
 def _scan_partition(batches):
@@ -172,8 +184,126 @@ def _scan_partition(batches):
         yield scan_legs(pd.concat(frames, ignore_index=True))
 
 
+def serial_window(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Exact serial pass over every leg of a window of requests, all
+    accounts together, in (ts, id, leg) order, from each account's balance
+    at the window's start (``start_c``).  A request whose checked leg finds
+    too little money is rejected and its earlier legs are undone.  Returns
+    (id, rejected) per request with a checked leg."""
+    if len(pdf) == 0:
+        return pd.DataFrame({"id": pd.Series([], dtype="int64"), "rejected": pd.Series([], dtype=bool)})
+    ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
+    rid = pdf["id"].to_numpy(dtype=np.int64)
+    leg = pdf["leg"].to_numpy(dtype=np.int64)
+    order = np.lexsort((leg, rid, ts))
+    ts, rid = ts[order], rid[order]
+    acc = pdf["account_id"].to_numpy(dtype=np.int64)[order].tolist()
+    delta = pdf["delta_c"].to_numpy(dtype=np.int64)[order].tolist()
+    amount = pdf["amount_c"].to_numpy(dtype=np.int64)[order].tolist()
+    check = pdf["is_check"].to_numpy(dtype=bool)[order].tolist()
+    start = pdf["start_c"].to_numpy(dtype=np.int64)[order].tolist()
+    ids = rid.tolist()
+    bal: dict[int, int] = {}
+    out_ids, out_rej = [], []
+    n, i = len(ids), 0
+    while i < n:
+        j = i
+        while j < n and ids[j] == ids[i]:
+            j += 1
+        applied, ok, checked = [], True, False
+        for k in range(i, j):
+            a = acc[k]
+            b = bal.get(a, start[k])
+            if check[k]:
+                checked = True
+                if b < amount[k]:
+                    ok = False
+                    break
+            bal[a] = b + delta[k]
+            applied.append((a, delta[k]))
+        if not ok:
+            for a, d in applied:
+                bal[a] -= d
+        if checked:
+            out_ids.append(ids[i])
+            out_rej.append(not ok)
+        i = j
+    return pd.DataFrame({"id": pd.Series(out_ids, dtype="int64"), "rejected": pd.Series(out_rej, dtype=bool)})
+
+
+def _serial_partition(batches):
+    frames = [b for b in batches if len(b)]
+    if frames:
+        yield serial_window(pd.concat(frames, ignore_index=True))
+
+
+def _bucket_of(ts, width_hours: int) -> int:
+    """The Python twin of ``hour_bucket`` for one zone-less timestamp."""
+    import datetime as _dt
+    hours = (ts.date() - _dt.date(1970, 1, 1)).days * 24 + ts.hour
+    return hours // width_hours
+
+
+def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame, small: bool, frontier,
+                      bucket_hours: int, max_legs: int) -> DataFrame | None:
+    """Exact decisions for the requests just after ``frontier`` (all of them
+    in whole hour buckets, at most ``max_legs`` legs), or None when the
+    first bucket alone is larger.  Decisions before the frontier are final,
+    so each account's balance there is its opening plus its accepted legs
+    before it; the window is then replayed serially in one task."""
+    if frontier is None:
+        after = F.lit(True)
+        first_bucket = bucket_sizes.agg(F.min("bucket")).first()[0]
+    else:
+        t, i = frontier["ts"], frontier["id"]
+        after = (F.col("ts") > F.lit(t)) | ((F.col("ts") == F.lit(t)) & (F.col("id") >= F.lit(i)))
+        first_bucket = _bucket_of(t, bucket_hours)
+    if first_bucket is None:
+        return None
+    running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
+    last_bucket = (
+        bucket_sizes.filter(F.col("bucket") >= first_bucket).withColumn("_cum", F.sum("n").over(running))
+        .filter(F.col("_cum") <= max_legs).agg(F.max("bucket")).first()[0]
+    )
+    if last_bucket is None:
+        return None
+    window = legs.filter(F.col("bucket").between(first_bucket, last_bucket) & after)
+    named = window.select("account_id").distinct()
+    opening = window.groupBy("account_id").agg(F.first("opening_c").alias("opening_c"))
+    earlier = legs.filter(~after).join(named, "account_id", "left_semi") \
+        .join(F.broadcast(flag) if small else flag, "id", "left").filter(F.col("_rej").isNull()) \
+        .groupBy("account_id").agg(F.sum("delta_c").alias("_moved"))
+    start = opening.join(earlier, "account_id", "left").select(
+        "account_id", (F.col("opening_c") + F.coalesce(F.col("_moved"), F.lit(0))).alias("start_c"))
+    rows = window.join(start, "account_id").select("id", "ts", "leg", "account_id", "delta_c", "amount_c",
+                                                   "is_check", "start_c")
+    return rows.repartition(1).mapInPandas(_serial_partition, "id long, rejected boolean")
+
+
+def _scan_hot_buckets(hot_legs: DataFrame, flag: DataFrame, small: bool, parts: int) -> DataFrame:
+    """One round for accounts too busy for one task: every (account, time
+    bucket) is scanned exactly, starting from the balance that the last
+    round's decisions leave at the bucket's start.
+
+    The start balances come from a small table of per-bucket totals (one row
+    per busy account and bucket) with a running sum over buckets.
+    """
+    joined = hot_legs.join(F.broadcast(flag) if small else flag, "id", "left")
+    kept = F.when(F.col("_rej").isNull(), F.col("delta_c")).otherwise(F.lit(0))
+    totals = joined.groupBy("account_id", "scan_part").agg(F.sum(kept).alias("_total"))
+    earlier = Window.partitionBy("account_id").orderBy("scan_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("account_id", "scan_part",
+                           F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
+    with_start = joined.join(F.broadcast(starts), ["account_id", "scan_part"]) \
+        .withColumn("opening_c", F.col("opening_c") + F.col("_offset"))
+    if not small:
+        with_start = with_start.repartition(parts, "account_id", "scan_part")
+    return with_start.select(*_SCAN_COLUMNS).mapInPandas(_scan_partition, SCAN_SCHEMA)
+
+
 def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int = 1,
-           max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT) -> Settlement:
+           max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT,
+           window_size: int = WINDOW_LEGS) -> Settlement:
     """Serial-equivalent decisions for ``legs``.
 
     ``legs`` has id, ts, amount, account_id, leg, delta, is_check,
@@ -186,9 +316,18 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
     Each round decides every account's checked legs from the previous
     round's decisions on other accounts' requests: accounts up to
     ``local_limit`` legs by an exact scan of whole accounts per partition,
-    busier accounts by the bucketed running sum.  Rounds repeat until no
-    decision changes; each round is one pass over the legs plus one small
-    aggregate over the written decisions.
+    busier accounts by an exact scan of each time bucket from the start
+    balance the previous round implies.  Rounds repeat until no decision
+    changes; each round is one pass over the legs plus one small aggregate
+    over the written decisions.
+
+    After a round, every decision before the earliest one that changed (the
+    frontier) is final: those decisions reproduce themselves.  So each round
+    first replays up to ``window_size`` legs right after the frontier
+    serially in one task (exact, from balances the settled prefix fixes) and
+    feeds them to the parallel pass; the settled prefix then grows by at
+    least a window per round, however long the chains of rejections that
+    cross accounts.  ``window_size=0`` turns the window off.
     """
     order = ["ts", "id", "leg"]
     cents = T.LongType()
@@ -205,37 +344,45 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
     tagged = legs.join(F.broadcast(hot), "account_id", "left")
     n_legs = legs.count()
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_legs / LEGS_PER_TASK))
+    scan_cols = [c for c in _SCAN_COLUMNS if c not in ("_rej", "scan_part")]
     local_legs = cut_lineage(
-        tagged.filter(F.col("_hot").isNull())
-        .select(*[c for c in _SCAN_COLUMNS if c != "_rej"])
+        tagged.filter(F.col("_hot").isNull()).select(*scan_cols, F.lit(0).cast("long").alias("scan_part"))
         .repartition(parts, "account_id"))
-    hot_legs = cut_lineage(tagged.filter(F.col("_hot")).drop("_hot").repartition("account_id", "bucket")) \
-        if n_hot else None
+    hot_legs = cut_lineage(
+        tagged.filter(F.col("_hot")).select(*scan_cols, F.col("bucket").alias("scan_part"))
+        .repartition(parts, "account_id", "scan_part")) if n_hot else None
     limit = max_rounds if max_rounds is not None else n_legs + 1
+    window_legs = cut_lineage(tagged.select(*scan_cols, "bucket")) if window_size else None
+    bucket_sizes = cut_lineage(legs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))) if window_size else None
     rejected = spark.createDataFrame([], "id bigint")
     n_rejected = 0
     rounds = 0
+    frontier = None
     while True:
         rounds += 1
+        if window_size:
+            flag = rejected.withColumn("_rej", F.lit(True))
+            settled = _window_decisions(window_legs, bucket_sizes, flag, n_rejected <= BROADCAST_ROWS, frontier,
+                                        bucket_hours, window_size)
+            if settled is not None:
+                settled = cut_lineage(settled)
+                rejected = cut_lineage(rejected.join(settled.select("id"), "id", "left_anti")
+                                       .unionByName(settled.filter("rejected").select("id")))
+                n_rejected = rejected.count()
         flag = rejected.withColumn("_rej", F.lit(True))
-        if n_rejected <= BROADCAST_ROWS:
-            joined = local_legs.join(F.broadcast(flag), "id", "left")
-        else:
-            joined = local_legs.join(flag, "id", "left").repartition(parts, "account_id")
+        small = n_rejected <= BROADCAST_ROWS
+        joined = local_legs.join(F.broadcast(flag) if small else flag, "id", "left")
+        if not small:
+            joined = joined.repartition(parts, "account_id")
         found = joined.select(*_SCAN_COLUMNS).mapInPandas(_scan_partition, SCAN_SCHEMA)
         if hot_legs is not None:
-            signed = hot_legs.join(_measured_broadcast(flag, n_rejected), "id", "left").withColumn(
-                "_signed", F.when(F.col("_rej").isNull() | F.col("self_pair"), F.col("delta"))
-                .otherwise(F.lit(Decimal(0))))
-            hp = prior_sum(signed, "account_id", "bucket", order, "_signed", "_prior")
-            found = found.unionByName(
-                hp.filter("is_check").select(
-                    "id", ((F.col("opening") + F.col("_prior")) < F.col("amount")).alias("rejected"),
-                    F.coalesce(F.col("_rej"), F.lit(False)).alias("was_rejected")))
+            found = found.unionByName(_scan_hot_buckets(hot_legs, flag, small, parts))
         found = cut_lineage(found)
-        stats = found.agg(F.count_if(F.col("rejected") != F.col("was_rejected")).alias("changed"),
-                          F.count_if("rejected").alias("rejected")).first()
+        moved = F.col("rejected") != F.col("was_rejected")
+        stats = found.agg(F.count_if(moved).alias("changed"), F.count_if("rejected").alias("rejected"),
+                          F.min(F.when(moved, F.struct("ts", "id"))).alias("frontier")).first()
         rejected, n_rejected = found.filter("rejected").select("id"), stats["rejected"]
+        frontier = stats["frontier"]
         if stats["changed"] == 0:
             break
         if rounds >= limit:
@@ -267,7 +414,8 @@ def invalid_decisions(invalid: DataFrame) -> DataFrame:
 
 
 def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
-                            ts: str = "date", bucket_hours: int = 1, local_limit: int = LOCAL_LIMIT) -> Settlement:
+                            ts: str = "date", bucket_hours: int = 1, local_limit: int = LOCAL_LIMIT,
+                            window_size: int = WINDOW_LEGS) -> Settlement:
     """Decide payments in (ts, id) order against opening balances.
 
     ``requests`` must hold one row per id.  A request is invalid when its
@@ -281,7 +429,8 @@ def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts:
     r = r.withColumn("_valid", F.coalesce(ok, F.lit(False)))
     valid = r.filter("_valid")
     invalid = r.filter(~F.col("_valid"))
-    s = settle(spark, payment_legs(valid, ts), INSUFFICIENT, bucket_hours, local_limit=local_limit)
+    s = settle(spark, payment_legs(valid, ts), INSUFFICIENT, bucket_hours, local_limit=local_limit,
+               window_size=window_size)
     return Settlement(s.decisions.unionByName(invalid_decisions(invalid)), s.legs, s.rounds)
 
 

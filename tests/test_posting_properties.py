@@ -5,8 +5,11 @@ replay, money conserved, no balance below zero, whichever settlement path
 from __future__ import annotations
 
 import datetime as dt
+import random
 from decimal import Decimal
 
+import pytest
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -21,6 +24,7 @@ ledgers = st.fixed_dictionaries({
     "payments": st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4), st.integers(0, 80), st.integers(0, 6)),
                          min_size=1, max_size=25),
     "local_limit": st.sampled_from([P.LOCAL_LIMIT, 3]),
+    "window": st.sampled_from([P.WINDOW_LEGS, 0, 4]),
 })
 
 
@@ -35,7 +39,8 @@ def test_random_ledgers_equal_serial_replay(spark, ledger):
         # Hours repeat on purpose, so ties in time are broken by id.
         rows.append((k + 1, T0 + dt.timedelta(hours=hour), None, Decimal(amount), f % n + 1, t % n + 1))
     requests = spark.createDataFrame(rows, S.TRANSFERS)
-    s = P.screen_payment_requests(spark, requests, accounts, local_limit=ledger["local_limit"])
+    s = P.screen_payment_requests(spark, requests, accounts, local_limit=ledger["local_limit"],
+                                  window_size=ledger["window"])
     got = {r.id: (r.accepted, r.reason) for r in s.decisions.collect()}
     ordered = sorted(((r[0], r[1], r[3], r[4], r[5]) for r in rows), key=lambda r: (r[1], r[0]))
     want, balances, _ = replay(opening, ordered)
@@ -44,3 +49,27 @@ def test_random_ledgers_equal_serial_replay(spark, ledger):
     assert posted == balances
     assert sum(posted.values()) == sum(opening.values())
     assert all(v >= 0 for v in posted.values())
+
+
+@pytest.mark.parametrize("local_limit,window", [(P.LOCAL_LIMIT, P.WINDOW_LEGS), (P.LOCAL_LIMIT, 0), (200, 0),
+                                                (200, 700)])
+def test_hot_sender_short_of_funds(spark, local_limit, window):
+    """A made-up ledger where one account sends 40% of all payments and is
+    often short, so rejections chain across accounts."""
+    rnd = random.Random(5)
+    opening = {i: Decimal(rnd.randint(0, 500)) for i in range(1, 21)}
+    rows = []
+    for k in range(1500):
+        if rnd.random() < 0.4:
+            f, t = 1, rnd.randint(2, 20)
+        else:
+            f, t = rnd.randint(2, 20), rnd.choice([1, rnd.randint(2, 20)])
+        rows.append((k + 1, T0 + dt.timedelta(minutes=rnd.randint(0, 60 * 30)), None, Decimal(rnd.randint(1, 120)),
+                     f, t))
+    accounts = spark.createDataFrame([(i, "savings", b, None) for i, b in opening.items()], S.ACCOUNTS)
+    s = P.screen_payment_requests(spark, spark.createDataFrame(rows, S.TRANSFERS), accounts,
+                                  local_limit=local_limit, window_size=window)
+    ordered = sorted(((r[0], r[1], r[3], r[4], r[5]) for r in rows), key=lambda r: (r[1], r[0]))
+    want, balances, _ = replay(opening, ordered)
+    assert {r.id: (r.accepted, r.reason) for r in s.decisions.collect()} == want
+    assert {r.id: r.balance for r in P.posted_balances(accounts, s.legs).collect()} == balances
