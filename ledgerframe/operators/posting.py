@@ -245,28 +245,30 @@ def _bucket_of(ts, width_hours: int) -> int:
 
 
 def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame, small: bool, frontier,
-                      bucket_hours: int, max_legs: int) -> DataFrame | None:
+                      bucket_hours: int, max_legs: int) -> tuple[DataFrame | None, bool]:
     """Exact decisions for the requests just after ``frontier`` (all of them
     in whole hour buckets, at most ``max_legs`` legs), or None when the
-    first bucket alone is larger.  Decisions before the frontier are final,
-    so each account's balance there is its opening plus its accepted legs
-    before it; the window is then replayed serially in one task."""
+    first bucket alone is larger, and whether the window holds every leg.
+    Decisions before the frontier are final, so each account's balance
+    there is its opening plus its accepted legs before it; the window is
+    then replayed serially in one task."""
+    lo, hi = bucket_sizes.agg(F.min("bucket"), F.max("bucket")).first()
     if frontier is None:
         after = F.lit(True)
-        first_bucket = bucket_sizes.agg(F.min("bucket")).first()[0]
+        first_bucket = lo
     else:
         t, i = frontier["ts"], frontier["id"]
         after = (F.col("ts") > F.lit(t)) | ((F.col("ts") == F.lit(t)) & (F.col("id") >= F.lit(i)))
         first_bucket = _bucket_of(t, bucket_hours)
     if first_bucket is None:
-        return None
+        return None, False
     running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
     last_bucket = (
         bucket_sizes.filter(F.col("bucket") >= first_bucket).withColumn("_cum", F.sum("n").over(running))
         .filter(F.col("_cum") <= max_legs).agg(F.max("bucket")).first()[0]
     )
     if last_bucket is None:
-        return None
+        return None, False
     window = legs.filter(F.col("bucket").between(first_bucket, last_bucket) & after)
     named = window.select("account_id").distinct()
     opening = window.groupBy("account_id").agg(F.first("opening_c").alias("opening_c"))
@@ -277,7 +279,8 @@ def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame,
         "account_id", (F.col("opening_c") + F.coalesce(F.col("_moved"), F.lit(0))).alias("start_c"))
     rows = window.join(start, "account_id").select("id", "ts", "leg", "account_id", "delta_c", "amount_c",
                                                    "is_check", "start_c")
-    return rows.repartition(1).mapInPandas(_serial_partition, "id long, rejected boolean")
+    covers_all = frontier is None and last_bucket >= hi
+    return rows.repartition(1).mapInPandas(_serial_partition, "id long, rejected boolean"), covers_all
 
 
 def _scan_hot_buckets(hot_legs: DataFrame, flag: DataFrame, small: bool, parts: int) -> DataFrame:
@@ -346,13 +349,14 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_legs / LEGS_PER_TASK))
     scan_cols = [c for c in _SCAN_COLUMNS if c not in ("_rej", "scan_part")]
     local_legs = cut_lineage(
-        tagged.filter(F.col("_hot").isNull()).select(*scan_cols, F.lit(0).cast("long").alias("scan_part"))
+        tagged.filter(F.col("_hot").isNull())
+        .select(*scan_cols, "bucket", F.lit(0).cast("long").alias("scan_part"))
         .repartition(parts, "account_id"))
     hot_legs = cut_lineage(
-        tagged.filter(F.col("_hot")).select(*scan_cols, F.col("bucket").alias("scan_part"))
+        tagged.filter(F.col("_hot")).select(*scan_cols, "bucket", F.col("bucket").alias("scan_part"))
         .repartition(parts, "account_id", "scan_part")) if n_hot else None
     limit = max_rounds if max_rounds is not None else n_legs + 1
-    window_legs = cut_lineage(tagged.select(*scan_cols, "bucket")) if window_size else None
+    window_legs = local_legs if hot_legs is None else local_legs.unionByName(hot_legs)
     bucket_sizes = cut_lineage(legs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))) if window_size else None
     rejected = spark.createDataFrame([], "id bigint")
     n_rejected = 0
@@ -362,13 +366,16 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
         rounds += 1
         if window_size:
             flag = rejected.withColumn("_rej", F.lit(True))
-            settled = _window_decisions(window_legs, bucket_sizes, flag, n_rejected <= BROADCAST_ROWS, frontier,
-                                        bucket_hours, window_size)
+            settled, covers_all = _window_decisions(window_legs, bucket_sizes, flag, n_rejected <= BROADCAST_ROWS,
+                                                    frontier, bucket_hours, window_size)
             if settled is not None:
                 settled = cut_lineage(settled)
                 rejected = cut_lineage(rejected.join(settled.select("id"), "id", "left_anti")
                                        .unionByName(settled.filter("rejected").select("id")))
                 n_rejected = rejected.count()
+                if covers_all:
+                    # One serial pass over every leg is the answer itself.
+                    break
         flag = rejected.withColumn("_rej", F.lit(True))
         small = n_rejected <= BROADCAST_ROWS
         joined = local_legs.join(F.broadcast(flag) if small else flag, "id", "left")
