@@ -174,11 +174,22 @@ class Cascade:
     removed: dict[str, DataFrame]
 
 
-def cascade_accounts(tables: dict[str, DataFrame], doomed: DataFrame) -> Cascade:
+class RestrictedDelete(Exception):
+    """A delete under ``on_delete="restrict"`` found rows that depend on it."""
+
+
+def cascade_accounts(tables: dict[str, DataFrame], doomed: DataFrame, on_delete: str = "cascade") -> Cascade:
     """Delete the accounts whose ids are in ``doomed`` (column ``id``), their
     ownership rows, every transfer on either side of them, and the
     attachments of those transfers.  Attachments with no link stay; no
-    balance of a counterparty changes."""
+    balance of a counterparty changes.
+
+    ``on_delete="restrict"`` deletes nothing when any ownership row or
+    transfer depends on the accounts and raises ``RestrictedDelete``
+    naming how many do.
+    """
+    if on_delete not in ("cascade", "restrict"):
+        raise ValueError("on_delete must be 'cascade' or 'restrict'")
     ids = doomed.select("id").filter(F.col("id").isNotNull()).distinct()
     accounts, user_accounts = tables["accounts"], tables["user_accounts"]
     transfers, attachments = tables["transfers"], tables["attachments"]
@@ -194,6 +205,10 @@ def cascade_accounts(tables: dict[str, DataFrame], doomed: DataFrame) -> Cascade
         "transfers": transfers.join(gone_transfers, "id", "left_semi"),
         "attachments": attachments.join(gone_links, "transaction_id", "left_semi"),
     }
+    if on_delete == "restrict":
+        blockers = {t: removed[t].limit(1).count() for t in ("user_accounts", "transfers")}
+        if any(blockers.values()):
+            raise RestrictedDelete(f"rows depend on the accounts to delete: {blockers}")
     remaining = {
         "accounts": accounts.join(ids, "id", "left_anti"),
         "user_accounts": user_accounts.join(acc_ids, "account_id", "left_anti"),
@@ -203,9 +218,9 @@ def cascade_accounts(tables: dict[str, DataFrame], doomed: DataFrame) -> Cascade
     return Cascade(remaining, removed)
 
 
-def delete_accounts(tables: dict[str, DataFrame], ids: list[int]) -> Cascade:
+def delete_accounts(tables: dict[str, DataFrame], ids: list[int], on_delete: str = "cascade") -> Cascade:
     spark = tables["accounts"].sparkSession
-    return cascade_accounts(tables, spark.createDataFrame([(i,) for i in ids], "id bigint"))
+    return cascade_accounts(tables, spark.createDataFrame([(i,) for i in ids], "id bigint"), on_delete)
 
 
 def delete_user_accounts(tables: dict[str, DataFrame], user_ids: list[int]) -> Cascade:

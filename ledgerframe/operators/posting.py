@@ -451,11 +451,13 @@ def posted_balances(accounts: DataFrame, legs: DataFrame) -> DataFrame:
         "id", (F.col("balance") + F.coalesce(F.col("_moved"), F.lit(Decimal(0)))).cast(BALANCE).alias("balance"))
 
 
-def history_rows(legs: DataFrame, start: int = 1, bucket_hours: int = 1) -> DataFrame:
-    """One history row per accepted leg that changes a balance, numbered
-    from ``start`` in posting order (ts, request id, leg)."""
-    changing = legs.filter(F.col("accepted") & (F.col("delta") != 0)).withColumn(
-        "_hb", hour_bucket("ts", bucket_hours))
+def history_rows(legs: DataFrame, start: int = 1, bucket_hours: int = 1, changed_only: bool = True) -> DataFrame:
+    """One history row per accepted leg, numbered from ``start`` in posting
+    order (ts, request id, leg).  With ``changed_only`` (the default) a leg
+    that leaves the balance as it was (a zero amount) logs nothing;
+    otherwise every accepted leg logs its balance."""
+    logged = F.col("accepted") & (F.col("delta") != 0) if changed_only else F.col("accepted")
+    changing = legs.filter(logged).withColumn("_hb", hour_bucket("ts", bucket_hours))
     numbered = number_rows(changing, "_hb", ["ts", "id", "leg"], "_pos", start)
     return numbered.select(
         F.col("_pos").alias("id"), "account_id", F.col("after").alias("balance"), F.col("ts").alias("timestamp"))

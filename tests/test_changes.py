@@ -77,3 +77,14 @@ def test_rekey_keeps_row_counts(spark, sf001_dir, tmp_path):
 def test_password_never_in_report(spark, sf001_dir, tmp_path):
     out = LC.reset_passwords(spark, sf001_dir, str(tmp_path / "p"))
     assert out.columns == ["id", "first_name", "last_name", "age", "username", "password"]
+
+
+def test_restrict_refuses_a_delete_with_dependants(spark, sf001_dir):
+    from ledgerframe.sources import LedgerTables
+    db = LedgerTables(spark, sf001_dir)
+    tables = {t: getattr(db, t) for t in ("accounts", "user_accounts", "transfers", "attachments")}
+    with pytest.raises(C.RestrictedDelete):
+        C.delete_accounts(tables, [1], on_delete="restrict")
+    unused = spark.createDataFrame([(10 ** 15,)], "id bigint")
+    c = C.cascade_accounts(tables, unused, on_delete="restrict")
+    assert c.remaining["accounts"].count() == db.accounts.count()

@@ -91,3 +91,14 @@ def test_busy_accounts_take_the_windowed_path(spark, sf001_dir):
     s = P.screen_payment_requests(spark, requests, LP.LedgerTables(spark, sf001_dir).accounts, local_limit=20)
     got = {r["id"]: (r["accepted"], r["reason"]) for r in s.decisions.collect()}
     assert got == decisions
+
+
+def test_history_can_log_unchanged_balances(spark):
+    accounts = spark.createDataFrame([(1, "savings", D("10.00"), None), (2, "savings", D("0.00"), None)],
+                                     S.ACCOUNTS)
+    t0 = dt.datetime(2024, 1, 1)
+    requests = spark.createDataFrame([(1, t0, None, D("0"), 1, 2), (2, t0, None, D("4"), 1, 2)], S.TRANSFERS)
+    s = P.screen_payment_requests(spark, requests, accounts)
+    assert P.history_rows(s.legs).count() == 2
+    every = sorted((r.id, r.account_id, r.balance) for r in P.history_rows(s.legs, changed_only=False).collect())
+    assert every == [(1, 1, D("10.00")), (2, 2, D("0.00")), (3, 1, D("6.00")), (4, 2, D("4.00"))]
