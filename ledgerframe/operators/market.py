@@ -2,12 +2,12 @@
 
 Bars are cleaned once: NaN is read as missing and a bar delivered more than
 once becomes one row per (ticker, date), each column keeping its greatest
-present value.  The rows are clustered by ticker first, with a single
-shuffle; the duplicate collapse, every window (lags, moving averages,
-RSI) and the exponential averages then run inside those partitions with no
-further exchange.  A ticker holds at most one bar per trading day, so a
-partition's share of one ticker is bounded by the calendar, not by the
-size of the table.
+present value (combined map-side, so repeated deliveries never pile up in
+one task).  The collapsed bars are then clustered by ticker; every window
+(lags, moving averages, RSI) and the exponential averages run inside those
+partitions with no further exchange.  A ticker holds at most one bar per
+trading day, so a partition's share of one ticker is bounded by the
+calendar, not by the size of the table.
 
 Windows are causal by default: each bar sees itself and earlier bars.
 ``lookahead=True`` orders every moving window and exponential average
@@ -54,15 +54,18 @@ def daily_bars(prices: DataFrame) -> DataFrame:
 
     NaN becomes NULL before anything compares it (Spark orders NaN above
     every number, so ``max`` would pick it).  Copies of a bar collapse to
-    the greatest present value of each column.
+    the greatest present value of each column; the collapse is combined
+    map-side before its shuffle, so even a bar delivered a great many times
+    reaches one task as a few partial rows.  The collapsed bars are then
+    clustered by ticker, which every later window and average reuses.
     """
     doubles = {"open", "high", "low", "close", "dividends", "stock_splits"}
     clean = prices.select(
         "ticker", "date", *[_missing_nan(c) if c in doubles else F.col(c) for c in BAR_COLUMNS])
     return (
-        clean.repartition("ticker")
-        .groupBy("ticker", "date")
+        clean.groupBy("ticker", "date")
         .agg(*[F.max(c).alias(c) for c in BAR_COLUMNS])
+        .repartition("ticker")
     )
 
 

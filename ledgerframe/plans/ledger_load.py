@@ -64,13 +64,11 @@ def load_bank_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
         quarantine_parts.append(
             staged.filter(F.size("_rules") > 0)
             .select(F.lit(table).alias("table"), F.col("_key").alias("key"), F.explode("_rules").alias("rule")))
-        stats = staged.agg(
+        read = tables[table].agg(F.count(F.lit(1))).scalar()
+        counts.append(staged.agg(
             F.count_if(F.size("_rules") == 0).alias("rows_kept"),
             F.count_if(F.size("_rules") > 0).alias("rows_quarantined"),
-        )
-        read = tables[table].agg(F.count(F.lit(1)).alias("rows_read"))
-        counts.append(read.crossJoin(stats).select(F.lit(table).alias("table"), "rows_read", "rows_kept",
-                                                   "rows_quarantined"))
+        ).select(F.lit(table).alias("table"), read.alias("rows_read"), "rows_kept", "rows_quarantined"))
     reduce(DataFrame.unionByName, quarantine_parts).write.parquet(f"{out}/quarantine")
     summary_schema = T.StructType([
         T.StructField("table", T.StringType()), T.StructField("rows_read", T.LongType()),
