@@ -1,9 +1,11 @@
 """Order-dependent column helpers that stay parallel under skew.
 
 A running total or a global row number over a whole key or table is one
-task's work if written as a plain window.  Both helpers here split the order
-into time buckets: the heavy part runs per (key, bucket), and only a small
-table of per-bucket totals is ordered across buckets.
+task's work if written as a plain window.  Both helpers here range-partition
+the rows on the full sort order first: every partition then holds a
+contiguous, balanced slice of the order, whatever share of the rows one
+key, hour or value holds.  The heavy part runs inside each slice, and only
+a small table of per-slice totals is ordered across slices.
 """
 
 from __future__ import annotations
@@ -12,6 +14,9 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ledgerframe.session import cut_lineage
 
 
 def hour_bucket(ts: str | Column, width_hours: int = 1) -> Column:
@@ -23,44 +28,57 @@ def hour_bucket(ts: str | Column, width_hours: int = 1) -> Column:
     return F.floor(hours / F.lit(width_hours)).cast("long")
 
 
-def prior_sum(df: DataFrame, key: str, bucket: str, order: list[str], value: str, out: str) -> DataFrame:
+def _slices(df: DataFrame, order: list, parts: int | None) -> DataFrame:
+    """``df`` range-partitioned on ``order`` with its slice number ``_slice``.
+
+    The slice boundaries come from a sample, and a sample taken twice may
+    differ, so the assignment is written to the shared checkpoint folder
+    once and every later use reads that same copy.
+    """
+    n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
+
+
+def prior_sum(df: DataFrame, key: str, order: list, value: str, out: str, parts: int | None = None) -> DataFrame:
     """Add ``out``: the sum of ``value`` over earlier rows of the same ``key``
     in ``order`` (0 for the first row).
 
-    ``bucket`` must be monotone in ``order``.  The running sum runs per
-    (key, bucket); per-bucket totals are summed across buckets per key on a
-    table with one row per (key, bucket), then joined back.
+    Rows are range-partitioned on (key, order); the running sum runs within
+    each (slice, key) piece, and the totals of earlier pieces of the same key
+    (a table with about one row per key plus one per slice boundary) are
+    added back.
     """
-    zero = F.lit(Decimal(0))
-    w_in = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = df.withColumn("_within", F.sum(value).over(w_in))
-    totals = df.groupBy(key, bucket).agg(F.sum(value).alias("_bucket_total"))
-    w_off = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, bucket, F.sum("_bucket_total").over(w_off).alias("_offset"))
+    zero = F.lit(Decimal(0)) if isinstance(df.schema[value].dataType, T.DecimalType) else F.lit(0)
+    sliced = _slices(df, [key] + list(order), parts)
+    w_in = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    within = sliced.withColumn("_within", F.sum(value).over(w_in))
+    totals = sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_piece_total"))
+    w_off = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(key, "_slice", F.sum("_piece_total").over(w_off).alias("_offset"))
     return (
-        within.join(offsets, [key, bucket])
+        within.join(offsets, [key, "_slice"])
         .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.col("_within"), zero))
-        .drop("_within", "_offset")
+        .drop("_within", "_offset", "_slice")
     )
 
 
-def number_rows(df: DataFrame, bucket: str, order: list[str], out: str, start: int = 1) -> DataFrame:
+def number_rows(df: DataFrame, order: list, out: str, start: int = 1, parts: int | None = None) -> DataFrame:
     """Add ``out``: the row's 1-based position (plus ``start - 1``) in the
     global ``order``, without a single-partition window over all rows.
 
-    Rows are numbered within each bucket; bucket sizes are turned into
-    offsets on a table with one row per bucket.
+    Rows are range-partitioned on ``order`` and numbered within each slice;
+    slice sizes (one row per slice, broadcast) become offsets.
     """
-    w_in = Window.partitionBy(bucket).orderBy(*order)
-    numbered = df.withColumn("_n", F.row_number().over(w_in))
-    sizes = df.groupBy(bucket).agg(F.count(F.lit(1)).alias("_size"))
+    sliced = _slices(df, list(order), parts)
+    numbered = sliced.withColumn("_n", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
+    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
-        bucket,
-        F.coalesce(F.sum("_size").over(Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)),
+        "_slice",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
     return (
-        numbered.join(offsets, bucket)
+        numbered.join(F.broadcast(offsets), "_slice")
         .withColumn(out, (F.col("_offset") + F.col("_n") + F.lit(start - 1)).cast("long"))
-        .drop("_n", "_offset")
+        .drop("_n", "_offset", "_slice")
     )

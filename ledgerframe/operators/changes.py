@@ -16,7 +16,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.ordered import hour_bucket, number_rows
+from ledgerframe.functions.ordered import number_rows
 from ledgerframe.sources.schemas import ACCOUNT_TYPES
 
 # ---------------------------------------------------------------- password resets
@@ -66,8 +66,9 @@ def open_accounts(accounts: DataFrame, users: DataFrame, banks: DataFrame, openi
     allowed types exactly, its balance is missing or not negative, and its
     bank is missing or known.  The n-th accepted request in (requested_at,
     request_id) order gets account id max(existing id) + n; a missing
-    balance opens at 0.  Numbering runs per hour of request time and adds
-    the sizes of earlier hours, so no single task orders every request.
+    balance opens at 0.  Numbering runs in range slices of the request order
+    and adds the sizes of earlier slices, so no single task orders every
+    request.
     """
     known_user = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_u")).dropDuplicates(["user_id"])
     known_bank = banks.select(F.col("id").alias("bank_id"), F.lit(True).alias("_b")).dropDuplicates(["bank_id"])
@@ -77,8 +78,8 @@ def open_accounts(accounts: DataFrame, users: DataFrame, banks: DataFrame, openi
           & (F.col("bank_id").isNull() | F.col("_b").isNotNull()) & F.col("requested_at").isNotNull())
     r = r.withColumn("accepted", F.coalesce(ok, F.lit(False)))
     top = accounts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).select("m").scalar()
-    accepted = number_rows(r.filter("accepted").withColumn("_hb", hour_bucket("requested_at", 24)), "_hb",
-                           ["requested_at", "request_id"], "_seq").withColumn("account_id", top + F.col("_seq"))
+    accepted = number_rows(r.filter("accepted"), ["requested_at", "request_id"], "_seq").withColumn(
+        "account_id", top + F.col("_seq"))
     opened = accepted.select("request_id", "user_id", "type", "bank_id", "account_id",
                              F.coalesce(F.col("balance"), F.lit(Decimal("0.00"))).cast("decimal(12,2)").alias("balance"))
     decisions = r.select("request_id", "accepted").join(

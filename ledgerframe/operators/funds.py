@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.functions.ordered import hour_bucket, prior_sum
+from ledgerframe.functions.ordered import prior_sum
 from ledgerframe.operators import posting as P
 
 KINDS = ("deposit", "withdraw", "transfer")
@@ -94,7 +94,7 @@ def deposits(requests: DataFrame, user_accounts: DataFrame, accounts: DataFrame)
     A deposit is skipped when its amount is missing or negative, or its
     account is unknown, not the user's, or has no opening balance.
     Deposits never fail, so the balance after each is the opening balance
-    plus a running sum, computed per account and hour bucket.
+    plus a running sum, computed over range slices of (account, time).
     """
     r = resolve(requests.filter(F.col("kind") == "deposit"), user_accounts, accounts)
     ok = (F.col("amount").isNotNull() & (F.col("amount") >= 0) & F.col("requested_at").isNotNull()
@@ -102,8 +102,7 @@ def deposits(requests: DataFrame, user_accounts: DataFrame, accounts: DataFrame)
     legs = r.filter(F.coalesce(ok, F.lit(False))).select(
         "id", F.col("requested_at").alias("ts"), F.col("src").alias("account_id"), F.lit(0).alias("leg"),
         F.col("amount").alias("delta"), F.col("src_open").alias("opening"))
-    legs = legs.withColumn("bucket", hour_bucket("ts"))
-    with_prior = prior_sum(legs, "account_id", "bucket", ["ts", "id", "leg"], "delta", "_prior")
+    with_prior = prior_sum(legs, "account_id", ["ts", "id", "leg"], "delta", "_prior")
     return with_prior.select(
         "id", "ts", "account_id", "leg", "delta", "opening", F.lit(True).alias("accepted"),
         (F.col("opening") + F.col("_prior")).cast(P.BALANCE).alias("before"),

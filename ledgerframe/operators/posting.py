@@ -16,8 +16,8 @@ the rounds only have to carry effects from account to account.  The legs
 are written once, partitioned by account; each round joins them with the
 current set of rejected ids (broadcast when its measured size allows,
 shuffled otherwise) and writes the new set to the shared checkpoint folder.
-Accounts too busy for one task are scanned per time bucket, each bucket
-starting from the balance the previous round implies.
+Accounts too busy for one task are cut into balanced range slices of their
+legs, each slice scanned from the balance the previous round implies.
 """
 
 from __future__ import annotations
@@ -119,9 +119,9 @@ def scan_legs(pdf: pd.DataFrame) -> pd.DataFrame:
     after another, each in posting order (ts, id, leg), starting from the
     group's ``opening_c``.
 
-    A group is a whole account (scan_part 0), or one time bucket of an
-    account too busy for one task, whose opening is the balance the previous
-    round's decisions leave at the start of the bucket.  Legs of requests
+    A group is a whole account (scan_part 0), or one range slice of the
+    legs of an account too busy for one task, whose opening is the balance
+    the previous round's decisions leave at the start of the slice.  Legs of requests
     decided outside the group count as the last round decided them
     (``_rej``); the group's own checked legs are decided here, so a chain of
     rejections within a group settles in one round.  A running balance per
@@ -284,12 +284,12 @@ def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame,
 
 
 def _scan_hot_buckets(hot_legs: DataFrame, flag: DataFrame, small: bool, parts: int) -> DataFrame:
-    """One round for accounts too busy for one task: every (account, time
-    bucket) is scanned exactly, starting from the balance that the last
-    round's decisions leave at the bucket's start.
+    """One round for accounts too busy for one task: every (account, slice)
+    piece is scanned exactly, starting from the balance that the last
+    round's decisions leave at the piece's start.
 
-    The start balances come from a small table of per-bucket totals (one row
-    per busy account and bucket) with a running sum over buckets.
+    The start balances come from a small table of per-piece totals (one row
+    per busy account and slice) with a running sum over slices.
     """
     joined = hot_legs.join(F.broadcast(flag) if small else flag, "id", "left")
     kept = F.when(F.col("_rej").isNull(), F.col("delta_c")).otherwise(F.lit(0))
@@ -319,8 +319,8 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
     Each round decides every account's checked legs from the previous
     round's decisions on other accounts' requests: accounts up to
     ``local_limit`` legs by an exact scan of whole accounts per partition,
-    busier accounts by an exact scan of each time bucket from the start
-    balance the previous round implies.  Rounds repeat until no decision
+    busier accounts by an exact scan of each range slice of their legs from
+    the start balance the previous round implies.  Rounds repeat until no decision
     changes; each round is one pass over the legs plus one small aggregate
     over the written decisions.
 
@@ -352,9 +352,12 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
         tagged.filter(F.col("_hot").isNull())
         .select(*scan_cols, "bucket", F.lit(0).cast("long").alias("scan_part"))
         .repartition(parts, "account_id"))
+    # Busy accounts are cut into range slices of (account, ts, id): balanced
+    # pieces whatever one hour holds, with both legs of a request together.
     hot_legs = cut_lineage(
-        tagged.filter(F.col("_hot")).select(*scan_cols, "bucket", F.col("bucket").alias("scan_part"))
-        .repartition(parts, "account_id", "scan_part")) if n_hot else None
+        tagged.filter(F.col("_hot")).select(*scan_cols, "bucket")
+        .repartitionByRange(parts, "account_id", "ts", "id")
+        .withColumn("scan_part", F.spark_partition_id().cast("long"))) if n_hot else None
     limit = max_rounds if max_rounds is not None else n_legs + 1
     window_legs = local_legs if hot_legs is None else local_legs.unionByName(hot_legs)
     bucket_sizes = cut_lineage(legs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))) if window_size else None
@@ -397,7 +400,7 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int
     flag = _measured_broadcast(rejected.withColumn("_rej", F.lit(True)), n_rejected)
     signed = legs.join(flag, "id", "left").withColumn(
         "_signed", F.when(F.col("_rej").isNull(), F.col("delta")).otherwise(F.lit(Decimal(0))))
-    with_prior = prior_sum(signed, "account_id", "bucket", order, "_signed", "_prior")
+    with_prior = prior_sum(signed, "account_id", order, "_signed", "_prior")
     before = (F.col("opening") + F.col("_prior")).cast(BALANCE)
     final = (
         with_prior.withColumn("accepted", F.col("_rej").isNull())
@@ -451,14 +454,13 @@ def posted_balances(accounts: DataFrame, legs: DataFrame) -> DataFrame:
         "id", (F.col("balance") + F.coalesce(F.col("_moved"), F.lit(Decimal(0)))).cast(BALANCE).alias("balance"))
 
 
-def history_rows(legs: DataFrame, start: int = 1, bucket_hours: int = 1, changed_only: bool = True) -> DataFrame:
+def history_rows(legs: DataFrame, start: int = 1, changed_only: bool = True) -> DataFrame:
     """One history row per accepted leg, numbered from ``start`` in posting
     order (ts, request id, leg).  With ``changed_only`` (the default) a leg
     that leaves the balance as it was (a zero amount) logs nothing;
     otherwise every accepted leg logs its balance."""
     logged = F.col("accepted") & (F.col("delta") != 0) if changed_only else F.col("accepted")
-    changing = legs.filter(logged).withColumn("_hb", hour_bucket("ts", bucket_hours))
-    numbered = number_rows(changing, "_hb", ["ts", "id", "leg"], "_pos", start)
+    numbered = number_rows(legs.filter(logged), ["ts", "id", "leg"], "_pos", start)
     return numbered.select(
         F.col("_pos").alias("id"), "account_id", F.col("after").alias("balance"), F.col("ts").alias("timestamp"))
 
