@@ -120,3 +120,19 @@ def stream_post_payments(spark: SparkSession, data_dir: str, out_dir: str | None
                           file_glob="payment_requests.parquet")
     query.awaitTermination()
     return posted_decisions(spark, f"{out}/ledger")
+
+
+def overdraft_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending account with at least one payment refused for lack of
+    funds in the replay of the transfer log: how many were refused and for
+    how much in total, and how many of its payments went through.  Invalid
+    requests are not counted; they never reach the balance check."""
+    _, s = replay_transfer_log(spark, data_dir)
+    debits = s.legs.filter("is_check")
+    return (
+        debits.groupBy("account_id")
+        .agg(F.count_if(~F.col("accepted")).alias("refused"),
+             F.sum(F.when(~F.col("accepted"), F.col("amount"))).cast("decimal(22,2)").alias("refused_amount"),
+             F.count_if("accepted").alias("accepted"))
+        .filter(F.col("refused") > 0)
+    )

@@ -102,3 +102,20 @@ def test_history_can_log_unchanged_balances(spark):
     assert P.history_rows(s.legs).count() == 2
     every = sorted((r.id, r.account_id, r.balance) for r in P.history_rows(s.legs, changed_only=False).collect())
     assert every == [(1, 1, D("10.00")), (2, 2, D("0.00")), (3, 1, D("6.00")), (4, 2, D("4.00"))]
+
+
+def test_overdraft_report_counts_refusals_per_sender(spark, sf001_dir):
+    con = duck_for(sf001_dir)
+    reqs = {r[0]: r for r in con.execute(
+        "SELECT DISTINCT id, date, amount, from_account_id, to_account_id FROM transfers").fetchall()}
+    _, (decisions, _, _) = _serial(sf001_dir, "transfers")
+    want = {}
+    for rid, (ok, reason) in decisions.items():
+        if reason == "Invalid":
+            continue
+        sender, amount = reqs[rid][3], reqs[rid][2]
+        refused, total, accepted = want.get(sender, (0, Decimal(0), 0))
+        want[sender] = (refused + (not ok), total + (amount if not ok else 0), accepted + ok)
+    want = {k: v for k, v in want.items() if v[0] > 0}
+    got = {r.account_id: (r.refused, r.refused_amount, r.accepted) for r in LP.overdraft_report(spark, sf001_dir).collect()}
+    assert got == want
