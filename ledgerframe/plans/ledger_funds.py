@@ -12,12 +12,12 @@ from ledgerframe.session import scratch_path
 from ledgerframe.sources import LedgerTables
 
 
-def _write_accounts(db: LedgerTables, legs: DataFrame, out: str, history: bool) -> None:
+def _write_accounts(db: LedgerTables, legs: DataFrame, out: str, history: bool, changed_only: bool = True) -> None:
     balances = P.posted_balances(db.accounts, legs)
     db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
         .write.parquet(f"{out}/accounts")
     if history:
-        P.history_rows(legs).write.parquet(f"{out}/account_balance_history")
+        P.history_rows(legs, changed_only=changed_only).write.parquet(f"{out}/account_balance_history")
 
 
 def _settle_kind(spark: SparkSession, data_dir: str, kinds: tuple[str, ...] | None, out_dir: str | None,
@@ -53,6 +53,7 @@ def deposit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> D
     out = (out_dir or scratch_path(spark, "deposit")).rstrip("/")
     db = LedgerTables(spark, data_dir)
     legs = FU.deposits(db.fund_requests, db.user_accounts, db.accounts)
-    _write_accounts(db, legs, out, history=True)
+    # Every applied deposit is logged, a zero one included.
+    _write_accounts(db, legs, out, history=True, changed_only=False)
     FU.deposit_totals(legs).write.parquet(f"{out}/deposits")
     return spark.read.parquet(f"{out}/deposits")

@@ -54,4 +54,12 @@ def test_deposits(spark, folder, tmp_path):
     last = {}
     for h in sorted(hist, key=lambda h: h.id):
         last[h.account_id] = h.balance
-    assert {a: Decimal(b) for a, b in last.items()} == {a: v[1] for a, v in want.items() if v[0] != 0}
+    assert {a: Decimal(b) for a, b in last.items()} == {a: v[1] for a, v in want.items()}
+    applied = con.execute("""
+        WITH low AS (SELECT user_id, min(account_id) AS a FROM user_accounts GROUP BY user_id),
+        r AS (SELECT f.*, coalesce(f.from_account_id, low.a) AS acc FROM fund_requests f
+              LEFT JOIN low USING (user_id) WHERE kind = 'deposit')
+        SELECT count(*) FROM r JOIN accounts a ON a.id = r.acc
+        WHERE r.amount >= 0 AND a.balance IS NOT NULL
+          AND EXISTS (SELECT 1 FROM user_accounts u WHERE u.user_id = r.user_id AND u.account_id = r.acc)""").fetchall()
+    assert len(hist) == applied[0][0]
