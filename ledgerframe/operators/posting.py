@@ -246,9 +246,10 @@ def _bucket_of(ts, width_hours: int) -> int:
 
 def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame, small: bool, frontier,
                       bucket_hours: int, max_legs: int) -> tuple[DataFrame | None, bool]:
-    """Exact decisions for the requests just after ``frontier`` (all of them
-    in whole hour buckets, at most ``max_legs`` legs), or None when the
-    first bucket alone is larger, and whether the window holds every leg.
+    """Exact decisions for the requests just after ``frontier``: whole hour
+    buckets holding at most ``max_legs`` legs, or, when the frontier's hour
+    alone is larger, its first ``max_legs`` legs; and whether the window
+    holds every leg.
     Decisions before the frontier are final, so each account's balance
     there is its opening plus its accepted legs before it; the window is
     then replayed serially in one task."""
@@ -267,9 +268,21 @@ def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame,
         bucket_sizes.filter(F.col("bucket") >= first_bucket).withColumn("_cum", F.sum("n").over(running))
         .filter(F.col("_cum") <= max_legs).agg(F.max("bucket")).first()[0]
     )
-    if last_bucket is None:
-        return None, False
-    window = legs.filter(F.col("bucket").between(first_bucket, last_bucket) & after)
+    cut_inside = last_bucket is None
+    if not cut_inside:
+        window = legs.filter(F.col("bucket").between(first_bucket, last_bucket) & after)
+    else:
+        # The frontier's hour alone holds more than a window: cut inside it,
+        # at the request of the max_legs-th leg in posting order, found by
+        # numbering that hour's remaining legs over range slices.
+        rest = legs.filter((F.col("bucket") == first_bucket) & after).select("ts", "id", "leg")
+        cut = number_rows(rest, ["ts", "id", "leg"], "_pos").filter(F.col("_pos") == max_legs) \
+            .select("ts", "id").first()
+        if cut is None:
+            return None, False
+        last_bucket = first_bucket
+        upto = (F.col("ts") < F.lit(cut["ts"])) | ((F.col("ts") == F.lit(cut["ts"])) & (F.col("id") <= F.lit(cut["id"])))
+        window = legs.filter((F.col("bucket") == first_bucket) & after & upto)
     named = window.select("account_id").distinct()
     opening = window.groupBy("account_id").agg(F.first("opening_c").alias("opening_c"))
     earlier = legs.filter(~after).join(named, "account_id", "left_semi") \
@@ -279,7 +292,7 @@ def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame,
         "account_id", (F.col("opening_c") + F.coalesce(F.col("_moved"), F.lit(0))).alias("start_c"))
     rows = window.join(start, "account_id").select("id", "ts", "leg", "account_id", "delta_c", "amount_c",
                                                    "is_check", "start_c")
-    covers_all = frontier is None and last_bucket >= hi
+    covers_all = frontier is None and not cut_inside and last_bucket >= hi
     return rows.repartition(1).mapInPandas(_serial_partition, "id long, rejected boolean"), covers_all
 
 

@@ -73,3 +73,17 @@ def test_hot_sender_short_of_funds(spark, local_limit, window):
     want, balances, _ = replay(opening, ordered)
     assert {r.id: (r.accepted, r.reason) for r in s.decisions.collect()} == want
     assert {r.id: r.balance for r in P.posted_balances(accounts, s.legs).collect()} == balances
+
+
+def test_window_cut_inside_a_crowded_hour(spark):
+    """Made-up payments all within one hour and more of them than a window
+    holds, so each window is cut inside the hour."""
+    rnd = random.Random(11)
+    opening = {i: Decimal(rnd.randint(0, 200)) for i in range(1, 9)}
+    rows = [(k + 1, T0 + dt.timedelta(seconds=rnd.randint(0, 3000)), None, Decimal(rnd.randint(1, 90)),
+             rnd.randint(1, 8), rnd.randint(1, 8)) for k in range(300)]
+    accounts = spark.createDataFrame([(i, "savings", b, None) for i, b in opening.items()], S.ACCOUNTS)
+    s = P.screen_payment_requests(spark, spark.createDataFrame(rows, S.TRANSFERS), accounts, window_size=120)
+    ordered = sorted(((r[0], r[1], r[3], r[4], r[5]) for r in rows), key=lambda r: (r[1], r[0]))
+    want, _, _ = replay(opening, ordered)
+    assert {r.id: (r.accepted, r.reason) for r in s.decisions.collect()} == want
