@@ -18,7 +18,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerframe.functions.tdist import correlation_p_value
 from ledgerframe.operators.market import FEATURE_TABLE_SQL as _FT_SQL
