@@ -237,6 +237,12 @@ def _serial_partition(batches):
         yield serial_window(pd.concat(frames, ignore_index=True))
 
 
+def ntz_literal(ts) -> Column:
+    """A zone-less timestamp literal from a naive ``datetime``, built from its
+    text so that no time zone of the process or session can shift it."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _bucket_of(ts, width_hours: int) -> int:
     """The Python twin of ``hour_bucket`` for one zone-less timestamp."""
     import datetime as _dt
@@ -259,7 +265,7 @@ def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame,
         first_bucket = lo
     else:
         t, i = frontier["ts"], frontier["id"]
-        after = (F.col("ts") > F.lit(t)) | ((F.col("ts") == F.lit(t)) & (F.col("id") >= F.lit(i)))
+        after = (F.col("ts") > ntz_literal(t)) | ((F.col("ts") == ntz_literal(t)) & (F.col("id") >= F.lit(i)))
         first_bucket = _bucket_of(t, bucket_hours)
     if first_bucket is None:
         return None, False
@@ -281,7 +287,8 @@ def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame,
         if cut is None:
             return None, False
         last_bucket = first_bucket
-        upto = (F.col("ts") < F.lit(cut["ts"])) | ((F.col("ts") == F.lit(cut["ts"])) & (F.col("id") <= F.lit(cut["id"])))
+        end = ntz_literal(cut["ts"])
+        upto = (F.col("ts") < end) | ((F.col("ts") == end) & (F.col("id") <= F.lit(cut["id"])))
         window = legs.filter((F.col("bucket") == first_bucket) & after & upto)
     named = window.select("account_id").distinct()
     opening = window.groupBy("account_id").agg(F.first("opening_c").alias("opening_c"))

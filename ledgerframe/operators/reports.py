@@ -121,8 +121,9 @@ def transactions_between(transfers: DataFrame, start: dt.date = dt.date(2023, 1,
     """
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end, dt.time()) + (dt.timedelta(days=1) if whole_end_day else dt.timedelta(0))
-    in_range = transfers.filter((F.col("date") >= F.lit(lo).cast("timestamp_ntz"))
-                                & (F.col("date") < F.lit(hi).cast("timestamp_ntz")))
+    # Zone-less literals from text, so no process or session time zone shifts them.
+    in_range = transfers.filter((F.col("date") >= F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz"))
+                                & (F.col("date") < F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")))
     return distinct_transfers(in_range.select("id", "from_account_id", "to_account_id", "amount"))
 
 
