@@ -136,3 +136,21 @@ def overdraft_report(spark: SparkSession, data_dir: str) -> DataFrame:
              F.count_if("accepted").alias("accepted"))
         .filter(F.col("refused") > 0)
     )
+
+
+def user_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user owning at least one known account: the number of accounts
+    owned and their total balance before and after replaying the transfer
+    log.  Accounts without an opening balance are left out of both totals."""
+    db, s = replay_transfer_log(spark, data_dir)
+    posted = P.posted_balances(db.accounts, s.legs).withColumnRenamed("balance", "after")
+    accounts = db.accounts.select("id", F.col("balance").alias("before")).join(posted, "id")
+    owned = db.user_accounts.select("user_id", F.col("account_id").alias("id")).dropDuplicates()
+    return (
+        owned.join(db.users.select(F.col("id").alias("user_id")).dropDuplicates(), "user_id", "left_semi")
+        .join(accounts, "id")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("accounts"),
+             F.sum("before").cast("decimal(22,2)").alias("balance_before"),
+             F.sum("after").cast("decimal(23,2)").alias("balance_after"))
+    )

@@ -119,3 +119,21 @@ def test_overdraft_report_counts_refusals_per_sender(spark, sf001_dir):
     want = {k: v for k, v in want.items() if v[0] > 0}
     got = {r.account_id: (r.refused, r.refused_amount, r.accepted) for r in LP.overdraft_report(spark, sf001_dir).collect()}
     assert got == want
+
+
+def test_user_balances_follow_the_replay(spark, sf001_dir):
+    con = duck_for(sf001_dir)
+    accounts, (_, balances, _) = _serial(sf001_dir, "transfers")
+    users = {u for (u,) in con.execute("SELECT id FROM users").fetchall()}
+    owned = set(con.execute("SELECT user_id, account_id FROM user_accounts").fetchall())
+    want = {}
+    for u, a in owned:
+        if u not in users or a not in accounts:
+            continue
+        n, before, after = want.get(u, (0, None, None))
+        b, f = accounts[a], balances[a]
+        add = (lambda x, y: y if x is None else (x if y is None else x + y))
+        want[u] = (n + 1, add(before, b), add(after, f))
+    got = {r.user_id: (r.accounts, r.balance_before, r.balance_after)
+           for r in LP.user_balances(spark, sf001_dir).collect()}
+    assert got == want
