@@ -24,7 +24,7 @@ def distinct_requests(payment_requests: DataFrame) -> DataFrame:
     )
 
 
-# Settlements already computed in this session, by (session, folder, job).
+# Settlements already computed in this application, by (application, folder, job).
 # The settled legs live in the shared checkpoint folder, so the reports that
 # read one settlement (decisions, balances, history, reconciliation) reuse
 # it instead of settling again.
@@ -32,7 +32,7 @@ _SETTLED: dict[tuple, P.Settlement] = {}
 
 
 def _settled(spark: SparkSession, data_dir: str, job: str, make) -> P.Settlement:
-    key = (id(spark), data_dir.rstrip("/"), job)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), job)
     if key not in _SETTLED:
         _SETTLED[key] = make()
     return _SETTLED[key]
