@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerframe.operators import posting as P
+from ledgerframe.session import cut_lineage
 from ledgerframe.sources.schemas import PAYMENT_REQUESTS
 
 
@@ -67,17 +68,20 @@ class BatchPoster:
             return 0, -1
         return int(last[0]["history_total"]), int(last[0]["snapshot"])
 
-    def balances(self, spark: SparkSession, batch_id: int, snapshot: int) -> DataFrame:
-        """Every account's balance after the batches before ``batch_id``:
-        the snapshot, overridden by each account's latest change since."""
+    def balances(self, spark: SparkSession, batch_id: int, snapshot: int, only: DataFrame | None = None) -> DataFrame:
+        """Every account's balance after the batches before ``batch_id`` (or
+        only the accounts in ``only``, column ``id``): the snapshot,
+        overridden by each account's latest change since."""
         base = self.opening if snapshot < 0 else spark.read.parquet(f"{self.out}/snapshot/batch_id={snapshot}")
+        if only is not None:
+            base = base.join(only, "id", "left_semi")
         changes = _read(spark, f"{self.out}/balances")
         if changes is None:
             return base
-        latest = (
-            changes.filter((F.col("batch_id") > snapshot) & (F.col("batch_id") < batch_id))
-            .groupBy("id").agg(F.max_by("balance", "batch_id").alias("_now"))
-        )
+        recent = changes.filter((F.col("batch_id") > snapshot) & (F.col("batch_id") < batch_id))
+        if only is not None:
+            recent = recent.join(only, "id", "left_semi")
+        latest = recent.groupBy("id").agg(F.max_by("balance", "batch_id").alias("_now"))
         return base.join(latest, "id", "left").select(
             "id", F.when(F.col("_now").isNotNull(), F.col("_now")).otherwise(F.col("balance"))
             .cast(P.BALANCE).alias("balance"))
@@ -89,9 +93,10 @@ class BatchPoster:
         decided = _read(spark, f"{self.out}/decisions")
         if decided is not None:
             requests = requests.join(decided.filter(F.col("batch_id") < batch_id).select("id"), "id", "left_anti")
-        current = self.balances(spark, batch_id, snapshot)
-        named = requests.select(F.explode(F.array("from_account_id", "to_account_id")).alias("id")).distinct()
-        s = P.screen_payment_requests(spark, requests, current.join(named, "id", "left_semi"), ts="received_at")
+        named = cut_lineage(requests.select(F.explode(F.array("from_account_id", "to_account_id")).alias("id"))
+                            .filter(F.col("id").isNotNull()).distinct())
+        current = cut_lineage(self.balances(spark, batch_id, snapshot, only=named))
+        s = P.screen_payment_requests(spark, requests, current, ts="received_at")
         moved = s.legs.filter("accepted").select(F.col("account_id").alias("id")).distinct()
         changed = P.posted_balances(current.join(moved, "id", "left_semi"), s.legs)
         changed.write.mode("overwrite").parquet(f"{self.out}/balances/batch_id={batch_id}")
