@@ -1,5 +1,6 @@
-"""Posting jobs: replay the transfer log, screen and post payment requests,
-and reconcile the result."""
+"""Posting jobs: replay the transfer log, screen and post payment requests
+in batch or from a stream, reconcile the result, and report refusals and
+per-user balances."""
 
 from __future__ import annotations
 
@@ -50,10 +51,15 @@ def run_screen_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return screen_requests(spark, data_dir).decisions
 
 
-def run_post_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account balances after posting the accepted payment requests."""
+def run_post_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account balances after posting the accepted payment requests; the
+    accounts table with the new balances is written under ``out_dir``."""
+    out = (out_dir or scratch_path(spark, "post_payments")).rstrip("/")
     db = LedgerTables(spark, data_dir)
-    return P.posted_balances(db.accounts, screen_requests(spark, data_dir).legs)
+    balances = P.posted_balances(db.accounts, screen_requests(spark, data_dir).legs)
+    db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
+        .write.parquet(f"{out}/accounts")
+    return spark.read.parquet(f"{out}/accounts").select("id", "balance")
 
 
 def run_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
