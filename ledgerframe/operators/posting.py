@@ -503,3 +503,50 @@ def flows(accounts: DataFrame, legs: DataFrame, history: DataFrame) -> DataFrame
     return out.select(
         "account_id", "opening", "sent", "received", "closing", F.col("last_logged").cast(BALANCE).alias("last_logged"),
         (F.col("last_logged").isNull() | (F.col("last_logged") == F.col("closing"))).alias("matches"))
+
+
+# ---------------------------------------------------------------- the same result in DuckDB SQL
+#
+# The serial definition itself: a recursive query that carries every
+# account's balance in a map and decides one request per step, in (date,
+# id) order.  It states what screening must return; it is not how the job
+# runs.
+
+_SERIAL_STEPS = """
+WITH RECURSIVE
+req AS (
+  SELECT id, arg_min(date, received_at) AS date, arg_min(amount, received_at) AS amount,
+         arg_min(from_account_id, received_at) AS f, arg_min(to_account_id, received_at) AS t
+  FROM payment_requests GROUP BY id),
+chk AS (
+  SELECT r.*, (r.date IS NOT NULL AND r.amount IS NOT NULL AND r.amount >= 0 AND r.f IS NOT NULL AND r.t IS NOT NULL
+               AND fa.balance IS NOT NULL AND fa.balance >= 0 AND ta.balance IS NOT NULL AND ta.balance >= 0) AS ok
+  FROM req r LEFT JOIN accounts fa ON fa.id = r.f LEFT JOIN accounts ta ON ta.id = r.t),
+ord AS (SELECT id, amount::DECIMAL(23,2) AS amount, f, t, row_number() OVER (ORDER BY date, id) AS rn
+        FROM chk WHERE ok),
+steps(rn, bal, id, accepted) AS (
+  SELECT 0::BIGINT, (SELECT MAP(list(id), list(balance::DECIMAL(23,2))) FROM accounts
+                     WHERE balance IS NOT NULL AND balance >= 0), NULL::BIGINT, NULL::BOOLEAN
+  UNION ALL
+  SELECT o.rn,
+         CASE WHEN s.bal[o.f] >= o.amount
+              THEN map_concat(map_concat(s.bal, MAP([o.f], [(s.bal[o.f] - o.amount)::DECIMAL(23,2)])),
+                              MAP([o.t], [((CASE WHEN o.t = o.f THEN s.bal[o.f] - o.amount ELSE s.bal[o.t] END)
+                                           + o.amount)::DECIMAL(23,2)]))
+              ELSE s.bal END,
+         o.id, s.bal[o.f] >= o.amount
+  FROM steps s JOIN ord o ON o.rn = s.rn + 1)
+"""
+
+SCREEN_PAYMENTS_SQL = _SERIAL_STEPS + """
+SELECT id, accepted, CASE WHEN accepted THEN NULL ELSE 'Insufficient balance' END AS reason FROM steps WHERE rn > 0
+UNION ALL
+SELECT id, false, 'Invalid' FROM chk WHERE NOT ok
+"""
+
+POST_PAYMENTS_SQL = _SERIAL_STEPS + """,
+last AS (SELECT bal FROM steps ORDER BY rn DESC LIMIT 1)
+SELECT a.id, (CASE WHEN a.balance IS NULL THEN NULL WHEN map_contains(l.bal, a.id) THEN l.bal[a.id]
+                   ELSE a.balance END)::DECIMAL(23,2) AS balance
+FROM accounts a, last l
+"""

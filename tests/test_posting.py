@@ -12,6 +12,7 @@ import pytest
 from ledgerframe.operators import posting as P
 from ledgerframe.plans import ledger_posting as LP
 from ledgerframe.sources import schemas as S
+from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 from tests.serial_ledger import replay
 
@@ -137,3 +138,9 @@ def test_user_balances_follow_the_replay(spark, sf001_dir):
     got = {r.user_id: (r.accounts, r.balance_before, r.balance_after)
            for r in LP.user_balances(spark, sf001_dir).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("runner,sql", [(LP.run_screen_payments, P.SCREEN_PAYMENTS_SQL),
+                                        (LP.run_post_payments, P.POST_PAYMENTS_SQL)])
+def test_posting_matches_the_serial_statement(spark, sf001_dir, runner, sql):
+    assert_same_rows(runner(spark, sf001_dir), duck_for(sf001_dir), sql)
