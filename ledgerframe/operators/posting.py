@@ -522,11 +522,12 @@ chk AS (
   SELECT r.*, (r.date IS NOT NULL AND r.amount IS NOT NULL AND r.amount >= 0 AND r.f IS NOT NULL AND r.t IS NOT NULL
                AND fa.balance IS NOT NULL AND fa.balance >= 0 AND ta.balance IS NOT NULL AND ta.balance >= 0) AS ok
   FROM req r LEFT JOIN accounts fa ON fa.id = r.f LEFT JOIN accounts ta ON ta.id = r.t),
-ord AS (SELECT id, amount::DECIMAL(23,2) AS amount, f, t, row_number() OVER (ORDER BY date, id) AS rn
+ord AS (SELECT id, date, amount::DECIMAL(23,2) AS amount, f, t, row_number() OVER (ORDER BY date, id) AS rn
         FROM chk WHERE ok),
-steps(rn, bal, id, accepted) AS (
+steps(rn, bal, id, accepted, date, amount, f, t, f_after, t_after) AS (
   SELECT 0::BIGINT, (SELECT MAP(list(id), list(balance::DECIMAL(23,2))) FROM accounts
-                     WHERE balance IS NOT NULL AND balance >= 0), NULL::BIGINT, NULL::BOOLEAN
+                     WHERE balance IS NOT NULL AND balance >= 0), NULL::BIGINT, NULL::BOOLEAN,
+         NULL::TIMESTAMP, NULL::DECIMAL(23,2), NULL::BIGINT, NULL::BIGINT, NULL::DECIMAL(23,2), NULL::DECIMAL(23,2)
   UNION ALL
   SELECT o.rn,
          CASE WHEN s.bal[o.f] >= o.amount
@@ -534,7 +535,9 @@ steps(rn, bal, id, accepted) AS (
                               MAP([o.t], [((CASE WHEN o.t = o.f THEN s.bal[o.f] - o.amount ELSE s.bal[o.t] END)
                                            + o.amount)::DECIMAL(23,2)]))
               ELSE s.bal END,
-         o.id, s.bal[o.f] >= o.amount
+         o.id, s.bal[o.f] >= o.amount, o.date, o.amount, o.f, o.t,
+         (s.bal[o.f] - o.amount)::DECIMAL(23,2),
+         ((CASE WHEN o.t = o.f THEN s.bal[o.f] - o.amount ELSE s.bal[o.t] END) + o.amount)::DECIMAL(23,2)
   FROM steps s JOIN ord o ON o.rn = s.rn + 1)
 """
 
@@ -550,3 +553,11 @@ SELECT a.id, (CASE WHEN a.balance IS NULL THEN NULL WHEN map_contains(l.bal, a.i
                    ELSE a.balance END)::DECIMAL(23,2) AS balance
 FROM accounts a, last l
 """
+
+BALANCE_HISTORY_SQL = _SERIAL_STEPS + """,
+logged AS (SELECT rn, 0 AS leg, f AS account_id, f_after AS balance, date FROM steps
+           WHERE rn > 0 AND accepted AND amount <> 0
+           UNION ALL
+           SELECT rn, 1, t, t_after, date FROM steps WHERE rn > 0 AND accepted AND amount <> 0)
+SELECT (row_number() OVER (ORDER BY rn, leg))::BIGINT AS id, account_id, balance, date AS timestamp FROM logged
+"""

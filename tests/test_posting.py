@@ -141,6 +141,7 @@ def test_user_balances_follow_the_replay(spark, sf001_dir):
 
 
 @pytest.mark.parametrize("runner,sql", [(LP.run_screen_payments, P.SCREEN_PAYMENTS_SQL),
-                                        (LP.run_post_payments, P.POST_PAYMENTS_SQL)])
+                                        (LP.run_post_payments, P.POST_PAYMENTS_SQL),
+                                        (LP.run_balance_history, P.BALANCE_HISTORY_SQL)])
 def test_posting_matches_the_serial_statement(spark, sf001_dir, runner, sql):
     assert_same_rows(runner(spark, sf001_dir), duck_for(sf001_dir), sql)
