@@ -512,17 +512,20 @@ def flows(accounts: DataFrame, legs: DataFrame, history: DataFrame) -> DataFrame
 # id) order.  It states what screening must return; it is not how the job
 # runs.
 
-_SERIAL_STEPS = """
+def _serial_steps(order: str) -> str:
+    """The recursive steps, requests taken in (``order``, id) order."""
+    return """
 WITH RECURSIVE
 req AS (
   SELECT id, arg_min(date, received_at) AS date, arg_min(amount, received_at) AS amount,
-         arg_min(from_account_id, received_at) AS f, arg_min(to_account_id, received_at) AS t
+         arg_min(from_account_id, received_at) AS f, arg_min(to_account_id, received_at) AS t,
+         min(received_at) AS received_at
   FROM payment_requests GROUP BY id),
 chk AS (
   SELECT r.*, (r.date IS NOT NULL AND r.amount IS NOT NULL AND r.amount >= 0 AND r.f IS NOT NULL AND r.t IS NOT NULL
                AND fa.balance IS NOT NULL AND fa.balance >= 0 AND ta.balance IS NOT NULL AND ta.balance >= 0) AS ok
   FROM req r LEFT JOIN accounts fa ON fa.id = r.f LEFT JOIN accounts ta ON ta.id = r.t),
-ord AS (SELECT id, date, amount::DECIMAL(23,2) AS amount, f, t, row_number() OVER (ORDER BY date, id) AS rn
+ord AS (SELECT id, date, amount::DECIMAL(23,2) AS amount, f, t, row_number() OVER (ORDER BY {order}, id) AS rn
         FROM chk WHERE ok),
 steps(rn, bal, id, accepted, date, amount, f, t, f_after, t_after) AS (
   SELECT 0::BIGINT, (SELECT MAP(list(id), list(balance::DECIMAL(23,2))) FROM accounts
@@ -539,7 +542,10 @@ steps(rn, bal, id, accepted, date, amount, f, t, f_after, t_after) AS (
          (s.bal[o.f] - o.amount)::DECIMAL(23,2),
          ((CASE WHEN o.t = o.f THEN s.bal[o.f] - o.amount ELSE s.bal[o.t] END) + o.amount)::DECIMAL(23,2)
   FROM steps s JOIN ord o ON o.rn = s.rn + 1)
-"""
+""".replace("{order}", order)
+
+
+_SERIAL_STEPS = _serial_steps("date")
 
 SCREEN_PAYMENTS_SQL = _SERIAL_STEPS + """
 SELECT id, accepted, CASE WHEN accepted THEN NULL ELSE 'Insufficient balance' END AS reason FROM steps WHERE rn > 0
@@ -561,3 +567,9 @@ logged AS (SELECT rn, 0 AS leg, f AS account_id, f_after AS balance, date FROM s
            SELECT rn, 1, t, t_after, date FROM steps WHERE rn > 0 AND accepted AND amount <> 0)
 SELECT (row_number() OVER (ORDER BY rn, leg))::BIGINT AS id, account_id, balance, date AS timestamp FROM logged
 """
+
+STREAM_POST_PAYMENTS_SQL = _serial_steps("received_at") + """
+SELECT id, accepted, CASE WHEN accepted THEN NULL ELSE 'Insufficient balance' END AS reason FROM steps WHERE rn > 0
+UNION ALL
+SELECT id, false, 'Invalid' FROM chk WHERE NOT ok
+"""
