@@ -115,3 +115,56 @@ def deposit_totals(legs: DataFrame) -> DataFrame:
         F.sum("delta").cast("decimal(22,2)").alias("deposited"), F.first("opening").alias("_open")).select(
         "account_id", "deposited", (F.col("_open") + F.col("deposited")).cast(P.BALANCE).alias("balance"))
 
+
+
+# ---------------------------------------------------------------- the same results in DuckDB SQL
+#
+# The serial definition: one request per step in (requested_at, id) order,
+# every balance carried in a map.  ``kinds`` limits the requests read.
+
+
+def _serial_funds_sql(kinds: tuple[str, ...] | None) -> str:
+    where = "" if kinds is None else "WHERE f.kind IN (" + ", ".join(f"'{k}'" for k in kinds) + ")"
+    return f"""
+WITH RECURSIVE
+owned AS (SELECT DISTINCT user_id, account_id FROM user_accounts),
+low AS (SELECT user_id, min(account_id) AS a FROM owned GROUP BY user_id),
+r AS (SELECT f.id, f.user_id, f.kind, f.amount::DECIMAL(23,2) AS amount, f.requested_at,
+             CASE WHEN f.kind = 'transfer' THEN f.from_account_id ELSE coalesce(f.from_account_id, low.a) END AS src,
+             CASE WHEN f.kind = 'transfer' THEN f.to_account_id END AS dst
+      FROM fund_requests f LEFT JOIN low USING (user_id) {where}),
+chk AS (
+  SELECT r.*, (r.kind IN ('deposit', 'withdraw', 'transfer') AND r.amount IS NOT NULL AND r.amount >= 0
+               AND r.requested_at IS NOT NULL AND r.src IS NOT NULL AND sa.balance IS NOT NULL AND sa.balance >= 0
+               AND EXISTS (SELECT 1 FROM owned o WHERE o.user_id = r.user_id AND o.account_id = r.src)
+               AND (r.kind <> 'transfer' OR (r.dst IS NOT NULL AND da.balance IS NOT NULL AND da.balance >= 0
+                    AND EXISTS (SELECT 1 FROM owned o WHERE o.user_id = r.user_id AND o.account_id = r.dst)))) AS ok
+  FROM r LEFT JOIN accounts sa ON sa.id = r.src LEFT JOIN accounts da ON da.id = r.dst),
+ord AS (SELECT id, kind, amount, src, dst, row_number() OVER (ORDER BY requested_at, id) AS rn FROM chk WHERE ok),
+steps(rn, bal, id, accepted) AS (
+  SELECT 0::BIGINT, (SELECT MAP(list(id), list(balance::DECIMAL(23,2))) FROM accounts
+                     WHERE balance IS NOT NULL AND balance >= 0), NULL::BIGINT, NULL::BOOLEAN
+  UNION ALL
+  SELECT d.rn,
+         CASE WHEN NOT d.ok THEN d.bal
+              WHEN d.kind = 'deposit' THEN map_concat(d.bal, MAP([d.src], [(d.bal[d.src] + d.amount)::DECIMAL(23,2)]))
+              WHEN d.kind = 'withdraw' THEN map_concat(d.bal, MAP([d.src], [(d.bal[d.src] - d.amount)::DECIMAL(23,2)]))
+              WHEN d.src = d.dst THEN d.bal
+              ELSE map_concat(d.bal, MAP([d.dst, d.src], [(d.bal[d.dst] + d.amount)::DECIMAL(23,2),
+                                                          (d.bal[d.src] - d.amount)::DECIMAL(23,2)]))
+         END,
+         d.id, d.ok
+  FROM (SELECT o.*, s.bal,
+               CASE WHEN o.kind = 'deposit' THEN true WHEN o.kind = 'withdraw' THEN s.bal[o.src] >= o.amount
+                    ELSE o.src = o.dst OR s.bal[o.src] >= o.amount END AS ok
+        FROM steps s JOIN ord o ON o.rn = s.rn + 1) d)
+SELECT id, accepted, CASE WHEN accepted THEN NULL ELSE 'Negative balance not allowed' END AS reason
+FROM steps WHERE rn > 0
+UNION ALL
+SELECT id, false, 'Invalid' FROM chk WHERE NOT ok
+"""
+
+
+APPLY_FUND_REQUESTS_SQL = _serial_funds_sql(None)
+WITHDRAW_SQL = _serial_funds_sql(("withdraw",))
+TRANSFER_OWN_SQL = _serial_funds_sql(("transfer",))

@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerframe.operators import funds as FU
 from ledgerframe.plans import ledger_funds as LF
+from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
 from tests.serial_ledger import replay_funds
 
@@ -63,3 +65,11 @@ def test_deposits(spark, folder, tmp_path):
         WHERE r.amount >= 0 AND a.balance IS NOT NULL
           AND EXISTS (SELECT 1 FROM user_accounts u WHERE u.user_id = r.user_id AND u.account_id = r.acc)""").fetchall()
     assert len(hist) == applied[0][0]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", [(LF.apply_fund_requests, FU.APPLY_FUND_REQUESTS_SQL),
+                                     (LF.withdraw, FU.WITHDRAW_SQL), (LF.transfer_own, FU.TRANSFER_OWN_SQL)])
+def test_fund_jobs_match_the_serial_statement(spark, folder, job, sql, tmp_path):
+    path = os.path.join(data_root(), folder)
+    assert_same_rows(job(spark, path, str(tmp_path / "out")), duck_for(path), sql)
