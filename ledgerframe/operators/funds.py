@@ -168,3 +168,15 @@ SELECT id, false, 'Invalid' FROM chk WHERE NOT ok
 APPLY_FUND_REQUESTS_SQL = _serial_funds_sql(None)
 WITHDRAW_SQL = _serial_funds_sql(("withdraw",))
 TRANSFER_OWN_SQL = _serial_funds_sql(("transfer",))
+
+DEPOSIT_SQL = """
+WITH low AS (SELECT user_id, min(account_id) AS a FROM user_accounts GROUP BY user_id),
+r AS (SELECT f.*, coalesce(f.from_account_id, low.a) AS acc FROM fund_requests f
+      LEFT JOIN low USING (user_id) WHERE f.kind = 'deposit'),
+ok AS (SELECT r.acc, r.amount FROM r JOIN accounts a ON a.id = r.acc
+       WHERE r.amount >= 0 AND a.balance IS NOT NULL
+         AND EXISTS (SELECT 1 FROM user_accounts u WHERE u.user_id = r.user_id AND u.account_id = r.acc))
+SELECT ok.acc AS account_id, sum(ok.amount)::DECIMAL(22,2) AS deposited,
+       (any_value(a.balance) + sum(ok.amount))::DECIMAL(23,2) AS balance
+FROM ok JOIN accounts a ON a.id = ok.acc GROUP BY ok.acc
+"""

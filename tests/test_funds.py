@@ -69,7 +69,8 @@ def test_deposits(spark, folder, tmp_path):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", [(LF.apply_fund_requests, FU.APPLY_FUND_REQUESTS_SQL),
-                                     (LF.withdraw, FU.WITHDRAW_SQL), (LF.transfer_own, FU.TRANSFER_OWN_SQL)])
+                                     (LF.withdraw, FU.WITHDRAW_SQL), (LF.transfer_own, FU.TRANSFER_OWN_SQL),
+                                     (LF.deposit, FU.DEPOSIT_SQL)])
 def test_fund_jobs_match_the_serial_statement(spark, folder, job, sql, tmp_path):
     path = os.path.join(data_root(), folder)
     assert_same_rows(job(spark, path, str(tmp_path / "out")), duck_for(path), sql)
