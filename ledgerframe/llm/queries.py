@@ -3,10 +3,16 @@ session and the folder, reads its whole table and returns a DataFrame."""
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import decontamination, language_id, near_duplicates, toxicity
+from ledgerframe.llm import (
+    chat_format, decontamination, language_id, near_duplicates, substring_dedup, toxicity, warc,
+)
+from ledgerframe.session import scratch_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,3 +66,49 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     it is the one that stays."""
     groups = near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), size=2)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its words, how many lie in passages of 35 words or more
+    that occur elsewhere too, and a digest of what stays."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = substring_dedup.remove_repeated_passages(docs, window=35)
+    return cleaned.select("doc_id", F.col("passages.n_words"), F.col("passages.n_removed"),
+                          _words_digest(F.col("passages.text")).alias("kept_sha256"))
+
+
+@F.arrow_udf("string")
+def _words_digest(texts: pa.Array) -> pa.Array:
+    """Digest of each text's words joined by single spaces."""
+    return pa.array([hashlib.sha256(b" ".join((t.as_py() or "").encode().split())).hexdigest() for t in texts])
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as deduplicated web archives and lists the records
+    read back from them."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select(
+        F.col("id").alias("page_id"), "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Formats conversations and reads them back: per conversation its turns,
+    the text under the loss mask, and digests of both."""
+    @F.arrow_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    def read_back(formatted: pa.Array, masks: pa.Array) -> pa.Array:
+        rows = []
+        for line, mask in zip(formatted.to_pylist(), masks.to_pylist()):
+            turns = chat_format.parse_conversation(line)
+            loss = "".join(chat_format.unescape(line[m["start"] : m["end"]]) for m in mask)
+            rows.append({
+                "n_turns": len(turns),
+                "turns_sha256": hashlib.sha256("".join(f"{r}\n{t}\n" for r, t in turns).encode()).hexdigest(),
+                "loss_chars": len(loss), "loss_sha256": hashlib.sha256(loss.encode()).hexdigest(),
+                "formatted_chars": len(line)})
+        return pa.array(rows, type=pa.struct([("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                                              ("loss_chars", pa.int64()), ("loss_sha256", pa.string()),
+                                              ("formatted_chars", pa.int64())]))
+
+    done = chat_format.format_conversations(conversations)
+    return done.select("conv_id", read_back("formatted", "loss_mask").alias("r")).select("conv_id", "r.*")
