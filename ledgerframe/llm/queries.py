@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm import (
-    chat_format, decontamination, language_id, near_duplicates, substring_dedup, toxicity, warc,
+    chat_format, decontamination, language_id, main_text, near_duplicates, substring_dedup, toxicity, vector_search,
+    warc,
 )
 from ledgerframe.session import scratch_path
 
@@ -112,3 +113,15 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     done = chat_format.format_conversations(conversations)
     return done.select("conv_id", read_back("formatted", "loss_mask").alias("r")).select("conv_id", "r.*")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth embedding."""
+    return vector_search.nearest_neighbours(_table(spark, folder, "embeddings"), F.col("id") % 20 == 0)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), pages).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
