@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm import (
-    chat_format, decontamination, language_id, main_text, near_duplicates, substring_dedup, toxicity, vector_search,
+    chat_format, decontamination, language_id, main_text, near_duplicates,
+    sentencepiece_lattice, substring_dedup, toxicity, vector_search,
     warc,
 )
 from ledgerframe.session import scratch_path
@@ -125,3 +126,12 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     texts = pages.select("page_id", "url", main_text.main_text(F.col("html"), pages).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as pieces of the vocabulary, with their number and the
+    digest of the text they decode to."""
+    encoded = sentencepiece_lattice.encode_documents(_table(spark, folder, "documents").select("doc_id", "text"))
+    text = sentencepiece_lattice.decode_pieces(F.col("pieces"), encoded)
+    return encoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
+                          F.sha2(text.cast("binary"), 256).alias("decoded_sha256"))
