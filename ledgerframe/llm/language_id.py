@@ -217,9 +217,9 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang", rows_per_lang
                                           names=["piece", "k", "n"])
 
         got = chosen.mapInArrow(expect, "piece long, k long, n double").groupBy("piece", "k").agg(
-            F.sum("n").alias("n")).toPandas()
+            F.sum("n").alias("n")).toArrow()
         counts = np.zeros_like(theta)
-        counts[got["piece"], got["k"]] = got["n"]
+        counts[got["piece"].to_numpy(), got["k"].to_numpy()] = got["n"].to_numpy()
         theta = _normal(counts)
     chosen.unpersist()
     return LanguageModel(languages, pieces, theta)

@@ -134,7 +134,7 @@ def _distinct(w: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[new], np.bincount(kind, minlength=len(kinds))[new]
 
 
-def _frequent(docs: DataFrame, total: int, vocabulary: Vocabulary) -> list[tuple[str, list[int]]]:
+def _frequent(docs: DataFrame, total: int, vocabulary: Vocabulary) -> pa.Table:
     """The most frequent words of a sample of the texts, encoded."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -148,7 +148,7 @@ def _frequent(docs: DataFrame, total: int, vocabulary: Vocabulary) -> list[tuple
     words = drawn.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
     encoded = encode_words(top.select("word", F.array().cast("array<int>").alias("parts")).repartition("word"), vocabulary)
-    return [(r["word"], r["pieces"]) for r in encoded.select("word", "pieces").collect()]
+    return encoded.select("word", "pieces").toArrow()
 
 
 class Dictionary:
@@ -187,8 +187,7 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", m
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     frequent = _frequent(rows, total, vocabulary)
-    known = Dictionary(pa.array([w for w, _ in frequent], type=pa.string()),
-                       pa.array([p for _, p in frequent], type=pa.list_(pa.int32())), vocabulary.byte)
+    known = Dictionary(frequent["word"].combine_chunks(), frequent["pieces"].combine_chunks(), vocabulary.byte)
     shared = docs.sparkSession.sparkContext.broadcast((known, vocabulary.byte))
     blocks = int(total // BLOCK_BYTES) + 1
     # a block's rows share a task; its number is also what words are sent to

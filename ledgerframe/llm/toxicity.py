@@ -37,7 +37,7 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 1.5
     l2: float = 1.0
-    positive: float = 2.0
+    positive: float = 4.0
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -112,10 +112,11 @@ def train(labelled: DataFrame, settings: Ftrl = Ftrl()) -> pd.DataFrame:
                 yield pa.record_batch([pa.array(used), pa.array(z[used]), pa.array(n[used])], names=["slot", "z", "n"])
 
         got = (dealt.mapInArrow(shard, "slot long, z double, n double").groupBy("slot")
-               .agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toPandas())
+               .agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow())
         state.unpersist()
         z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
-        z[got["slot"]], n[got["slot"]] = got["z"] / s.shards, got["n"] / s.shards
+        slot = got["slot"].to_numpy()
+        z[slot], n[slot] = got["z"].to_numpy() / s.shards, got["n"].to_numpy() / s.shards
     w = weights_of(z, n, s)
     used = np.flatnonzero(w)
     return pd.DataFrame({"slot": used, "weight": w[used]})
