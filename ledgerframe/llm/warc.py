@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerframe.llm.skew import join_counted
 
-#: Payload bytes per archive file, so that one file fits in a task's memory.
+#: Payload bytes of an archive file with records of mean size, so that one file
+#: fits in a task's memory.
 ARCHIVE_BYTES = 16_000_000
 _END = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -76,14 +77,14 @@ def write_archives(pages: DataFrame, path: str, key: str = "page_id", url: str =
     rows = rows.withColumn("digest", payload_digest(F.col("payload"))).withColumn(
         "bytes", F.octet_length("payload").cast("long"))
     headers = rows.select("id", "digest", "bytes")
-    files = int((headers.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES) + 1
+    size = headers.agg(F.avg("bytes")).first()[0] or 1
     revisits = resolve_revisits(headers, min_bytes).where("refers_to IS NOT NULL").select(
         F.col("id").alias("r_id"), F.col("digest").alias("r_digest"), "refers_to").distinct()
     met = rows.join(revisits, F.col("id").eqNullSafe(F.col("r_id")) & (F.col("digest") == F.col("r_digest")), "left")
     (met.select(F.when(F.col("refers_to").isNull(), F.col("payload")).alias("payload"), "id", "url", "digest", "bytes",
-                "refers_to")
-     .repartition(files, F.xxhash64("id", "digest")).select(_record(date).alias("value"))
-     .write.option("lineSep", _END + _END).option("compression", "gzip").text(path))
+                "refers_to").select(_record(date).alias("value"))
+     .write.option("lineSep", _END + _END).option("compression", "gzip")
+     .option("maxRecordsPerFile", int(ARCHIVE_BYTES / max(size, 1)) + 1).text(path))
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
