@@ -28,9 +28,9 @@ class Partitioning:
     one task scores at a time."""
 
     sample: int = 8_192
-    part_rows: int = 2_048
+    part_rows: int = 4_096
     neighbours: int = 20
-    recall: float = 0.98
+    recall: float = 0.95
     block: int = 8_192
 
 
