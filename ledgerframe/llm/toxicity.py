@@ -22,6 +22,9 @@ from ledgerframe.llm.workers import built_once
 
 BITS = 20
 BIAS = 0
+#: States travel as packed stretches of so many coordinates.
+_PIECE = 1 << 16
+_PACKED = "at long, z binary, n binary"
 
 
 @dataclass(frozen=True)
@@ -83,17 +86,22 @@ def learn(z: np.ndarray, n: np.ndarray, texts: pa.Array, labels: np.ndarray, s:
         at += len(part)
 
 
+def _mean_state(parts: pa.Table) -> pa.Table:
+    """The mean of one stretch of the shards' states."""
+    mean = [np.mean([np.frombuffer(v, dtype=np.float32) for v in parts[c].to_pylist()], axis=0) for c in ("z", "n")]
+    return pa.table({"at": parts["at"][:1], "z": [mean[0].tobytes()], "n": [mean[1].tobytes()]})
+
+
 def train(labelled: DataFrame, settings: Ftrl = Ftrl()) -> pd.DataFrame:
     """Non-zero weights (slot, weight) learned from rows (text, label).
 
-    Every round reads the same shards; rows are dealt to shards by a hash of
-    their text.  The state that comes back has at most 2 ** BITS coordinates,
+    Rows are dealt to the shards in turn, so copies of one text spread over
+    all of them.  The state that comes back has at most 2 ** BITS coordinates,
     however many rows there are.  No labelled row gives no weight.
     """
     s = settings
     sc = labelled.sparkSession.sparkContext
-    dealt = labelled.select("text", F.col("label").cast("double").alias("label")).repartition(
-        s.shards, F.xxhash64("text"))
+    dealt = labelled.select("text", F.col("label").cast("double").alias("label")).repartition(s.shards)
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
     for _ in range(s.rounds):
         used = np.flatnonzero(n).astype(np.int64)
@@ -107,16 +115,16 @@ def train(labelled: DataFrame, settings: Ftrl = Ftrl()) -> pd.DataFrame:
             for b in batches:
                 learn(z, n, b.column(0), b.column(1).to_numpy(zero_copy_only=False), s)
                 seen += b.num_rows
-            if seen:
-                used = np.flatnonzero(n)
-                yield pa.record_batch([pa.array(used), pa.array(z[used]), pa.array(n[used])], names=["slot", "z", "n"])
+            for at in range(0, len(z) if seen else 0, _PIECE):
+                packed = [pa.array([v[at : at + _PIECE].astype(np.float32).tobytes()]) for v in (z, n)]
+                yield pa.record_batch([pa.array([at]), *packed], names=["at", "z", "n"])
 
-        got = (dealt.mapInArrow(shard, "slot long, z double, n double").groupBy("slot")
-               .agg(F.sum("z").alias("z"), F.sum("n").alias("n")).toArrow())
+        got = dealt.mapInArrow(shard, _PACKED).groupBy("at").applyInArrow(_mean_state, _PACKED).toArrow()
         state.unpersist()
         z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
-        slot = got["slot"].to_numpy()
-        z[slot], n[slot] = got["z"].to_numpy() / s.shards, got["n"].to_numpy() / s.shards
+        for row in got.to_pylist():
+            for whole, part in ((z, row["z"]), (n, row["n"])):
+                whole[row["at"] : row["at"] + _PIECE] = np.frombuffer(part, dtype=np.float32)
     w = weights_of(z, n, s)
     used = np.flatnonzero(w)
     return pd.DataFrame({"slot": used, "weight": w[used]})
