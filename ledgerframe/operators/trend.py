@@ -39,7 +39,9 @@ def price_summary(features: DataFrame) -> DataFrame:
 
 
 def _pearson(sxy: Column, sxx: Column, syy: Column) -> Column:
-    return F.when((sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    """Correlation, kept within [-1, 1] where rounding leads beyond."""
+    r = sxy / F.sqrt(sxx * syy)
+    return F.when((sxx > 0) & (syy > 0), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
 
 
 def line_fit(df: DataFrame, x: str = "day_index", y: str = "prev_close") -> DataFrame:

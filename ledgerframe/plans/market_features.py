@@ -81,5 +81,7 @@ def build_market_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Compute the causal feature table over all prices and write it
     partitioned by ticker; return the written table."""
     out = (out_dir or scratch_path(spark, "market_features")).rstrip("/")
-    run_feature_table(spark, data_dir).write.partitionBy("ticker").parquet(out)
-    return spark.read.parquet(out).select(*M.FEATURE_COLUMNS)
+    features = run_feature_table(spark, data_dir)
+    features.write.partitionBy("ticker").parquet(out)
+    # a declared schema keeps tickers such as 0005 as they are
+    return spark.read.schema(features.schema).parquet(out).select(*M.FEATURE_COLUMNS)

@@ -38,9 +38,13 @@ from ledgerframe.sources.schemas import PAYMENT_REQUESTS
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing was written there yet.  Any
+    other failure stops the batch, so that state is never taken for missing."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
