@@ -12,23 +12,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.session import cut_lineage
 
 
-def hour_bucket(ts: str | Column, width_hours: int = 1) -> Column:
-    """Monotone bucket number of a zone-less timestamp: hours since
-    1970-01-01 divided by ``width_hours``.  Computed from calendar fields,
-    so no time-zone shift can reorder buckets."""
-    col = F.col(ts) if isinstance(ts, str) else ts
-    hours = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(col)
-    return F.floor(hours / F.lit(width_hours)).cast("long")
-
-
-def _slices(df: DataFrame, order: list, parts: int | None) -> DataFrame:
+def range_slices(df: DataFrame, order: list, parts: int | None = None) -> DataFrame:
     """``df`` range-partitioned on ``order`` with its slice number ``_slice``.
 
     The slice boundaries come from a sample, and a sample taken twice may
@@ -48,8 +39,12 @@ def prior_sum(df: DataFrame, key: str, order: list, value: str, out: str, parts:
     (a table with about one row per key plus one per slice boundary) are
     added back.
     """
-    zero = F.lit(Decimal(0)) if isinstance(df.schema[value].dataType, T.DecimalType) else F.lit(0)
-    sliced = _slices(df, [key] + list(order), parts)
+    return prior_sum_of_slices(range_slices(df, [key] + list(order), parts), key, order, value, out)
+
+
+def prior_sum_of_slices(sliced: DataFrame, key: str, order: list, value: str, out: str) -> DataFrame:
+    """``prior_sum`` of rows that are in ``range_slices`` of (key, order) already."""
+    zero = F.lit(Decimal(0)) if isinstance(sliced.schema[value].dataType, T.DecimalType) else F.lit(0)
     w_in = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = sliced.withColumn("_within", F.sum(value).over(w_in))
     totals = sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_piece_total"))
@@ -69,7 +64,7 @@ def number_rows(df: DataFrame, order: list, out: str, start: int = 1, parts: int
     Rows are range-partitioned on ``order`` and numbered within each slice;
     slice sizes (one row per slice, broadcast) become offsets.
     """
-    sliced = _slices(df, list(order), parts)
+    sliced = range_slices(df, list(order), parts)
     numbered = sliced.withColumn("_n", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
     sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(

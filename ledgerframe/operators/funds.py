@@ -68,7 +68,7 @@ def fund_legs(valid: DataFrame) -> DataFrame:
     amount = F.col("amount")
     same = F.coalesce(F.col("src") == F.col("dst"), F.lit(False))
     no = F.lit(False)
-    deposit = F.array(P.leg_struct(F.col("src"), 0, amount, False, F.col("src_open"), no))
+    deposit = F.array(P.leg_struct(F.col("src"), 0, amount, True, F.col("src_open"), no))
     withdraw = F.array(P.leg_struct(F.col("src"), 0, -amount, True, F.col("src_open"), no))
     transfer = F.array(
         P.leg_struct(F.col("dst"), 0, amount, False, F.col("dst_open"), same),
@@ -81,10 +81,10 @@ def fund_legs(valid: DataFrame) -> DataFrame:
 
 
 def settle_fund_requests(spark: SparkSession, requests: DataFrame, user_accounts: DataFrame,
-                         accounts: DataFrame, local_limit: int = P.LOCAL_LIMIT) -> P.Settlement:
+                         accounts: DataFrame) -> P.Settlement:
     """Serial-equivalent decisions and legs for ``requests`` (one row per id)."""
     r = resolve(requests, user_accounts, accounts).withColumn("_valid", fund_validity())
-    s = P.settle(spark, fund_legs(r.filter("_valid")), P.NEGATIVE, local_limit=local_limit)
+    s = P.settle(spark, fund_legs(r.filter("_valid")), P.NEGATIVE)
     return P.Settlement(s.decisions.unionByName(P.invalid_decisions(r.filter(~F.col("_valid")))), s.legs, s.rounds)
 
 

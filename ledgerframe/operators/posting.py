@@ -6,43 +6,36 @@ the amount, and a rejected payment moves nothing.  Rejections therefore
 change later balances, on other accounts too, so neither one running sum
 nor independent per-account state gives the serial answer.
 
-``settle`` finds it as a fixed point.  Start by assuming every valid request
-is accepted; decide every request again from the decisions so far; repeat
-until no decision changes.  A decision depends only on earlier ones, so
-each round fixes at least one more request in order and the only fixed
-point is the serial result.  Within a round each account's own chain of
-decisions is resolved exactly by a serial scan of that account's legs, so
-the rounds only have to carry effects from account to account.  The legs
-are written once, partitioned by account; each round joins them with the
-current set of rejected ids (broadcast when its measured size allows,
-shuffled otherwise) and writes the new set to the shared checkpoint folder.
-Accounts too busy for one task are cut into balanced range slices of their
-legs, each slice scanned from the balance the previous round implies.
+``settle`` narrows it down.  Every account is scanned with a lower and an upper
+bound of its balance: a debit that the lower bound covers is accepted, one that
+exceeds the upper bound is rejected, and any other widens the bounds and stays
+open.  Decided payments are folded into the balances and leave the ledger, which
+tightens the bounds of the next round.  The earliest open payment always has
+exact bounds, so every ledger settles, and the result is the serial one.
+
+The legs are cut into balanced slices of (account, time).  An account with many
+legs spans several slices; the bounds at each slice's start follow from the
+slices before it.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from decimal import Decimal
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.functions.ordered import hour_bucket, number_rows, prior_sum
-from ledgerframe.session import cut_lineage
+from ledgerframe.functions.ordered import number_rows, prior_sum_of_slices, range_slices
+from ledgerframe.session import cut_lineage, scratch_path
 
 BALANCE = T.DecimalType(23, 2)
 INSUFFICIENT = "Insufficient balance"
 NEGATIVE = "Negative balance not allowed"
 INVALID = "Invalid"
 
-# Rejected-id sets up to this many rows are broadcast to the legs.
-BROADCAST_ROWS = 2_000_000
-
 
 @dataclass
 class Settlement:
@@ -50,7 +43,7 @@ class Settlement:
 
     decisions: DataFrame  # id, accepted, reason
     legs: DataFrame  # leg columns + accepted, before (balance before the leg), after
-    rounds: int = 0  # fixed-point rounds it took
+    rounds: int = 0  # passes over the open legs it took
 
 
 def leg_struct(account: Column, leg: int, delta: Column, check: bool | Column, opening: Column,
@@ -92,351 +85,129 @@ def payment_legs(valid: DataFrame, ts: str) -> DataFrame:
         "id", "ts", "amount", "l.*")
 
 
-def _measured_broadcast(df: DataFrame, rows: int) -> DataFrame:
-    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
-
+#: A leg on its way to a decision.  ``least`` is the balance that a checked leg
+#: needs, ``shift`` what decided payments moved since the open leg before it.  The
+#: row without an id closes a slice whose last account goes on in the next one.
+_OPEN_LEG = ("slice int, account_id long, ts timestamp_ntz, id long, leg int, delta long, least long, opening long, "
+             "shift long, accepted boolean, span struct<low: long, high: long, down: long, up: long>")
+#: Above any balance in cents, with room to add to it.
+_NO_LIMIT = 1 << 61
 
-# Accounts with more legs than this are settled by the windowed path
-# instead of the per-partition scan, so no task holds a whole hot account.
-LOCAL_LIMIT = 500_000
 
-# Legs per partition of the per-round scan: each task holds its partition's
-# legs as arrays, so this bounds a task's memory whatever the table size.
-LEGS_PER_TASK = 2_000_000
+def scan_slice(legs: pa.Table, starts: dict[int, tuple[int, int, int]]) -> pa.Table:
+    """Decide the legs of one slice as far as the balance bounds allow.
 
-SCAN_SCHEMA = "id long, ts timestamp_ntz, rejected boolean, was_rejected boolean"
-
-# Legs settled per round by one exact serial pass right after the frontier
-# (the earliest request whose decision is not yet final).
-WINDOW_LEGS = 500_000
+    ``starts`` has (account, low, high) for slices that begin inside an account.
+    Returns the decided checked legs, and the legs still needed: open checked
+    ones, the credits before them, and the closing row with its balance bounds.
+    """
+    legs = legs.combine_chunks().sort_by([(c, "ascending") for c in ("account_id", "ts", "id", "leg")])
+    begun = starts.get(legs["slice"][0].as_py())
+    columns = (legs[c].to_pylist() for c in ("account_id", "id", "delta", "least", "opening", "shift", "accepted"))
+    kept: list[tuple] = []  # (row, shift, accepted, span)
+    credits: list[tuple] = []  # open credits that no open check follows yet
+    current = None
+    for row, (account, request, delta, least, opening, shift, known) in enumerate(zip(*columns)):
+        if account != current:
+            current, credits, folded, down, up = account, [], 0, 0, 0
+            low, high = begun[1:] if begun and begun[0] == account else (opening, opening)
+        if known is None and least is not None:
+            known = True if low + shift >= least else False if high + shift < least else None
+            if known is not None:
+                kept.append((row, 0, known, None))
+        moved = shift + (delta if known else 0)
+        if known is not None or request is None:
+            low, high, folded, down, up = max(low + moved, 0), high + moved, folded + moved, down + moved, up + moved
+            if request is None:
+                kept += [*credits, (row, folded, None, {"low": low, "high": high, "down": down, "up": up})]
+            continue
+        low, high, down, up = max(low + shift, 0), high + shift, down + shift, up + shift
+        credits.append((row, folded + shift, None, None))
+        folded = 0
+        if least is None:
+            high, up = high + delta, up + delta
+        else:
+            low, high, down = max(min(low, least + delta), 0), max(high + delta, least - 1), down + delta
+            kept += credits
+            credits = []
+    rows, shifts, accepted, spans = zip(*kept) if kept else ((), (), (), ())
+    out = legs.take(pa.array(rows, pa.int64()))
+    for name, values in (("shift", shifts), ("accepted", accepted), ("span", spans)):
+        at = out.schema.get_field_index(name)
+        out = out.set_column(at, name, pa.array(values, out.schema.field(at).type))
+    return out
 
-_SCAN_COLUMNS = ["id", "ts", "leg", "account_id", "scan_part", "delta_c", "amount_c", "is_check", "self_pair",
-                 "opening_c", "_rej"]
 
+def _carry_over(ends: list, starts: dict[int, tuple[int, int, int]], following: dict[int, int]) -> None:
+    """Tighten the bounds at slice starts from the closing rows before them."""
+    for end in sorted(ends, key=lambda e: e["slice"]):
+        account, (low, high, down, up) = end["account_id"], end["span"]
+        begun = starts.get(end["slice"])
+        if begun and begun[0] == account:  # one account fills the slice
+            low, high = max(low, begun[1] + down), min(high, begun[2] + up)
+        after = following[end["slice"]]
+        starts[after] = (account, max(starts[after][1], low), min(starts[after][2], high))
 
-def scan_legs(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact serial pass over groups of legs, one (account, scan_part) group
-    after another, each in posting order (ts, id, leg), starting from the
-    group's ``opening_c``.
 
-    A group is a whole account (scan_part 0), or one range slice of the
-    legs of an account too busy for one task, whose opening is the balance
-    the previous round's decisions leave at the start of the slice.  Legs of requests
-    decided outside the group count as the last round decided them
-    (``_rej``); the group's own checked legs are decided here, so a chain of
-    rejections within a group settles in one round.  A running balance per
-    group is computed with vectorised cumulative sums assuming every checked
-    leg passes; only groups where some checked leg then fails are replayed
-    one leg at a time from that leg on.  Amounts are integer cents: exact.
-    Returns one row per checked leg.
-    """
-    n = len(pdf)
-    if n == 0:
-        return pd.DataFrame({"id": pd.Series([], dtype="int64"), "ts": pd.Series([], dtype="datetime64[us]"),
-                             "rejected": pd.Series([], dtype=bool), "was_rejected": pd.Series([], dtype=bool)})
-    ts_raw = pdf["ts"].to_numpy(dtype="datetime64[us]")
-    ts = ts_raw.astype(np.int64)
-    acc = pdf["account_id"].to_numpy(dtype=np.int64)
-    part = pdf["scan_part"].to_numpy(dtype=np.int64)
-    rid = pdf["id"].to_numpy(dtype=np.int64)
-    leg = pdf["leg"].to_numpy(dtype=np.int64)
-    order = np.lexsort((leg, rid, ts, part, acc))
-    acc, part, rid, ts_raw = acc[order], part[order], rid[order], ts_raw[order]
-    delta = pdf["delta_c"].to_numpy(dtype=np.int64)[order]
-    amount = pdf["amount_c"].to_numpy(dtype=np.int64)[order]
-    check = pdf["is_check"].to_numpy(dtype=bool)[order]
-    pair = pdf["self_pair"].to_numpy(dtype=bool)[order]
-    opening = pdf["opening_c"].to_numpy(dtype=np.int64)[order]
-    was = pdf["_rej"].astype("boolean").fillna(False).to_numpy(dtype=bool)[order]
-    eff = np.where(check | pair | ~was, delta, 0)
-    cum = np.cumsum(eff)
-    first = np.flatnonzero(np.r_[True, (acc[1:] != acc[:-1]) | (part[1:] != part[:-1])])
-    sizes = np.diff(np.r_[first, n])
-    base = np.repeat(cum[first] - eff[first], sizes)
-    before = opening + (cum - eff - base)
-    rejected = check & (before < amount)
-    if rejected.any():
-        group = np.repeat(np.arange(len(first)), sizes)
-        for g in np.unique(group[rejected]):
-            lo, hi = first[g], first[g] + sizes[g]
-            i0 = lo + int(np.argmax(rejected[lo:hi]))
-            bal = int(before[i0])
-            decided: dict[int, bool] = {}
-            for i in range(i0, hi):
-                if check[i]:
-                    ok = bal >= int(amount[i])
-                    decided[int(rid[i])] = ok
-                    rejected[i] = not ok
-                elif pair[i]:
-                    ok = decided.get(int(rid[i]), True)
-                else:
-                    ok = not was[i]
-                if ok:
-                    bal += int(delta[i])
-    keep = check
-    return pd.DataFrame({"id": rid[keep], "ts": ts_raw[keep], "rejected": rejected[keep],
-                         "was_rejected": was[keep]})
-
-
-def _scan_partition(batches):
-    frames = [b for b in batches if len(b)]
-    if frames:
-        yield scan_legs(pd.concat(frames, ignore_index=True))
-
-
-def serial_window(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Exact serial pass over every leg of a window of requests, all
-    accounts together, in (ts, id, leg) order, from each account's balance
-    at the window's start (``start_c``).  A request whose checked leg finds
-    too little money is rejected and its earlier legs are undone.  Returns
-    (id, rejected) per request with a checked leg."""
-    if len(pdf) == 0:
-        return pd.DataFrame({"id": pd.Series([], dtype="int64"), "rejected": pd.Series([], dtype=bool)})
-    ts = pdf["ts"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-    rid = pdf["id"].to_numpy(dtype=np.int64)
-    leg = pdf["leg"].to_numpy(dtype=np.int64)
-    order = np.lexsort((leg, rid, ts))
-    ts, rid = ts[order], rid[order]
-    acc = pdf["account_id"].to_numpy(dtype=np.int64)[order].tolist()
-    delta = pdf["delta_c"].to_numpy(dtype=np.int64)[order].tolist()
-    amount = pdf["amount_c"].to_numpy(dtype=np.int64)[order].tolist()
-    check = pdf["is_check"].to_numpy(dtype=bool)[order].tolist()
-    start = pdf["start_c"].to_numpy(dtype=np.int64)[order].tolist()
-    ids = rid.tolist()
-    bal: dict[int, int] = {}
-    out_ids, out_rej = [], []
-    n, i = len(ids), 0
-    while i < n:
-        j = i
-        while j < n and ids[j] == ids[i]:
-            j += 1
-        applied, ok, checked = [], True, False
-        for k in range(i, j):
-            a = acc[k]
-            b = bal.get(a, start[k])
-            if check[k]:
-                checked = True
-                if b < amount[k]:
-                    ok = False
-                    break
-            bal[a] = b + delta[k]
-            applied.append((a, delta[k]))
-        if not ok:
-            for a, d in applied:
-                bal[a] -= d
-        if checked:
-            out_ids.append(ids[i])
-            out_rej.append(not ok)
-        i = j
-    return pd.DataFrame({"id": pd.Series(out_ids, dtype="int64"), "rejected": pd.Series(out_rej, dtype=bool)})
-
-
-def _serial_partition(batches):
-    frames = [b for b in batches if len(b)]
-    if frames:
-        yield serial_window(pd.concat(frames, ignore_index=True))
-
-
-def ntz_literal(ts) -> Column:
-    """A zone-less timestamp literal from a naive ``datetime``, built from its
-    text so that no time zone of the process or session can shift it."""
-    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def _bucket_of(ts, width_hours: int) -> int:
-    """The Python twin of ``hour_bucket`` for one zone-less timestamp."""
-    import datetime as _dt
-    hours = (ts.date() - _dt.date(1970, 1, 1)).days * 24 + ts.hour
-    return hours // width_hours
-
-
-def _window_decisions(legs: DataFrame, bucket_sizes: DataFrame, flag: DataFrame, small: bool, frontier,
-                      bucket_hours: int, max_legs: int) -> tuple[DataFrame | None, bool]:
-    """Exact decisions for the requests just after ``frontier``: whole hour
-    buckets holding at most ``max_legs`` legs, or, when the frontier's hour
-    alone is larger, its first ``max_legs`` legs; and whether the window
-    holds every leg.
-    Decisions before the frontier are final, so each account's balance
-    there is its opening plus its accepted legs before it; the window is
-    then replayed serially in one task."""
-    lo, hi = bucket_sizes.agg(F.min("bucket"), F.max("bucket")).first()
-    if frontier is None:
-        after = F.lit(True)
-        first_bucket = lo
-    else:
-        t, i = frontier["ts"], frontier["id"]
-        after = (F.col("ts") > ntz_literal(t)) | ((F.col("ts") == ntz_literal(t)) & (F.col("id") >= F.lit(i)))
-        first_bucket = _bucket_of(t, bucket_hours)
-    if first_bucket is None:
-        return None, False
-    running = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, 0)
-    last_bucket = (
-        bucket_sizes.filter(F.col("bucket") >= first_bucket).withColumn("_cum", F.sum("n").over(running))
-        .filter(F.col("_cum") <= max_legs).agg(F.max("bucket")).first()[0]
-    )
-    cut_inside = last_bucket is None
-    if not cut_inside:
-        window = legs.filter(F.col("bucket").between(first_bucket, last_bucket) & after)
-    else:
-        # The frontier's hour alone holds more than a window: cut inside it,
-        # at the request of the max_legs-th leg in posting order, found by
-        # numbering that hour's remaining legs over range slices.
-        rest = legs.filter((F.col("bucket") == first_bucket) & after).select("ts", "id", "leg")
-        cut = number_rows(rest, ["ts", "id", "leg"], "_pos").filter(F.col("_pos") == max_legs) \
-            .select("ts", "id").first()
-        if cut is None:
-            return None, False
-        last_bucket = first_bucket
-        end = ntz_literal(cut["ts"])
-        upto = (F.col("ts") < end) | ((F.col("ts") == end) & (F.col("id") <= F.lit(cut["id"])))
-        window = legs.filter((F.col("bucket") == first_bucket) & after & upto)
-    named = window.select("account_id").distinct()
-    opening = window.groupBy("account_id").agg(F.first("opening_c").alias("opening_c"))
-    earlier = legs.filter(~after).join(named, "account_id", "left_semi") \
-        .join(F.broadcast(flag) if small else flag, "id", "left").filter(F.col("_rej").isNull()) \
-        .groupBy("account_id").agg(F.sum("delta_c").alias("_moved"))
-    start = opening.join(earlier, "account_id", "left").select(
-        "account_id", (F.col("opening_c") + F.coalesce(F.col("_moved"), F.lit(0))).alias("start_c"))
-    rows = window.join(start, "account_id").select("id", "ts", "leg", "account_id", "delta_c", "amount_c",
-                                                   "is_check", "start_c")
-    covers_all = frontier is None and not cut_inside and last_bucket >= hi
-    return rows.repartition(1).mapInPandas(_serial_partition, "id long, rejected boolean"), covers_all
-
-
-def _scan_hot_buckets(hot_legs: DataFrame, flag: DataFrame, small: bool, parts: int) -> DataFrame:
-    """One round for accounts too busy for one task: every (account, slice)
-    piece is scanned exactly, starting from the balance that the last
-    round's decisions leave at the piece's start.
-
-    The start balances come from a small table of per-piece totals (one row
-    per busy account and slice) with a running sum over slices.
-    """
-    joined = hot_legs.join(F.broadcast(flag) if small else flag, "id", "left")
-    kept = F.when(F.col("_rej").isNull(), F.col("delta_c")).otherwise(F.lit(0))
-    totals = joined.groupBy("account_id", "scan_part").agg(F.sum(kept).alias("_total"))
-    earlier = Window.partitionBy("account_id").orderBy("scan_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("account_id", "scan_part",
-                           F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_offset"))
-    with_start = joined.join(F.broadcast(starts), ["account_id", "scan_part"]) \
-        .withColumn("opening_c", F.col("opening_c") + F.col("_offset"))
-    if not small:
-        with_start = with_start.repartition(parts, "account_id", "scan_part")
-    return with_start.select(*_SCAN_COLUMNS).mapInPandas(_scan_partition, SCAN_SCHEMA)
-
-
-def settle(spark: SparkSession, legs: DataFrame, reason: str, bucket_hours: int = 1,
-           max_rounds: int | None = None, local_limit: int = LOCAL_LIMIT,
-           window_size: int = WINDOW_LEGS) -> Settlement:
+def settle(spark: SparkSession, legs: DataFrame, reason: str) -> Settlement:
     """Serial-equivalent decisions for ``legs``.
 
-    ``legs`` has id, ts, amount, account_id, leg, delta, is_check,
-    self_pair, opening.  Legs of one account are applied in (ts, id, leg)
-    order.  A request with a checked leg is rejected with ``reason`` when
-    the account's balance just before that leg is below ``amount``; a
-    request without one is accepted.  ``self_pair`` marks a leg whose
-    request is checked on the same account.
-
-    Each round decides every account's checked legs from the previous
-    round's decisions on other accounts' requests: accounts up to
-    ``local_limit`` legs by an exact scan of whole accounts per partition,
-    busier accounts by an exact scan of each range slice of their legs from
-    the start balance the previous round implies.  Rounds repeat until no decision
-    changes; each round is one pass over the legs plus one small aggregate
-    over the written decisions.
-
-    After a round, every decision before the earliest one that changed (the
-    frontier) is final: those decisions reproduce themselves.  So each round
-    first replays up to ``window_size`` legs right after the frontier
-    serially in one task (exact, from balances the settled prefix fixes) and
-    feeds them to the parallel pass; the settled prefix then grows by at
-    least a window per round, however long the chains of rejections that
-    cross accounts.  ``window_size=0`` turns the window off.
+    ``legs`` has id, ts, amount, account_id, leg, delta, is_check, self_pair,
+    opening.  Legs are applied in (ts, id, leg) order.  Each request has one
+    checked leg; it is rejected with ``reason`` when that leg would leave its
+    account below zero.  ``self_pair`` marks the two legs of a request that
+    stays on one account.
+
+    A round passes once over the legs still open, and writes what it decided to
+    the shared checkpoint folder.  Only one closing row per slice comes to the
+    driver.
     """
     order = ["ts", "id", "leg"]
-    cents = T.LongType()
-    legs = (
-        legs.withColumn("bucket", hour_bucket("ts", bucket_hours))
-        .withColumn("delta_c", (F.col("delta") * 100).cast(cents))
-        .withColumn("amount_c", (F.col("amount") * 100).cast(cents))
-        .withColumn("opening_c", (F.col("opening") * 100).cast(cents))
-    )
-    # One row per account over the limit: at most (legs / local_limit) rows.
-    hot = cut_lineage(legs.groupBy("account_id").count().filter(F.col("count") > local_limit)
-                      .select("account_id", F.lit(True).alias("_hot")))
-    n_hot = hot.count()
-    tagged = legs.join(F.broadcast(hot), "account_id", "left")
-    n_legs = legs.count()
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(n_legs / LEGS_PER_TASK))
-    scan_cols = [c for c in _SCAN_COLUMNS if c not in ("_rej", "scan_part")]
-    local_legs = cut_lineage(
-        tagged.filter(F.col("_hot").isNull())
-        .select(*scan_cols, "bucket", F.lit(0).cast("long").alias("scan_part"))
-        .repartition(parts, "account_id"))
-    # Busy accounts are cut into range slices of (account, ts, id): balanced
-    # pieces whatever one hour holds, with both legs of a request together.
-    hot_legs = cut_lineage(
-        tagged.filter(F.col("_hot")).select(*scan_cols, "bucket")
-        .repartitionByRange(parts, "account_id", "ts", "id")
-        .withColumn("scan_part", F.spark_partition_id().cast("long"))) if n_hot else None
-    limit = max_rounds if max_rounds is not None else n_legs + 1
-    window_legs = local_legs if hot_legs is None else local_legs.unionByName(hot_legs)
-    bucket_sizes = cut_lineage(legs.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))) if window_size else None
-    rejected = spark.createDataFrame([], "id bigint")
-    n_rejected = 0
+    sliced = range_slices(legs, ["account_id", *order])
+    edges = sliced.groupBy("_slice").agg(
+        F.min("account_id").alias("first"), F.max("account_id").alias("last"),
+        (F.max_by("opening", "account_id") * 100).cast("long").alias("opening")).orderBy("_slice").collect()
+    following = {a["_slice"]: b["_slice"] for a, b in zip(edges, edges[1:]) if a["last"] == b["first"]}
+    starts = {b["_slice"]: (b["first"], 0, _NO_LIMIT) for b in edges if b["_slice"] in following.values()}
+    closing = [(e["_slice"], e["last"], None, None, None, 0, None, e["opening"], 0, None, None)
+               for e in edges if e["_slice"] in following]
+
+    # a request that stays on one account moves nothing; only its check counts
+    delta = F.when(F.col("self_pair"), 0).otherwise(F.col("delta") * 100).cast("long")
+    least = F.when(F.col("self_pair") & (F.col("leg") == 1), 0).otherwise(F.greatest(-F.col("delta") * 100, F.lit(0)))
+    waiting = sliced.where("is_check OR NOT self_pair").select(
+        F.col("_slice").alias("slice"), "account_id", "ts", "id", "leg", delta.alias("delta"),
+        F.when(F.col("is_check"), least).cast("long").alias("least"), (F.col("opening") * 100).cast("long").alias("opening"),
+        F.lit(0).cast("long").alias("shift"), F.lit(None).cast("boolean").alias("accepted"),
+        F.lit(None).cast("struct<low: long, high: long, down: long, up: long>").alias("span"),
+    ).unionByName(spark.createDataFrame(closing, _OPEN_LEG))
+    work = scratch_path(spark, "settlement")
     rounds = 0
-    frontier = None
     while True:
         rounds += 1
-        if window_size:
-            flag = rejected.withColumn("_rej", F.lit(True))
-            settled, covers_all = _window_decisions(window_legs, bucket_sizes, flag, n_rejected <= BROADCAST_ROWS,
-                                                    frontier, bucket_hours, window_size)
-            if settled is not None:
-                settled = cut_lineage(settled)
-                rejected = cut_lineage(rejected.join(settled.select("id"), "id", "left_anti")
-                                       .unionByName(settled.filter("rejected").select("id")))
-                n_rejected = rejected.count()
-                if covers_all:
-                    # One serial pass over every leg is the answer itself.
-                    break
-        flag = rejected.withColumn("_rej", F.lit(True))
-        small = n_rejected <= BROADCAST_ROWS
-        joined = local_legs.join(F.broadcast(flag) if small else flag, "id", "left")
-        if not small:
-            joined = joined.repartition(parts, "account_id")
-        found = joined.select(*_SCAN_COLUMNS).mapInPandas(_scan_partition, SCAN_SCHEMA)
-        if hot_legs is not None:
-            found = found.unionByName(_scan_hot_buckets(hot_legs, flag, small, parts))
-        found = cut_lineage(found)
-        moved = F.col("rejected") != F.col("was_rejected")
-        stats = found.agg(F.count_if(moved).alias("changed"), F.count_if("rejected").alias("rejected"),
-                          F.min(F.when(moved, F.struct("ts", "id"))).alias("frontier")).first()
-        rejected, n_rejected = found.filter("rejected").select("id"), stats["rejected"]
-        frontier = stats["frontier"]
-        if stats["changed"] == 0:
+        waiting.groupBy("slice").applyInArrow(lambda part: scan_slice(part, starts), _OPEN_LEG) \
+            .write.parquet(f"{work}/{rounds}")
+        found = spark.read.schema(_OPEN_LEG).parquet(f"{work}/{rounds}")
+        still_open = found.where("accepted IS NULL")
+        if still_open.where("id IS NOT NULL AND least IS NOT NULL").isEmpty():
             break
-        if rounds >= limit:
-            raise RuntimeError(f"posting did not settle in {limit} rounds")
-    flag = _measured_broadcast(rejected.withColumn("_rej", F.lit(True)), n_rejected)
-    signed = legs.join(flag, "id", "left").withColumn(
-        "_signed", F.when(F.col("_rej").isNull(), F.col("delta")).otherwise(F.lit(Decimal(0))))
-    with_prior = prior_sum(signed, "account_id", order, "_signed", "_prior")
+        _carry_over(still_open.where("id IS NULL").select("slice", "account_id", "span").collect(), starts, following)
+        decided = found.where("accepted IS NOT NULL").select("id", "accepted")
+        waiting = still_open.drop("accepted").join(decided, "id", "left").select(*found.columns)
+
+    rejected = spark.read.schema(_OPEN_LEG).parquet(f"{work}/*").where("NOT accepted").select("id", F.lit(False).alias("accepted"))
+    flagged = sliced.join(rejected, "id", "left").withColumn("accepted", F.col("accepted").isNull())
+    signed = flagged.withColumn("_signed", F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(Decimal(0))))
     before = (F.col("opening") + F.col("_prior")).cast(BALANCE)
-    final = (
-        with_prior.withColumn("accepted", F.col("_rej").isNull())
+    final = cut_lineage(
+        prior_sum_of_slices(signed, "account_id", order, "_signed", "_prior")
         .withColumn("before", before)
         .withColumn("after", F.when(F.col("accepted"), (F.col("before") + F.col("delta")).cast(BALANCE))
                     .otherwise(F.col("before")))
-        .drop("_rej", "_signed", "_prior", "delta_c", "amount_c", "opening_c")
-    )
-    final = cut_lineage(final)
-    decided = (
-        legs.select("id").distinct()
-        .join(flag, "id", "left")
-        .select("id", F.col("_rej").isNull().alias("accepted"),
-                F.when(F.col("_rej"), F.lit(reason)).cast("string").alias("reason"))
-    )
-    return Settlement(decided, final, rounds)
+        .drop("_signed", "_prior"))
+    decisions = final.where("is_check").select(
+        "id", "accepted", F.when(~F.col("accepted"), F.lit(reason)).cast("string").alias("reason"))
+    return Settlement(decisions, final, rounds)
 
 
 def invalid_decisions(invalid: DataFrame) -> DataFrame:
@@ -444,8 +215,7 @@ def invalid_decisions(invalid: DataFrame) -> DataFrame:
 
 
 def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
-                            ts: str = "date", bucket_hours: int = 1, local_limit: int = LOCAL_LIMIT,
-                            window_size: int = WINDOW_LEGS) -> Settlement:
+                            ts: str = "date") -> Settlement:
     """Decide payments in (ts, id) order against opening balances.
 
     ``requests`` must hold one row per id.  A request is invalid when its
@@ -459,8 +229,7 @@ def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts:
     r = r.withColumn("_valid", F.coalesce(ok, F.lit(False)))
     valid = r.filter("_valid")
     invalid = r.filter(~F.col("_valid"))
-    s = settle(spark, payment_legs(valid, ts), INSUFFICIENT, bucket_hours, local_limit=local_limit,
-               window_size=window_size)
+    s = settle(spark, payment_legs(valid, ts), INSUFFICIENT)
     return Settlement(s.decisions.unionByName(invalid_decisions(invalid)), s.legs, s.rounds)
 
 

@@ -1,6 +1,5 @@
 """Properties of payment posting on random small ledgers: equal to serial
-replay, money conserved, no balance below zero, whichever settlement path
-(per-partition scan or bucketed running sums) decides an account."""
+replay, money conserved, no balance below zero."""
 
 from __future__ import annotations
 
@@ -8,8 +7,6 @@ import datetime as dt
 import random
 from decimal import Decimal
 
-import pytest
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -23,8 +20,6 @@ ledgers = st.fixed_dictionaries({
     "balances": st.lists(st.integers(0, 120), min_size=2, max_size=5),
     "payments": st.lists(st.tuples(st.integers(0, 4), st.integers(0, 4), st.integers(0, 80), st.integers(0, 6)),
                          min_size=1, max_size=25),
-    "local_limit": st.sampled_from([P.LOCAL_LIMIT, 3]),
-    "window": st.sampled_from([P.WINDOW_LEGS, 0, 4]),
 })
 
 
@@ -39,8 +34,7 @@ def test_random_ledgers_equal_serial_replay(spark, ledger):
         # Hours repeat on purpose, so ties in time are broken by id.
         rows.append((k + 1, T0 + dt.timedelta(hours=hour), None, Decimal(amount), f % n + 1, t % n + 1))
     requests = spark.createDataFrame(rows, S.TRANSFERS)
-    s = P.screen_payment_requests(spark, requests, accounts, local_limit=ledger["local_limit"],
-                                  window_size=ledger["window"])
+    s = P.screen_payment_requests(spark, requests, accounts)
     got = {r.id: (r.accepted, r.reason) for r in s.decisions.collect()}
     ordered = sorted(((r[0], r[1], r[3], r[4], r[5]) for r in rows), key=lambda r: (r[1], r[0]))
     want, balances, _ = replay(opening, ordered)
@@ -51,9 +45,7 @@ def test_random_ledgers_equal_serial_replay(spark, ledger):
     assert all(v >= 0 for v in posted.values())
 
 
-@pytest.mark.parametrize("local_limit,window", [(P.LOCAL_LIMIT, P.WINDOW_LEGS), (P.LOCAL_LIMIT, 0), (200, 0),
-                                                (200, 700)])
-def test_hot_sender_short_of_funds(spark, local_limit, window):
+def test_hot_sender_short_of_funds(spark):
     """A made-up ledger where one account sends 40% of all payments and is
     often short, so rejections chain across accounts."""
     rnd = random.Random(5)
@@ -67,23 +59,21 @@ def test_hot_sender_short_of_funds(spark, local_limit, window):
         rows.append((k + 1, T0 + dt.timedelta(minutes=rnd.randint(0, 60 * 30)), None, Decimal(rnd.randint(1, 120)),
                      f, t))
     accounts = spark.createDataFrame([(i, "savings", b, None) for i, b in opening.items()], S.ACCOUNTS)
-    s = P.screen_payment_requests(spark, spark.createDataFrame(rows, S.TRANSFERS), accounts,
-                                  local_limit=local_limit, window_size=window)
+    s = P.screen_payment_requests(spark, spark.createDataFrame(rows, S.TRANSFERS), accounts)
     ordered = sorted(((r[0], r[1], r[3], r[4], r[5]) for r in rows), key=lambda r: (r[1], r[0]))
     want, balances, _ = replay(opening, ordered)
     assert {r.id: (r.accepted, r.reason) for r in s.decisions.collect()} == want
     assert {r.id: r.balance for r in P.posted_balances(accounts, s.legs).collect()} == balances
 
 
-def test_window_cut_inside_a_crowded_hour(spark):
-    """Made-up payments all within one hour and more of them than a window
-    holds, so each window is cut inside the hour."""
+def test_crowded_hour(spark):
+    """Made-up payments all within one hour, between accounts often short."""
     rnd = random.Random(11)
     opening = {i: Decimal(rnd.randint(0, 200)) for i in range(1, 9)}
     rows = [(k + 1, T0 + dt.timedelta(seconds=rnd.randint(0, 3000)), None, Decimal(rnd.randint(1, 90)),
              rnd.randint(1, 8), rnd.randint(1, 8)) for k in range(300)]
     accounts = spark.createDataFrame([(i, "savings", b, None) for i, b in opening.items()], S.ACCOUNTS)
-    s = P.screen_payment_requests(spark, spark.createDataFrame(rows, S.TRANSFERS), accounts, window_size=120)
+    s = P.screen_payment_requests(spark, spark.createDataFrame(rows, S.TRANSFERS), accounts)
     ordered = sorted(((r[0], r[1], r[3], r[4], r[5]) for r in rows), key=lambda r: (r[1], r[0]))
     want, _, _ = replay(opening, ordered)
     assert {r.id: (r.accepted, r.reason) for r in s.decisions.collect()} == want
