@@ -10,6 +10,7 @@ a semi- or anti-join on one foreign key, parents first.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -132,6 +133,25 @@ def insert_users(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted.select(*batch.columns), missing.unionByName(repeated)
 
 
+def add_users(users: DataFrame, batch: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """Add ``batch`` to a table that has users: (new rows, refused rows as
+    ``order`` and broken rule).
+
+    A row is refused when a required field is missing, or its username is in
+    use or taken by an earlier row of the batch, in ``order`` (unique).  New ids
+    follow the largest in use.
+    """
+    missing = [F.when(F.col(c).isNull(), F.lit(f"not_null:{c}")) for c in REQUIRED_USER_FIELDS]
+    rows = batch.withColumn("_broken", F.array_compact(F.array(*missing)))
+    free = rows.where(F.size("_broken") == 0).join(users.select("username").distinct(), "username", "left_anti")
+    firsts = free.groupBy("username").agg(F.min(order).alias(order)).select(order)
+    last = users.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    accepted = number_rows(free.join(firsts, order, "left_semi"), [order], "_nth")
+    refused = rows.join(firsts, order, "left_anti").select(
+        order, F.explode(F.when(F.size("_broken") > 0, F.col("_broken")).otherwise(F.array(F.lit("unique:username")))).alias("rule"))
+    return accepted.select((last + F.col("_nth")).alias("id"), *[c for c in users.columns if c != "id"]), refused
+
+
 INSERT_USERS_SQL = """
 WITH c AS (SELECT * FROM users WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND age IS NOT NULL
            AND username IS NOT NULL AND password IS NOT NULL)
@@ -240,6 +260,43 @@ def delete_bank(tables: dict[str, DataFrame], bank_id: int) -> Cascade:
     return c
 
 
+def erase_user(tables: dict[str, DataFrame], history: DataFrame, user_id: int) -> Cascade:
+    """Delete a user, every account linked to them, shared ones too, and all that
+    depends on those: ownership, transfers, attachments and balance history."""
+    links = tables["user_accounts"].where(F.col("user_id") == user_id).select(F.col("account_id").alias("id"))
+    doomed = tables["accounts"].join(links, "id", "left_semi").select("id")
+    c = cascade_accounts(tables, doomed)
+    gone = doomed.select(F.col("id").alias("account_id"))
+    named = F.col("user_id") == user_id
+    c.remaining["user_accounts"] = c.remaining["user_accounts"].where(~F.coalesce(named, F.lit(False)))
+    c.removed["user_accounts"] = c.removed["user_accounts"].where(~F.coalesce(named, F.lit(False))).unionByName(
+        tables["user_accounts"].where(named).select(*c.removed["user_accounts"].columns))
+    c.removed["users"] = tables["users"].where(F.col("id") == user_id)
+    c.remaining["users"] = tables["users"].where(F.col("id").isNull() | (F.col("id") != user_id))
+    c.removed["balance_history"] = history.join(gone, "account_id", "left_semi")
+    c.remaining["balance_history"] = history.join(gone, "account_id", "left_anti")
+    return c
+
+
+def purge_transactions(transfers: DataFrame, attachments: DataFrame, before: dt.date) -> dict[str, DataFrame]:
+    """Both tables without the transfers dated before ``before`` and their
+    attachments.  Undated transfers and unlinked attachments stay."""
+    old = F.coalesce(F.col("date") < F.lit(before).cast("timestamp_ntz"), F.lit(False))
+    gone = transfers.where(old).select(F.col("id").alias("transaction_id"))
+    return {"transfers": transfers.where(~old),
+            "attachments": attachments.join(gone, "transaction_id", "left_anti").select(*attachments.columns)}
+
+
+PURGE_TRANSACTIONS_SQL = """
+WITH gone AS (SELECT id FROM transfers WHERE date < DATE '2023-01-01')
+SELECT 'transfers' AS "table", count(*) FILTER (date < DATE '2023-01-01') AS removed,
+       count(*) FILTER (date IS NULL OR date >= DATE '2023-01-01') AS kept FROM transfers
+UNION ALL
+SELECT 'attachments', count(*) FILTER (transaction_id IN (FROM gone)),
+       count(*) FILTER (transaction_id IS NULL OR transaction_id NOT IN (FROM gone)) FROM attachments
+"""
+
+
 def removed_counts(c: Cascade, order: list[str]) -> DataFrame:
     """(table, removed) with the rows each table loses, repeats counted each."""
     parts = [c.removed[t].agg(F.count(F.lit(1)).alias("removed")).select(F.lit(t).alias("table"), "removed")

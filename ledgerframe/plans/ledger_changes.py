@@ -4,11 +4,14 @@ none is given).  Each returns its report as a DataFrame."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import changes as C
-from ledgerframe.session import scratch_path
+from ledgerframe.plans.ledger_posting import run_balance_history
+from ledgerframe.session import cut_lineage, scratch_path
 from ledgerframe.sources import LedgerTables
 
 
@@ -95,6 +98,52 @@ def delete_bank(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     return _write_cascade(c, _out(spark, out_dir, "delete_bank"), CASCADE_TABLES + ["banks"])
 
 
+def erase_user(spark: SparkSession, data_dir: str, out_dir: str | None = None, user_id: int = 1) -> DataFrame:
+    """Erase a user with their accounts and all that depends on them, after the
+    payment requests are posted; return the rows that each table lost."""
+    out = _out(spark, out_dir, "erase_user")
+    history = cut_lineage(run_balance_history(spark, data_dir))
+    c = C.erase_user(_tables(LedgerTables(spark, data_dir)), history, user_id)
+    order = ["users", *CASCADE_TABLES, "balance_history"]
+    counts = _write_cascade(c, out, order)
+    left = {t: spark.read.parquet(f"{out}/{t}") for t in order}
+    for table, column, parent in (("user_accounts", "user_id", "users"), ("user_accounts", "account_id", "accounts"),
+                                  ("transfers", "from_account_id", "accounts"), ("transfers", "to_account_id", "accounts"),
+                                  ("attachments", "transaction_id", "transfers"),
+                                  ("balance_history", "account_id", "accounts")):
+        gone = c.removed[parent].select(F.col("id").alias(column))
+        if not left[table].join(gone, column, "left_semi").isEmpty():
+            raise RuntimeError(f"{table}.{column} still refers to erased {parent}")
+    return counts
+
+
+def purge_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       before: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Write transfers and attachments without transfers before a date and the
+    files attached to them; return the rows removed and kept."""
+    out = _out(spark, out_dir, "purge_transactions")
+    db = LedgerTables(spark, data_dir)
+    counts = []
+    for table, left in C.purge_transactions(db.transfers, db.attachments, before).items():
+        left.write.parquet(f"{out}/{table}")
+        kept = spark.read.parquet(f"{out}/{table}").count()
+        counts.append((table, getattr(db, table).count() - kept, kept))
+    return spark.createDataFrame(counts, "table string, removed long, kept long")
+
+
+def add_users(spark: SparkSession, data_dir: str, batch: DataFrame, order: str, out_dir: str | None = None) -> DataFrame:
+    """Write the user table with the accepted rows of ``batch`` added, and the
+    refused ones with the broken rule; return the new rows."""
+    out = _out(spark, out_dir, "add_users")
+    users = LedgerTables(spark, data_dir).users
+    accepted, refused = C.add_users(users, batch, order)
+    accepted.write.parquet(f"{out}/added")
+    refused.write.parquet(f"{out}/refused")
+    added = spark.read.parquet(f"{out}/added")
+    users.unionByName(added).write.parquet(f"{out}/users")
+    return added
+
+
 def rekey_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    offset: int = C.REKEY_OFFSET) -> DataFrame:
     """Renumber every account id by ``offset``, write every changed table,

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerframe.functions.ordered import number_rows
 from ledgerframe.operators import posting as P
 from ledgerframe.operators.reports import distinct_transfers
 from ledgerframe.session import scratch_path
@@ -93,6 +94,57 @@ def run_reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.flows(db.accounts, s.legs, P.history_rows(s.legs))
 
 
+def insert_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Record the payment requests as new transactions.
+
+    A missing amount counts as 0 and a missing date as the arrival time.
+    Accepted requests get the ids after the largest in use, in (date, request
+    id) order.  Writes the transfers with the new rows, the accounts with their
+    new balances, the balance history and the refused requests; returns the new
+    rows with the id of their request.
+    """
+    out = (out_dir or scratch_path(spark, "insert_transactions")).rstrip("/")
+    db = LedgerTables(spark, data_dir)
+    requests = distinct_requests(db.payment_requests).withColumn("date", F.coalesce("date", "received_at")).fillna(0, ["amount"])
+    s = P.screen_payment_requests(spark, requests, db.accounts, ts="date")
+    write_posting(db, s, out)
+    accepted = requests.join(spark.read.parquet(f"{out}/decisions").where("accepted"), "id", "left_semi")
+    last = db.transfers.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    number_rows(accepted, ["date", "id"], "_nth").select(
+        (last + F.col("_nth")).alias("id"), F.col("id").alias("request_id"), "date", "description", "amount",
+        "from_account_id", "to_account_id").write.parquet(f"{out}/inserted")
+    inserted = spark.read.parquet(f"{out}/inserted")
+    db.transfers.unionByName(inserted.drop("request_id")).write.parquet(f"{out}/transfers")
+    return inserted
+
+
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account and month with accepted transfers: the balance before the
+    first, money received and sent, and the balance after the last."""
+    _, s = replay_transfer_log(spark, data_dir)
+    position = F.struct("ts", "id", "leg")
+    return (
+        s.legs.where("accepted").groupBy("account_id", F.trunc("ts", "month").alias("month"))
+        .agg(F.min_by("before", position).alias("opening"),
+             F.sum(F.greatest("delta", F.lit(0))).cast("decimal(22,2)").alias("received"),
+             F.sum(F.greatest(-F.col("delta"), F.lit(0))).cast("decimal(22,2)").alias("sent"),
+             F.max_by("after", position).alias("closing"))
+    )
+
+
+def _run_stream(spark: SparkSession, data_dir: str, out: str) -> None:
+    start_posting(spark, data_dir, LedgerTables(spark, data_dir).accounts, f"{out}/ledger", f"{out}/checkpoint",
+                  file_glob="payment_requests.parquet").awaitTermination()
+
+
+def stream_balance_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The balance history that the posting stream appends, stamped with each
+    payment's arrival time."""
+    out = (out_dir or scratch_path(spark, "stream_balance_history")).rstrip("/")
+    _run_stream(spark, data_dir, out)
+    return spark.read.parquet(f"{out}/ledger/account_balance_history").drop("batch_id")
+
+
 def stream_post_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Post the payment requests of ``data_dir`` as a stream in arrival
     order until every file there is consumed; return the decisions.
@@ -101,10 +153,7 @@ def stream_post_payments(spark: SparkSession, data_dir: str, out_dir: str | None
     posts only requests in files that arrived since.
     """
     out = (out_dir or scratch_path(spark, "stream_post_payments")).rstrip("/")
-    db = LedgerTables(spark, data_dir)
-    query = start_posting(spark, data_dir, db.accounts, f"{out}/ledger", f"{out}/checkpoint",
-                          file_glob="payment_requests.parquet")
-    query.awaitTermination()
+    _run_stream(spark, data_dir, out)
     return posted_decisions(spark, f"{out}/ledger")
 
 

@@ -27,6 +27,12 @@ def run_scan_prices(spark: SparkSession, data_dir: str, tickers: list[str] | Non
         .select("ticker", "date", *M.BAR_COLUMNS)
 
 
+def run_scan_prices_for_tickers(spark: SparkSession, data_dir: str, tickers: tuple[str, ...] = ("GOOG", "ZZAAA", "ZZAAC"),
+                                months: int = 6) -> DataFrame:
+    """Clean bars of a chosen list of tickers over the trailing ``months``."""
+    return run_scan_prices(spark, data_dir, list(tickers), months)
+
+
 def run_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = M.with_bar_features(M.daily_bars(_prices(spark, data_dir)))
     return bars.select("ticker", "date", "price_change", "curr_weekday")
