@@ -27,12 +27,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.text_arrays import LETTERS, Words, buffers, slices
+from ledgerframe.session import scratch_path
 
 #: A longer stretch without blanks is cut, so that every lattice is small.
 LONGEST_WORD = 48
 FREQUENT_WORDS = 1 << 18
 SAMPLE_TEXT_BYTES = 64_000_000
 BLOCK_BYTES = 24_000_000
+#: A word has dozens of substrings; so few words keep a task's lattices in memory.
+WORDS_PER_TASK = 1 << 14
 _FALLBACK = -30.0
 
 
@@ -68,18 +71,18 @@ class Vocabulary:
 
 
 def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, parts, pieces) from (word, parts) with distinct words.  A
+    """(word, pieces) for every distinct word.  A
     character that no piece covers is -1 - its code point.  Among equally good
     paths, the one with the longer last piece wins."""
     pieces = F.broadcast(vocabulary.table(words.sparkSession))
-    ends = words.where("word <> ''").select("word", "parts", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("e"))
-    spans = ends.select("word", "parts", "e", F.explode(
+    ends = words.where("word <> ''").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("e"))
+    spans = ends.select("word", "e", F.explode(
         F.sequence(F.greatest(F.lit(1), F.col("e") - vocabulary.longest + 1), F.col("e"))).alias("b"))
     cut = spans.withColumn("piece", F.expr("substring(word, b, e - b + 1)"))
     edges = cut.join(pieces, "piece", "left").where("id IS NOT NULL OR b = e")
     edge = F.struct("e", "b", F.coalesce("score", F.lit(_FALLBACK)).alias("score"),
                     F.coalesce("id", -1 - F.ascii("piece")).alias("id"))
-    lattice = edges.groupBy("word").agg(F.first("parts").alias("parts"), F.sort_array(F.collect_list(edge)).alias("edges"))
+    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     # best[k] is the best path to position k: its score, and the last piece with its begin
     start = F.expr("array(named_struct('score', 0.0D, 'b', 0, 'id', 0))")
     best = F.aggregate("edges", start, lambda best, edge: F.when(
@@ -91,7 +94,7 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     back = F.aggregate(F.sequence(F.lit(1), F.length("word")), walk, lambda done, _: F.when(done["at"] == 0, done).otherwise(
         F.struct((F.col("best")[done["at"]]["b"] - 1).alias("at"),
                  F.concat(F.array(F.col("best")[done["at"]]["id"]), done["ids"]).alias("ids"))), lambda done: done["ids"])
-    return lattice.select("word", "parts", best.alias("best")).select("word", "parts", back.alias("pieces"))
+    return lattice.select("word", best.alias("best")).select("word", back.alias("pieces"))
 
 
 def _reach(best: Column, edge: Column) -> Column:
@@ -147,8 +150,7 @@ def _frequent(docs: DataFrame, total: int, vocabulary: Vocabulary) -> pa.Table:
     drawn = docs.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     words = drawn.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    encoded = encode_words(top.select("word", F.array().cast("array<int>").alias("parts")).repartition("word"), vocabulary)
-    return encoded.select("word", "pieces").toArrow()
+    return encode_words(top.select("word").repartition(FREQUENT_WORDS // WORDS_PER_TASK, "word"), vocabulary).toArrow()
 
 
 class Dictionary:
@@ -193,13 +195,18 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", m
     # a block's rows share a task; its number is also what words are sent to
     dealt = rows.withColumn("part", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int"))
 
-    def rare(table: pa.Table) -> pa.Table:
-        out = []
-        for part in slices(table["text"].combine_chunks(), 8 << 20):
-            w = split_words(part)
-            out.append(_strings(w, _distinct(w, shared.value[0].keys)[0]))
-        words = pa.chunked_array(out, type=pa.string()).unique()
-        return pa.table({"part": pa.array(np.full(len(words), table["part"][0].as_py(), dtype=np.int32)), "word": words})
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for texts in slices(batch.column("text"), 8 << 20):
+                w = split_words(texts)
+                part = batch.column("part").slice(at, len(texts)).to_numpy()
+                at += len(texts)
+                part = np.repeat(part, np.diff(w.first))
+                hashes = w.hashes()
+                new = np.flatnonzero(~np.isin(hashes, shared.value[0].keys))
+                new = new[~pd.DataFrame({"part": part[new], "word": hashes[new]}).duplicated().to_numpy()]
+                yield pa.record_batch([pa.array(part[new], pa.int32()), _strings(w, new)], names=["part", "word"])
 
     def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
         common, byte = shared.value
@@ -218,9 +225,11 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", m
             out.append(pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(_gather(ids, begin[at], size[at]))))
         return pa.table({"key": texts["key"], "pieces": pa.chunked_array(out, type=pa.list_(pa.int32()))})
 
-    words = dealt.groupBy("part").applyInArrow(rare, "part int, word string")
-    words = words.groupBy("word").agg(F.collect_list("part").alias("parts"))
-    sent = encode_words(words, vocabulary).select(F.explode("parts").alias("part"), "word", "pieces")
+    path = scratch_path(docs.sparkSession, "words")
+    dealt.select("part", "text").mapInArrow(rare, "part int, word string").distinct().write.parquet(path)
+    uses = docs.sparkSession.read.parquet(path)
+    tasks = uses.agg(F.approx_count_distinct("word")).first()[0] // WORDS_PER_TASK + 1
+    sent = uses.join(encode_words(uses.select("word").distinct().repartition(tasks, "word"), vocabulary), "word")
     kind = dict(docs.dtypes)[key]
     return dealt.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(
         assemble, f"key {kind}, pieces array<int>").withColumnRenamed("key", key)
