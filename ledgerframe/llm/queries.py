@@ -8,6 +8,7 @@ import hashlib
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerframe.llm import (
     chat_format, decontamination, language_id, main_text, near_duplicates,
@@ -79,7 +80,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
                           _words_digest(F.col("passages.text")).alias("kept_sha256"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _words_digest(texts: pa.Array) -> pa.Array:
     """Digest of each text's words joined by single spaces."""
     return pa.array([hashlib.sha256(b" ".join((t.as_py() or "").encode().split())).hexdigest() for t in texts])
