@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.fm_index import FmIndex
-from ledgerframe.llm.skew import join_counted
+from ledgerframe.llm.skew import join_counted, keep_counted
 from ledgerframe.llm.text_arrays import NOT_WHITE, mix, random_words, slices, words
 from ledgerframe.session import scratch_path
 
@@ -233,8 +233,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     spark = docs.sparkSession
     path = scratch_path(spark, "passages")
     source = docs.select(F.xxhash64(key, text).alias("row"), F.col(text).alias("text"))
-    met = _segment_rows(source, window, False).groupBy("anchor").count().where("count > 1").select("anchor")
-    _segment_rows(source, window, True).join(met, "anchor", "left_semi").write.parquet(f"{path}/segments")
+    _segment_rows(source, window, False).groupBy("anchor").count().where("count > 1").write.parquet(f"{path}/anchors")
+    met = spark.read.parquet(f"{path}/anchors")
+    keep_counted(_segment_rows(source, window, True), met, "anchor", "count").write.parquet(f"{path}/segments")
     found = spark.read.parquet(f"{path}/segments")
 
     kinds = found.groupBy("segment").agg(F.count("*").alias("copies"),
