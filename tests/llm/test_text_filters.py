@@ -80,16 +80,16 @@ def test_repeated_passages_match_brute_force(spark):
                   for r in got) == sorted(want)
 
 
-@pytest.mark.parametrize("block_bytes", [1_000_000, 60])
 def test_rows_of_a_common_key_are_kept_once_each(spark):
-    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, 7L, id) AS k", "id").unionByName(
-        spark.createDataFrame([(None, 1), (7, 0)], "k long, id long"))
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1L, id) AS k", "id").unionByName(
+        spark.createDataFrame([(None, 1), (-1, 0)], "k long, id long"))
     table = rows.groupBy("k").count().where("count > 1")
     kept = skew.keep_counted(rows, table, "k", "count").collect()
-    assert sorted(r.id for r in kept) == sorted([0, *range(0, 3000, 3)]) and {r.k for r in kept} == {7}
+    assert sorted(r.id for r in kept) == sorted([0, *range(0, 3000, 3)]) and {r.k for r in kept} == {-1}
     assert skew.keep_counted(rows, table.limit(0), "k", "count").isEmpty()
 
 
+@pytest.mark.parametrize("block_bytes", [1_000_000, 60])
 def test_contamination_is_the_same_in_any_number_of_blocks(spark, block_bytes):
     passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
     items = spark.createDataFrame([(10, passage), (9, "Short, item"), (8, None), (7, " . "), (None, "nameless")], "item_id long, text string")
