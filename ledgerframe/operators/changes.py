@@ -401,3 +401,33 @@ UNION ALL SELECT 'fund_requests', 'from_account_id', count(*) FROM fund_requests
           WHERE from_account_id IN (SELECT id FROM k)
 UNION ALL SELECT 'fund_requests', 'to_account_id', count(*) FROM fund_requests WHERE to_account_id IN (SELECT id FROM k)
 """
+
+
+# Columns that refer to users, banks and transactions, by the table they refer to.
+PARENT_REFERENCES = {
+    "users": [("user_accounts", "user_id"), ("fund_requests", "user_id"), ("password_resets", "user_id"),
+              ("account_openings", "user_id")],
+    "banks": [("accounts", "bank_id"), ("account_openings", "bank_id")],
+    "transfers": [("attachments", "transaction_id")],
+}
+
+
+def rekey_parents(tables: dict[str, DataFrame], offset: int) -> dict[str, DataFrame]:
+    """Add ``offset`` to every id of users, banks and transfers, and to the
+    values that refer to one.  NULLs and references to no row stay.  Each
+    changed column gets a flag ``_changed_<column>``, true on changed rows."""
+    out = {t: tables[t].withColumn("_changed_id", F.col("id").isNotNull()).withColumn("id", F.col("id") + F.lit(offset))
+           for t in PARENT_REFERENCES}
+    for parent, references in PARENT_REFERENCES.items():
+        for table, column in references:
+            flag = f"_changed_{column}"
+            known = tables[parent].select(F.col("id").alias(column)).distinct().withColumn(flag, F.lit(True))
+            df = out.get(table, tables[table]).join(known, column, "left")
+            out[table] = df.withColumn(column, F.when(F.col(flag), F.col(column) + F.lit(offset)).otherwise(F.col(column)))
+    return out
+
+
+REKEY_LEDGER_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{table}' AS "table", '{column}' AS "column", count(*) AS changed FROM {table}
+WHERE {column} IN (SELECT id FROM {parent})"""
+    for parent, references in PARENT_REFERENCES.items() for table, column in [(parent, "id"), *references])

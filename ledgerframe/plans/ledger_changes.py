@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import changes as C
@@ -23,8 +23,8 @@ def reset_passwords(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Write the users table with the winning password changes applied."""
     out = _out(spark, out_dir, "reset_passwords")
     db = LedgerTables(spark, data_dir)
-    C.reset_passwords(db.users, db.password_resets).write.parquet(f"{out}/users")
-    return spark.read.parquet(f"{out}/users")
+    C.reset_passwords(db.users, db.password_resets).write.parquet(f"{out}/users.parquet")
+    return spark.read.parquet(f"{out}/users.parquet")
 
 
 def open_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -38,8 +38,8 @@ def open_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     opened = decided.filter("accepted").join(
         db.account_openings.select("request_id", "user_id", "type", "bank_id"), "request_id")
     db.accounts.unionByName(opened.select(F.col("account_id").alias("id"), "type", "balance", "bank_id")) \
-        .write.parquet(f"{out}/accounts")
-    db.user_accounts.unionByName(opened.select("user_id", "account_id")).write.parquet(f"{out}/user_accounts")
+        .write.parquet(f"{out}/accounts.parquet")
+    db.user_accounts.unionByName(opened.select("user_id", "account_id")).write.parquet(f"{out}/user_accounts.parquet")
     return decided
 
 
@@ -48,9 +48,9 @@ def insert_users(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     accepted rows and the refused ones with their broken rule."""
     out = _out(spark, out_dir, "insert_users")
     accepted, refused = C.insert_users(LedgerTables(spark, data_dir).users)
-    accepted.write.parquet(f"{out}/users")
+    accepted.write.parquet(f"{out}/users.parquet")
     refused.write.parquet(f"{out}/refused")
-    return spark.read.parquet(f"{out}/users")
+    return spark.read.parquet(f"{out}/users.parquet")
 
 
 def ingest_attachments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,8 +58,8 @@ def ingest_attachments(spark: SparkSession, data_dir: str, out_dir: str | None =
     quarantine those whose named transfer is unknown."""
     out = _out(spark, out_dir, "ingest_attachments")
     db = LedgerTables(spark, data_dir)
-    C.ingest_attachments(db.attachments, db.transfers).write.parquet(f"{out}/attachments")
-    linked = spark.read.parquet(f"{out}/attachments")
+    C.ingest_attachments(db.attachments, db.transfers).write.parquet(f"{out}/attachments.parquet")
+    linked = spark.read.parquet(f"{out}/attachments.parquet")
     db.attachments.join(linked.filter(~F.col("linked")).select("id"), "id", "left_semi") \
         .filter(F.col("transaction_id").isNotNull()).write.parquet(f"{out}/quarantine")
     return linked.drop("file")
@@ -75,7 +75,7 @@ def _tables(db: LedgerTables) -> dict[str, DataFrame]:
 
 def _write_cascade(c: C.Cascade, out: str, order: list[str]) -> DataFrame:
     for t in order:
-        c.remaining[t].write.parquet(f"{out}/{t}")
+        c.remaining[t].write.parquet(f"{out}/{t}.parquet")
     return C.removed_counts(c, order)
 
 
@@ -106,7 +106,7 @@ def erase_user(spark: SparkSession, data_dir: str, out_dir: str | None = None, u
     c = C.erase_user(_tables(LedgerTables(spark, data_dir)), history, user_id)
     order = ["users", *CASCADE_TABLES, "balance_history"]
     counts = _write_cascade(c, out, order)
-    left = {t: spark.read.parquet(f"{out}/{t}") for t in order}
+    left = {t: spark.read.parquet(f"{out}/{t}.parquet") for t in order}
     for table, column, parent in (("user_accounts", "user_id", "users"), ("user_accounts", "account_id", "accounts"),
                                   ("transfers", "from_account_id", "accounts"), ("transfers", "to_account_id", "accounts"),
                                   ("attachments", "transaction_id", "transfers"),
@@ -125,8 +125,8 @@ def purge_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     db = LedgerTables(spark, data_dir)
     counts = []
     for table, left in C.purge_transactions(db.transfers, db.attachments, before).items():
-        left.write.parquet(f"{out}/{table}")
-        kept = spark.read.parquet(f"{out}/{table}").count()
+        left.write.parquet(f"{out}/{table}.parquet")
+        kept = spark.read.parquet(f"{out}/{table}.parquet").count()
         counts.append((table, getattr(db, table).count() - kept, kept))
     return spark.createDataFrame(counts, "table string, removed long, kept long")
 
@@ -140,7 +140,7 @@ def add_users(spark: SparkSession, data_dir: str, batch: DataFrame, order: str,
     accepted.write.parquet(f"{out}/added")
     refused.write.parquet(f"{out}/refused")
     added = spark.read.parquet(f"{out}/added")
-    users.unionByName(added).write.parquet(f"{out}/users")
+    users.unionByName(added).write.parquet(f"{out}/users.parquet")
     return added
 
 
@@ -155,9 +155,34 @@ def rekey_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         .withColumn("new", F.col("old") + F.lit(offset))
     new_tables, counts = C.rekey(tables, mapping)
     for t in ["accounts"] + list(C.ACCOUNT_REFERENCES):
-        new_tables[t].write.parquet(f"{out}/{t}")
-    written = {t: spark.read.parquet(f"{out}/{t}") for t in ["accounts"] + list(C.ACCOUNT_REFERENCES)}
+        new_tables[t].write.parquet(f"{out}/{t}.parquet")
+    written = {t: spark.read.parquet(f"{out}/{t}.parquet") for t in ["accounts"] + list(C.ACCOUNT_REFERENCES)}
     stale = C.stale_references(written, mapping).limit(1).collect()
     if stale:
         raise RuntimeError(f"re-keyed tables still refer to old account ids: {stale}")
     return counts
+
+
+def rekey_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                 offset: int = C.REKEY_OFFSET) -> DataFrame:
+    """Renumber users, banks and transactions by ``offset``, carry the new ids
+    into every column that refers to them, write the changed tables, verify
+    that no old id is left, and return the changed rows per column."""
+    out = _out(spark, out_dir, "rekey_ledger")
+    db = LedgerTables(spark, data_dir)
+    old = {t: getattr(db, t) for parent, found in C.PARENT_REFERENCES.items() for t in (parent, *(t for t, _ in found))}
+    counts = []
+    for table, df in C.rekey_parents(old, offset).items():
+        flags = [c for c in df.columns if c.startswith("_changed_")]
+        changed = Observation()
+        df.observe(changed, *[F.count_if(F.coalesce(F.col(c), F.lit(False))).alias(c) for c in flags]) \
+            .select(old[table].columns).write.parquet(f"{out}/{table}.parquet")
+        counts += [(table, c.removeprefix("_changed_"), changed.get[c]) for c in flags]
+    for parent, references in C.PARENT_REFERENCES.items():
+        ids = old[parent].select("id").distinct()
+        gone = ids.join(ids.select(F.col("id") + F.lit(offset)).toDF("id"), "id", "left_anti")
+        for table, column in [(parent, "id"), *references]:
+            left = spark.read.parquet(f"{out}/{table}.parquet").select(F.col(column).alias("id"))
+            if not left.join(gone, "id", "left_semi").isEmpty():
+                raise RuntimeError(f"{table}.{column} still holds old ids of {parent}")
+    return spark.createDataFrame(counts, "table string, column string, changed long")

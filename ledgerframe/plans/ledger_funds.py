@@ -15,7 +15,7 @@ from ledgerframe.sources import LedgerTables
 def _write_accounts(db: LedgerTables, legs: DataFrame, out: str, history: bool, changed_only: bool = True) -> None:
     balances = P.posted_balances(db.accounts, legs)
     db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
-        .write.parquet(f"{out}/accounts")
+        .write.parquet(f"{out}/accounts.parquet")
     if history:
         P.history_rows(legs, changed_only=changed_only).write.parquet(f"{out}/account_balance_history")
 

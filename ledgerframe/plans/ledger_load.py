@@ -47,7 +47,7 @@ def load_bank_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     Under ``out_dir`` (a new folder under the shared checkpoint root when not
     given) it writes ``staged/<table>`` (every distinct row with its broken
-    rules), ``clean/<table>`` (the kept rows, clustered) and ``quarantine``
+    rules), ``clean/<table>.parquet`` (the kept rows, clustered) and ``quarantine``
     (table, key, rule of each quarantined row and rule).
     """
     out = (out_dir or scratch_path(spark, "load_bank_tables")).rstrip("/")
@@ -60,7 +60,7 @@ def load_bank_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
         flag_rows(tables, table).write.parquet(staged_path)
         staged = spark.read.parquet(staged_path)
         kept = staged.filter(F.size("_rules") == 0).drop("_key", "_rules")
-        write_clustered(kept, table, f"{out}/clean/{table}")
+        write_clustered(kept, table, f"{out}/clean/{table}.parquet")
         quarantine_parts.append(
             staged.filter(F.size("_rules") > 0)
             .select(F.lit(table).alias("table"), F.col("_key").alias("key"), F.explode("_rules").alias("rule")))

@@ -43,8 +43,8 @@ def run_post_payments(spark: SparkSession, data_dir: str, out_dir: str | None =
     db = LedgerTables(spark, data_dir)
     balances = P.posted_balances(db.accounts, screen_requests(spark, data_dir).legs)
     db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
-        .write.parquet(f"{out}/accounts")
-    return spark.read.parquet(f"{out}/accounts").select("id", "balance")
+        .write.parquet(f"{out}/accounts.parquet")
+    return spark.read.parquet(f"{out}/accounts.parquet").select("id", "balance")
 
 
 def run_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def write_posting(db: LedgerTables, s: P.Settlement, out: str) -> None:
     decision."""
     balances = P.posted_balances(db.accounts, s.legs)
     db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
-        .write.parquet(f"{out}/accounts")
+        .write.parquet(f"{out}/accounts.parquet")
     P.history_rows(s.legs).write.parquet(f"{out}/account_balance_history")
     s.decisions.filter(~F.col("accepted")).write.parquet(f"{out}/rejected")
     s.decisions.write.parquet(f"{out}/decisions")
@@ -114,7 +114,7 @@ def insert_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
         (last + F.col("_nth")).alias("id"), F.col("id").alias("request_id"), "date", "description", "amount",
         "from_account_id", "to_account_id").write.parquet(f"{out}/inserted")
     inserted = spark.read.parquet(f"{out}/inserted")
-    db.transfers.unionByName(inserted.drop("request_id")).write.parquet(f"{out}/transfers")
+    db.transfers.unionByName(inserted.drop("request_id")).write.parquet(f"{out}/transfers.parquet")
     return inserted
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerframe.sources.schemas import TABLE_SCHEMAS
@@ -12,14 +13,26 @@ from ledgerframe.sources.schemas import TABLE_SCHEMAS
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
 
+    ``data_dir`` may list folders, separated by commas: the table comes from the
+    first that has it.  So a job that runs after others names their output
+    folders, newest first, and then the folder of the tables they left as they
+    were.
+
     Declaring the schema skips inference and pins the types (money stays
     DECIMAL(12,2), times stay zone-less) whatever the writer used; Catalyst
-    still prunes columns and pushes filters into the Parquet scan.
+    still prunes columns and pushes filters into the Parquet scan.  Accounts
+    keep the type of their file, since posted balances may need more digits.
     """
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    schema = TABLE_SCHEMAS.get(name)
+    schema = None if name == "accounts" else TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    *newer, last = [f"{folder.strip().rstrip('/')}/{name}.parquet" for folder in data_dir.split(",")]
+    for path in newer:
+        try:
+            return reader.parquet(path)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return reader.parquet(last)
 
 
 class LedgerTables:

@@ -33,7 +33,7 @@ def test_change_matches_sql(spark, job, sql, folder, tmp_path):
 def test_cascade_leaves_no_orphans(spark, odd_dir, tmp_path):
     out = tmp_path / "out"
     LC.delete_bank(spark, odd_dir, str(out)).collect()
-    read = {t: spark.read.parquet(str(out / t)) for t in ("banks", "accounts", "user_accounts", "transfers",
+    read = {t: spark.read.parquet(str(out / f"{t}.parquet")) for t in ("banks", "accounts", "user_accounts", "transfers",
                                                            "attachments")}
     assert read["accounts"].filter("bank_id = 1").count() == 0
     gone = duck_for(odd_dir).execute("SELECT id FROM accounts WHERE bank_id = 1").fetchall()
@@ -70,8 +70,8 @@ def test_rekey_keeps_row_counts(spark, sf001_dir, tmp_path):
     con = duck_for(sf001_dir)
     for t in ("accounts", "user_accounts", "transfers", "payment_requests", "fund_requests"):
         want = con.execute(f"SELECT count(*) FROM {t}").fetchall()[0][0]
-        assert spark.read.parquet(str(tmp_path / "k" / t)).count() == want
-    assert spark.read.parquet(str(tmp_path / "k" / "accounts")).agg({"id": "min"}).first()[0] > C.REKEY_OFFSET
+        assert spark.read.parquet(str(tmp_path / "k" / f"{t}.parquet")).count() == want
+    assert spark.read.parquet(str(tmp_path / "k" / "accounts.parquet")).agg({"id": "min"}).first()[0] > C.REKEY_OFFSET
 
 
 def test_password_never_in_report(spark, sf001_dir, tmp_path):

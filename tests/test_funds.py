@@ -32,7 +32,7 @@ def test_fund_jobs_equal_serial_replay(spark, folder, job, kinds, tmp_path):
     accounts, (decisions, balances) = _replay(path, kinds)
     got = {r["id"]: (r["accepted"], r["reason"]) for r in job(spark, path, str(tmp_path / "out")).collect()}
     assert got == decisions
-    written = {r["id"]: r["balance"] for r in spark.read.parquet(str(tmp_path / "out" / "accounts")).collect()}
+    written = {r["id"]: r["balance"] for r in spark.read.parquet(str(tmp_path / "out" / "accounts.parquet")).collect()}
     assert written == balances
     assert all(v >= 0 for k, v in written.items() if accounts[k] is not None and accounts[k] >= 0)
 

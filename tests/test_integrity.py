@@ -91,25 +91,25 @@ def test_loader_counts_add_up(spark, odd_dir, tmp_path):
         row = summary[table]
         assert row["rows_read"] == read
         assert row["rows_kept"] + row["rows_quarantined"] == distinct
-        kept = spark.read.parquet(f"{out}/clean/{table}")
+        kept = spark.read.parquet(f"{out}/clean/{table}.parquet")
         assert kept.count() == row["rows_kept"]
-    clean_users = spark.read.parquet(f"{out}/clean/users")
+    clean_users = spark.read.parquet(f"{out}/clean/users.parquet")
     assert clean_users.filter("first_name IS NULL OR age < 0").count() == 0
-    clean_accounts = spark.read.parquet(f"{out}/clean/accounts")
+    clean_accounts = spark.read.parquet(f"{out}/clean/accounts.parquet")
     assert {r["type"] for r in clean_accounts.select("type").distinct().collect()} <= set(S.ACCOUNT_TYPES)
 
 
 def test_loader_lays_out_tables_for_their_filters(spark, sf001_dir, tmp_path):
     out = str(tmp_path / "load")
     load_bank_tables(spark, sf001_dir, out).collect()
-    years = sorted(p.name for p in (tmp_path / "load" / "clean" / "transfers").iterdir() if p.name.startswith("year="))
+    years = sorted(p.name for p in (tmp_path / "load" / "clean" / "transfers.parquet").iterdir() if p.name.startswith("year="))
     assert years and all(y[5:].isdigit() for y in years)
-    types = [p.name for p in (tmp_path / "load" / "clean" / "accounts").iterdir() if p.name.startswith("type=")]
+    types = [p.name for p in (tmp_path / "load" / "clean" / "accounts.parquet").iterdir() if p.name.startswith("type=")]
     assert types
-    one_year = spark.read.parquet(f"{out}/clean/transfers").filter("year = 2023")
+    one_year = spark.read.parquet(f"{out}/clean/transfers.parquet").filter("year = 2023")
     plan = one_year._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(year" in plan and "= 2023)" in plan
     # Within each file the rows follow the sort order of the layout.
-    for f in (tmp_path / "load" / "clean" / "transfers").glob("year=*/*.parquet"):
+    for f in (tmp_path / "load" / "clean" / "transfers.parquet").glob("year=*/*.parquet"):
         dates = [r.date for r in spark.read.parquet(str(f)).select("date").collect()]
         assert dates == sorted(dates)

@@ -10,6 +10,7 @@ import pytest
 
 from ledgerframe.operators import changes as C
 from ledgerframe.operators import market as M
+from ledgerframe.plans import bank_reports as BR
 from ledgerframe.plans import ledger_changes as LC
 from ledgerframe.plans import ledger_posting as LP
 from ledgerframe.plans import market_features as MF
@@ -30,8 +31,8 @@ def test_recorded_payments_equal_serial_replay(spark, odd_dir, tmp_path):
     assert [(r.id, r.request_id, r.date, r.amount, r.from_account_id, r.to_account_id) for r in got] == [
         (last + n, r[0], r[1], Decimal(r[2]), r[3], r[4]) for n, r in enumerate(accepted, 1)]
     old = con.execute("SELECT count(*) FROM transfers").fetchone()[0]
-    assert spark.read.parquet(str(tmp_path / "out" / "transfers")).count() == old + len(got)
-    assert {r.id: r.balance for r in spark.read.parquet(str(tmp_path / "out" / "accounts")).collect()} == balances
+    assert spark.read.parquet(str(tmp_path / "out" / "transfers.parquet")).count() == old + len(got)
+    assert {r.id: r.balance for r in spark.read.parquet(str(tmp_path / "out" / "accounts.parquet")).collect()} == balances
 
 
 def test_statements_chain_from_opening_to_posted_balance(spark, sf001_dir):
@@ -59,11 +60,11 @@ def test_erased_user_leaves_nothing(spark, odd_dir, tmp_path):
     removed = {r.table: r.removed for r in LC.erase_user(spark, odd_dir, str(tmp_path / "out")).collect()}
     con = duck_for(odd_dir)
     for table, count in removed.items():
-        kept = spark.read.parquet(str(tmp_path / "out" / table)).count()
+        kept = spark.read.parquet(str(tmp_path / "out" / f"{table}.parquet")).count()
         if table != "balance_history":
             assert kept + count == con.execute(f"SELECT count(*) FROM {table}").fetchone()[0]
     assert removed["users"] == 1
-    assert spark.read.parquet(str(tmp_path / "out" / "user_accounts")).where("user_id = 1").isEmpty()
+    assert spark.read.parquet(str(tmp_path / "out" / "user_accounts.parquet")).where("user_id = 1").isEmpty()
 
 
 def test_stream_history_equals_replay_in_arrival_order(spark, sf001_dir, tmp_path):
@@ -79,3 +80,31 @@ def test_stream_history_equals_replay_in_arrival_order(spark, sf001_dir, tmp_pat
 def test_chosen_tickers(spark, sf001_dir):
     sql = f"SELECT * FROM ({M.SCAN_PRICES_SQL}) WHERE ticker IN ('GOOG', 'ZZAAA', 'ZZAAC')"
     assert_same_rows(MF.run_scan_prices_for_tickers(spark, sf001_dir), duck_for(sf001_dir), sql)
+
+
+def test_jobs_read_what_earlier_jobs_wrote(spark, sf001_dir, tmp_path):
+    posted, deleted = str(tmp_path / "posted"), str(tmp_path / "deleted")
+    balance = {r.id: r.balance for r in LP.run_post_payments(spark, sf001_dir, posted).collect()}
+    LC.delete_accounts(spark, f"{posted},{sf001_dir}", deleted, ids=(2,)).collect()
+    top = BR.run_top_users_by_balance(spark, f"{deleted},{posted},{sf001_dir}").collect()
+
+    del balance[2]
+    con = duck_for(sf001_dir)
+    total: dict[int, Decimal] = {}
+    for user, account in con.execute("SELECT DISTINCT user_id, account_id FROM user_accounts").fetchall():
+        if account in balance:
+            total[user] = total.get(user, Decimal(0)) + (balance[account] or 0)
+    assert [r.total_balance for r in top] == sorted(total.values(), reverse=True)[:len(top)] and top
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_renumbered_ledger_keeps_its_references(spark, tmp_path, folder):
+    path, out = os.path.join(data_root(), folder), str(tmp_path / "out")
+    assert_same_rows(LC.rekey_ledger(spark, path, out), duck_for(path), C.REKEY_LEDGER_SQL)
+    for parent, references in C.PARENT_REFERENCES.items():
+        for table, column in references:
+            matched = (f"SELECT count(*) FROM {{0}} c WHERE c.{column} IN (SELECT id FROM {{1}})")
+            old = duck_for(path).execute(matched.format(table, parent)).fetchone()[0]
+            new = duck_for(path).execute(matched.format(
+                f"'{out}/{table}.parquet/*.parquet'", f"'{out}/{parent}.parquet/*.parquet'")).fetchone()[0]
+            assert old == new

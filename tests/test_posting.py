@@ -71,7 +71,7 @@ def test_transfer_log_equals_serial_replay(spark, folder, tmp_path):
     got = {r["id"]: (r["accepted"], r["reason"]) for r in
            LP.post_transfer_log(spark, path, str(tmp_path / "out")).collect()}
     assert got == decisions
-    written = {r["id"]: r["balance"] for r in spark.read.parquet(str(tmp_path / "out" / "accounts")).collect()}
+    written = {r["id"]: r["balance"] for r in spark.read.parquet(str(tmp_path / "out" / "accounts.parquet")).collect()}
     assert written == balances
     known = [v for v in accounts.values() if v is not None]
     assert sum(v for k, v in written.items() if accounts[k] is not None) == sum(known)
