@@ -112,7 +112,7 @@ def _cut_out(asked: DataFrame, window: int) -> DataFrame:
                         first = s["start"] + k
                         n = 1 if s["many"] else s["n"]
                         piece = line[own.start[first] : own.end[first + n + window - 2]]
-                        group = hash(piece) if s["many"] else s["anchor"]
+                        group = hash(b" ".join(piece.split())) if s["many"] else s["anchor"]
                         out.append((group, s["segment"], k, n, min(s["copies"], 2), piece))
             columns = list(zip(*out)) if out else [[]] * 6
             yield pa.record_batch([pa.array(c, type=t) for c, t in zip(columns, [pa.int64()] * 5 + [pa.binary()])],
@@ -218,7 +218,7 @@ def _without(text: Column, cuts: Column) -> Column:
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = WINDOW,
-                             into: str = "passages") -> DataFrame:
+                             into: str = "passages", many_segments: int = MANY_SEGMENTS) -> DataFrame:
     """``docs`` with one more column, a struct of ``text`` (the document
     without repeated passages), ``n_words`` and ``n_removed``.
 
@@ -228,7 +228,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     white space and compared unchanged.  White space around kept words stays.
     Texts shorter than a window, empty and null ones are returned unchanged.
     Repeated rows are copies of each other, so they lose what a window covers.
-    An input column named like ``into`` is replaced.
+    An input column named like ``into`` is replaced.  Anchors with more than
+    ``many_segments`` different segments are spread over several tasks; the
+    result is the same for any number.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "passages")
@@ -242,7 +244,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                                          F.min(F.struct("row", "start", "n", "anchor")).alias("at"))
     kinds.select("segment", "copies", "at.*").write.parquet(f"{path}/kinds")
     kinds = spark.read.parquet(f"{path}/kinds")
-    crowded = kinds.groupBy("anchor").agg((F.count("*") > MANY_SEGMENTS).alias("many"))
+    crowded = kinds.groupBy("anchor").agg((F.count("*") > many_segments).alias("many"))
     wanted = kinds.join(crowded, "anchor").groupBy("row").agg(
         F.collect_list(F.struct("start", "n", "anchor", "segment", "copies", "many")).alias("wanted"))
     pieces = _cut_out(source.join(wanted, "row").select("text", "wanted"), window)

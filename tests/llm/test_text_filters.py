@@ -61,8 +61,20 @@ def test_dropping_near_duplicates_keeps_columns_and_one_of_each(spark):
     assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 3]
 
 
-def test_repeated_passages_match_brute_force(spark):
+@pytest.fixture
+def many_tasks(spark):
+    """Small shuffles keep all their tasks, as large ones do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+@pytest.mark.parametrize("many_segments", [substring_dedup.MANY_SEGMENTS, 3, 0])
+def test_repeated_passages_match_brute_force(spark, many_tasks, many_segments):
     rows, window = made_up(40), 12
+    # a passage of little more than a window, with other white space and between other words each time
+    rows += [(900 + k, " ".join(f"l{k}{i}" for i in range(12)) + white + white.join("abcdefghijklm") + white
+              + " ".join(f"r{k}{i}" for i in range(12)), 7) for k, white in enumerate([" ", "  ", "\n", "\t "])]
     split = [(t or "").split() for _, t, _ in rows]
     count = {}
     for w in split:
@@ -75,7 +87,8 @@ def test_repeated_passages_match_brute_force(spark):
             if count[tuple(w[k : k + window])] > 1:
                 gone[k : k + window] = [True] * window
         want.append((str(key), len(w), sum(gone), " ".join(x for x, g in zip(w, gone) if not g)))
-    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, DOCS), window=window).collect()
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, DOCS), window=window,
+                                                   many_segments=many_segments).collect()
     assert sorted((str(r.doc_id), r.passages.n_words, r.passages.n_removed, " ".join((r.passages.text or "").split()))
                   for r in got) == sorted(want)
 
