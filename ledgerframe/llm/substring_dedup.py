@@ -7,6 +7,10 @@ Neighbouring windows with one anchor form a segment; segments are dealt out by
 anchor, each task builds compressed full-text indexes over its segments and
 asks them by backward search which windows occur again.  Equal segments are
 one entry with a count, so passages that many documents share stay small.
+
+An anchor with very many different segments would fill a task.  The windows of
+its segments are counted by content instead, with map-side sums, so that a
+notice in every document costs a task one row per content.
 """
 
 from __future__ import annotations
@@ -98,22 +102,25 @@ def _segment_rows(docs: DataFrame, window: int, full: bool) -> DataFrame:
 
 
 def _cut_out(asked: DataFrame, window: int) -> DataFrame:
-    """The words of asked segments (text, wanted: start, n, anchor, segment,
-    copies, many) as rows.  Segments of crowded anchors leave as single
-    windows, each grouped by its own content."""
+    """Asked segments (text, wanted: start, n, anchor, segment, copies, many)
+    with their words, placed by anchor.  Segments of crowded anchors leave as
+    single windows without words, placed by a hash of their content."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             out = []
-            for text, wanted in zip(b.column(0), b.column(1)):
+            for text, wanted in zip(b.column(0), b.column(1).to_pylist()):
                 line = text.as_py().encode()
                 own = words(pa.array([line]), NOT_WHITE)
-                for s in wanted.as_py():
-                    for k in range(s["n"] if s["many"] else 1):
-                        first = s["start"] + k
-                        n = 1 if s["many"] else s["n"]
+                if any(s["many"] for s in wanted):
+                    begin = np.arange(len(own.start) - window + 1)
+                    content = Sequences(own.hashes()).run(begin, begin + window).view(np.int64)
+                for s in wanted:
+                    first, n, copies = s["start"], s["n"], min(s["copies"], 2)
+                    if s["many"]:
+                        out += [(content[first + k], s["segment"], k, 1, copies, None) for k in range(n)]
+                    else:
                         piece = line[own.start[first] : own.end[first + n + window - 2]]
-                        group = hash(b" ".join(piece.split())) if s["many"] else s["anchor"]
-                        out.append((group, s["segment"], k, n, min(s["copies"], 2), piece))
+                        out.append((s["anchor"], s["segment"], 0, n, copies, piece))
             columns = list(zip(*out)) if out else [[]] * 6
             yield pa.record_batch([pa.array(c, type=t) for c, t in zip(columns, [pa.int64()] * 5 + [pa.binary()])],
                                   names=["place", "segment", "offset", "n", "copies", "words"])
@@ -121,6 +128,15 @@ def _cut_out(asked: DataFrame, window: int) -> DataFrame:
     return asked.mapInArrow(cut, "place long, segment long, offset long, n long, copies long, words binary")
 
 
+def _count_windows(windows: DataFrame, window: int, path: str) -> DataFrame:
+    """(segment, from, to): word ranges of the single ``windows`` whose content
+    occurs at least twice.  The counts are written to ``path``."""
+    counts = windows.groupBy("place").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
+    counts.where("copies > 1").select("place", "rows").write.parquet(path)
+    again = join_counted(windows.select("place", "segment", "offset"), windows.sparkSession.read.parquet(path), "place", "rows")
+    return again.select("segment", F.col("offset").alias("from"), (F.col("offset") + window).alias("to"))
+
+
 def repeated_windows(pieces: pa.Array, n: np.ndarray, copies: np.ndarray, window: int) -> list[np.ndarray]:
     """For every piece, which of its ``n`` windows occur at least twice among
     all pieces; a piece with ``copies`` of 2 counts twice.
@@ -158,9 +174,9 @@ def _search(pieces: DataFrame, window: int) -> DataFrame:
         marks = repeated_windows(pa.array(rows["words"], type=pa.binary()), rows["n"].to_numpy(),
                                  rows["copies"].to_numpy(), window)
         out = []
-        for segment, offset, mark in zip(rows["segment"], rows["offset"], marks):
+        for segment, mark in zip(rows["segment"], marks):
             change = np.flatnonzero(np.diff(np.concatenate(([False], mark, [False]))))
-            out += [(segment, offset + a, offset + b + window - 1) for a, b in zip(change[::2], change[1::2])]
+            out += [(segment, a, b + window - 1) for a, b in zip(change[::2], change[1::2])]
         columns = list(zip(*out)) if out else [[]] * 3
         return pa.record_batch([pa.array(c, type=pa.int64()) for c in columns], names=["segment", "from", "to"])
 
@@ -229,8 +245,8 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     Texts shorter than a window, empty and null ones are returned unchanged.
     Repeated rows are copies of each other, so they lose what a window covers.
     An input column named like ``into`` is replaced.  Anchors with more than
-    ``many_segments`` different segments are spread over several tasks; the
-    result is the same for any number.
+    ``many_segments`` different segments have their windows counted one by one;
+    the result is the same for any number.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "passages")
@@ -244,12 +260,15 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
                                          F.min(F.struct("row", "start", "n", "anchor")).alias("at"))
     kinds.select("segment", "copies", "at.*").write.parquet(f"{path}/kinds")
     kinds = spark.read.parquet(f"{path}/kinds")
-    crowded = kinds.groupBy("anchor").agg((F.count("*") > many_segments).alias("many"))
-    wanted = kinds.join(crowded, "anchor").groupBy("row").agg(
+    # at most one anchor for every ``many_segments`` segments
+    crowded = kinds.groupBy("anchor").count().where(F.col("count") > many_segments).select("anchor", F.lit(True).alias("many"))
+    wanted = kinds.join(F.broadcast(crowded), "anchor", "left").groupBy("row").agg(
         F.collect_list(F.struct("start", "n", "anchor", "segment", "copies", "many")).alias("wanted"))
-    pieces = _cut_out(source.join(wanted, "row").select("text", "wanted"), window)
-    _search(pieces, window).groupBy("segment").agg(F.collect_list(F.struct("from", "to")).alias("covered")).write.parquet(
-        f"{path}/covered")
+    _cut_out(source.join(wanted, "row").select("text", "wanted"), window).write.parquet(f"{path}/pieces")
+    pieces = spark.read.parquet(f"{path}/pieces")
+    ranges = _search(pieces.where("words IS NOT NULL"), window).unionByName(
+        _count_windows(pieces.where("words IS NULL"), window, f"{path}/windows"))
+    ranges.groupBy("segment").agg(F.collect_list(F.struct("from", "to")).alias("covered")).write.parquet(f"{path}/covered")
     covered = spark.read.parquet(f"{path}/covered").join(kinds.select("segment", "copies"), "segment")
 
     cuts = join_counted(found.select("segment", "row", "start"), covered, "segment", "copies")

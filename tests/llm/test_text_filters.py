@@ -93,6 +93,21 @@ def test_repeated_passages_match_brute_force(spark, many_tasks, many_segments):
                   for r in got) == sorted(want)
 
 
+def test_a_notice_in_every_text_does_not_fill_one_index(spark, monkeypatch):
+    around = lambda side, k: " ".join(f"{side}{k}x{i}" for i in range(12))
+    rows = [(k, f"{around('l', k)} a b c d e f g h i j k l m {around('r', k)}", 0) for k in range(60)]
+    search, largest = substring_dedup._search, []
+
+    def watched(pieces, window):
+        largest.append(pieces.groupBy("place").count().agg(F.max("count")).first()[0] or 0)
+        return search(pieces, window)
+
+    monkeypatch.setattr(substring_dedup, "_search", watched)
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(rows, DOCS), window=12, many_segments=5).collect()
+    assert {r.passages.n_removed for r in got} == {13} and len(got) == 60
+    assert len(largest) == 1 and largest[0] <= 5
+
+
 def test_rows_of_a_common_key_are_kept_once_each(spark):
     rows = spark.range(3000).selectExpr("IF(id % 3 = 0, -1L, id) AS k", "id").unionByName(
         spark.createDataFrame([(None, 1), (-1, 0)], "k long, id long"))
