@@ -26,8 +26,12 @@ from ledgerframe.llm.text_arrays import slices
 
 FRAME, MAIN, BOILERPLATE = 0, 1, 2
 
-#: Elements whose content is never text of the page.
-_HIDDEN = {"script", "style", "title", "noscript", "template", "iframe", "textarea", "select", "svg", "object", "button"}
+#: Elements whose content is never text of the page: those that hold plain
+#: characters up to their end tag, and those that hold elements.
+_RAW = {"script", "style", "title", "iframe", "textarea"}
+_HIDDEN = {"noscript", "template", "select", "svg", "object", "button"}
+#: On the stack: text counts; it is hidden; it is hidden up to the next block.
+_SHOWN, _CLOSED, _UNCLOSED = 0, 1, 2
 _KINDS = [
     {"nav", "header", "footer", "aside", "form", "menu", "dialog", "fieldset"}, {"article", "main"},
     {"p", "pre", "blockquote", "figure", "figcaption", "address", "details", "summary"},
@@ -49,6 +53,17 @@ _WORD = re.compile(r"[a-z]+")
 _LABEL = re.compile(r'data-label="(\d)"')
 
 
+def _closed(source: str, tag: str) -> set[int]:
+    """Where the elements named ``tag`` begin that have an end tag of their own."""
+    begun, closed = [], set()
+    for m in re.compile(f"<(/?){tag}(?![a-z0-9:-])", re.IGNORECASE).finditer(source):
+        if not m[1]:
+            begun.append(m.start())
+        elif begun:
+            closed.add(begun.pop())
+    return closed
+
+
 class Page:
     """Block elements in page order, and the text blocks with their element."""
 
@@ -57,7 +72,8 @@ class Page:
         self.chars, self.linked, self.tags, self.begin = [0], [0], [1], [0]
         self.label = [FRAME]
         self.blocks: list[tuple[int, str]] = []
-        stack: list[tuple[str, int]] = [("", 0)]
+        stack: list[tuple[str, int, int]] = [("", 0, _SHOWN)]
+        closed: dict[str, set[int]] = {}
         line: list[str] = []
         links, at = 0, 0
 
@@ -68,6 +84,8 @@ class Page:
                 self.blocks.append((stack[-1][1], text))
 
         def add(text: str) -> None:
+            if stack[-1][2]:
+                return
             line.append(text)
             size = len(text)
             self.chars[stack[-1][1]] += size
@@ -81,23 +99,38 @@ class Page:
             if not m[2]:
                 continue
             tag = m[2].lower()
-            if tag in _HIDDEN:
+            if tag in _RAW:
                 if not m[1] and not m[3].endswith("/"):
                     end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(source, at)
                     at = end.end() if end else len(source)
-            elif tag not in _KIND:
+            elif tag in _HIDDEN and not m[1]:
+                if not m[3].endswith("/"):
+                    if tag not in closed:
+                        closed[tag] = _closed(source, tag)
+                    stack.append((tag, stack[-1][1], _CLOSED if m.start() in closed[tag] else _UNCLOSED))
+            elif tag not in _KIND and tag not in _HIDDEN:
+                if stack[-1][2]:
+                    continue
                 self.tags[stack[-1][1]] += 1
                 if tag == "a":
                     links = 0 if m[1] else 1
                 elif tag == "br":
                     line.append(" ")
             elif m[1]:
-                if any(tag == t for t, _ in stack):
-                    flush()
+                state = next((s for t, _, s in reversed(stack) if t == tag), None)
+                if state is not None:
+                    if state == _SHOWN:
+                        flush()
+                        links = 0
                     while stack.pop()[0] != tag:
                         pass
-                    links = 0
             else:
+                while stack[-1][2] == _UNCLOSED:
+                    stack.pop()
+                if stack[-1][2]:
+                    if tag not in _VOID:
+                        stack.append((tag, stack[-1][1], _CLOSED))
+                    continue
                 flush()
                 links = 0
                 if stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(tag, ()):
@@ -108,7 +141,7 @@ class Page:
                     continue
                 found = [w for a in _ATTRIBUTE.findall(m[3]) for w in _WORD.findall("".join(a).lower())] if m[3] else []
                 up = stack[-1][1]
-                stack.append((tag, len(self.kind)))
+                stack.append((tag, len(self.kind), _SHOWN))
                 self.kind.append(_KIND[tag])
                 self.parent.append(up)
                 self.depth.append(self.depth[up] + 1)

@@ -64,6 +64,13 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert got == {1: "Head &amp; line\n\nFirst part goes on.\n\nSecond.", 2: "", 3: ""}
 
 
+def test_hidden_elements_without_end_tag_hide_only_themselves():
+    texts = lambda source: [t for _, t in main_text.Page(source).blocks]
+    assert texts("<nav><button>Menu</nav><article><p>Text</article>") == ["Text"]
+    assert texts("<body><button>Menu<article><p>Text</article><button><div>Top</div></button><p>End") == ["Text", "End"]
+    assert texts("<p>One <svg><title>t</title><text>x</text></svg>two <select><option>a</select>three<object><p>no</p></object>") == ["One two three"]
+
+
 def test_pieces_decode_to_the_same_text(spark):
     texts = ["the house", " two  blanks ", "line\nbreak\r\n", "▁mark 漢字 \U0001f600 \x00", "x" * 130 + "é" * 70, "", None, "the house"]
     docs = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
