@@ -138,9 +138,8 @@ def _link(members: DataFrame, size: int, percent: int, *keys: str) -> DataFrame:
     def unit(table: pa.Table) -> pa.Table:
         line, first = shingle_sets(table["text"].combine_chunks(), size)
         ids = table["id"].to_numpy()
-        # an id that appears twice in the documents table also brings other texts
-        right = np.flatnonzero(set_numbers(line, first) == ids)
-        right = right[np.unique(ids[right], return_index=True)[1]]
+        # repeated rows bring their text again
+        right = np.unique(ids, return_index=True)[1]
         n = np.diff(first)[right]
         at = np.repeat(first[right], n) + np.arange(int(n.sum())) - np.repeat(np.cumsum(n) - n, n)
         root = linked(line[at], np.concatenate(([0], np.cumsum(n))), percent)
@@ -171,9 +170,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
      .select("key", "row", "bytes", "s.*").write.parquet(f"{path}/sketches"))
     sketches = spark.read.parquet(f"{path}/sketches")
     full = sketches.where("n > 0 AND key IS NOT NULL")
-    (full.groupBy("id").agg(F.min("key").alias("key"), F.count("*").alias("copies"), F.max("bytes").alias("bytes"),
+    (full.groupBy("id").agg(F.min(F.struct("key", "row")).alias("at"), F.count("*").alias("copies"), F.max("bytes").alias("bytes"),
                             F.first("lefts").alias("lefts"), F.first("rights").alias("rights"))
-     .write.parquet(f"{path}/nodes"))
+     .select("id", "at.*", "copies", "bytes", "lefts", "rights").write.parquet(f"{path}/nodes"))
     nodes = spark.read.parquet(f"{path}/nodes")
 
     tables = (nodes.select("id", "rights", F.explode("lefts").alias("l"))
@@ -190,8 +189,9 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     dealt = members.join(slices_of, "centre").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     dealt = dealt.where("id <> centre").unionByName(
         dealt.where("id = centre").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))))
-    needed = members.select("id").distinct().join(nodes.select("id", "key"), "id")
-    (source.join(needed, "key").select("id", "text").join(dealt, "id")
+    needed = members.select("id").distinct().join(nodes.select("id", "key", "row"), "id")
+    # a key may stand at several texts
+    (source.withColumn("row", F.xxhash64("key", "text")).join(needed, ["key", "row"]).select("id", "text").join(dealt, "id")
      .write.parquet(f"{path}/members"))
     members = spark.read.parquet(f"{path}/members")
     _link(members, size, percent, "centre", "part").write.parquet(f"{path}/links")

@@ -55,6 +55,20 @@ def test_near_duplicates_match_brute_force(spark):
             assert (r.n_shingles, r.component_id, r.kept) == (len(sets[r.doc_id]), root[r.doc_id], root[r.doc_id] == r.doc_id)
 
 
+def test_each_set_is_compared_by_its_own_text_where_a_key_repeats(spark, monkeypatch):
+    one, two = (" ".join(f"{side}{k}" for k in range(40)) for side in "ab")
+    link, most = near_duplicates._link, []
+
+    def watched(members, *settings):
+        most.append(members.groupBy("id").agg(F.count_distinct("text").alias("n")).agg(F.max("n")).first()[0] or 0)
+        return link(members, *settings)
+
+    monkeypatch.setattr(near_duplicates, "_link", watched)
+    docs = spark.createDataFrame([(1, one, 0), (1, two, 0), (2, f"{one} x", 0), (3, f"{two} x", 0)], DOCS)
+    got = near_duplicates.near_duplicate_groups(docs, size=2).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(1, 1), (2, 1), (3, 1)} and max(most) == 1
+
+
 def test_dropping_near_duplicates_keeps_columns_and_one_of_each(spark):
     docs = spark.createDataFrame([(1, "a b c d e f g", 0), (2, "A b c d e f g", 0), (2, "A b c d e f g", 0), (3, "other", None)], DOCS)
     left = near_duplicates.drop_near_duplicates(docs)
