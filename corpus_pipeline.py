@@ -37,9 +37,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of ten words of a benchmark item.  Items
+    with fewer words drop nothing: a clean text may well hold "yes" or "Paris"."""
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    found = decontamination.mark_contamination(docs, items, into="_hits")
+    found = decontamination.mark_contamination(docs, items, into="_hits", shortest=decontamination.WINDOW)
     return found.where("_hits.n_hit = 0").select(docs.columns)
 
 

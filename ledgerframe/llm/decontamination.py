@@ -48,11 +48,13 @@ def _symbol(k: int) -> str:
 class ItemMatcher:
     """The automaton over one block of items."""
 
-    def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int):
+    def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int, shortest: int = 1):
         self.symbol: dict[bytes, str] = {}
         patterns: dict[str, set[str]] = {}
         for item, text in items:
             found = normal_words(text)
+            if len(found) < shortest:
+                continue
             line = "".join([self.symbol.setdefault(w, _symbol(len(self.symbol))) for w in found])
             for k in range(max(1, len(line) - window + 1) if line else 0):
                 patterns.setdefault(line[k : k + window], set()).update([] if item is None else [item])
@@ -95,10 +97,10 @@ def _spans(text: str, runs: list[list[int]]) -> list[dict[str, int]]:
     return [{"start": starts[a], "end": ends[b - 1]} for a, b in runs]
 
 
-def _scan_column(text: Column, items: Broadcast, window: int) -> Column:
+def _scan_column(text: Column, items: Broadcast, window: int, shortest: int) -> Column:
     @F.arrow_udf(SCHEMA)
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = built_once(items, f"item matcher {window}", lambda block: ItemMatcher(block, window))
+        matcher = built_once(items, f"item matcher {window} {shortest}", lambda block: ItemMatcher(block, window, shortest))
         for batch in batches:
             rows = []
             for value in batch:
@@ -137,7 +139,7 @@ def _hit_words(text: Column, hits: Column) -> Column:
 
 def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id",
                        item_text: str = "text", window: int = WINDOW, block_bytes: int = BLOCK_BYTES,
-                       into: str = "contamination") -> DataFrame:
+                       into: str = "contamination", shortest: int = 1) -> DataFrame:
     """``docs`` with one more column: a struct of ``n_words``, ``n_hit`` (words
     inside an occurrence of any window), ``items`` (sorted ids, as strings, of
     the items with an occurring window) and ``spans`` (character ranges of the
@@ -148,7 +150,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     so a benchmark of any size needs the memory of one block.
 
     Null and empty texts have no words and no hits.  Null or wordless items
-    match nothing; an item without an id marks words but is not listed.
+    match nothing, nor do items of fewer than ``shortest`` words; an item without an id marks words but is not listed.
     Repeated item rows count once.  An input column named like ``into`` is
     replaced; all other columns and all rows are kept.
     """
@@ -159,7 +161,7 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
     found = docs
     for k in range(blocks):
         block = [(r["id"], r["text"]) for r in chosen.where(F.col("block") == k).select("id", "text").collect()]
-        scanned = _scan_column(F.col(text), docs.sparkSession.sparkContext.broadcast(block), window)
+        scanned = _scan_column(F.col(text), docs.sparkSession.sparkContext.broadcast(block), window, shortest)
         if k == 0:
             found = found.withColumn(into, scanned)
         else:

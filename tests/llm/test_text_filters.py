@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerframe.llm import decontamination, language_id, near_duplicates, skew, substring_dedup, toxicity
 
 DOCS = "doc_id long, text string, n_hit long"
@@ -144,6 +145,13 @@ def test_contamination_is_the_same_in_any_number_of_blocks(spark, block_bytes):
     assert got[2].text[span.start : span.end] == "short-item"
 
 
+def test_only_whole_windows_of_benchmark_items_drop_documents(spark, tmp_path):
+    passage = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda"
+    spark.createDataFrame([(1, "Paris"), (2, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, "we saw Paris", 0), (2, f"so {passage}", 0), (3, passage[:40], 0), (4, None, 0)], DOCS)
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()) == [1, 3, 4]
+
+
 def test_toxicity_learns_and_scores_every_text(spark):
     rng = random.Random(2)
     clean = lambda: " ".join(rng.choice(["sun", "tree", "road", "lamp", "blue"]) for _ in range(20))
