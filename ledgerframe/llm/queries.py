@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerframe.llm import (
-    chat_format, decontamination, language_id, main_text, near_duplicates,
-    sentencepiece_lattice, substring_dedup, toxicity, vector_search,
+    chat_format, decontamination, filter_audit, language_id, main_text, near_duplicates,
+    periodic_runs, quality_rules, sentencepiece_lattice, substring_dedup, toxicity, vector_search,
     warc,
 )
 from ledgerframe.session import scratch_path
@@ -136,3 +136,32 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = sentencepiece_lattice.decode_pieces(F.col("pieces"), encoded)
     return encoded.select("doc_id", "pieces", F.size("pieces").cast("long").alias("n_pieces"),
                           F.sha2(text.cast("binary"), 256).alias("decoded_sha256"))
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs, the longest of them, and digests of all runs
+    and of the text without their repeats."""
+    runs = periodic_runs.collapse_runs(docs.select("doc_id", "text")).select("doc_id", "repetition.*")
+    # the longest run; of equally long ones the first, then that of least period
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return runs.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best")["col2"]).alias("start"), F.col("best")["length"].alias("length"), (-F.col("best")["col3"]).alias("period"),
+        F.floor(1000 * F.col("best")["length"] / -F.col("best")["col3"]).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of every document; documents labelled good
+    are the trusted ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    weights = quality_rules.train(docs, _table(spark, folder, "labels").where("quality = 1"))
+    return quality_rules.judge_quality(docs, weights).select("doc_id", "quality.*")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove per language, for every order of them."""
+    counts = filter_audit.count_masks(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(counts)
