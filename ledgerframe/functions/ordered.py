@@ -42,19 +42,22 @@ def prior_sum(df: DataFrame, key: str, order: list, value: str, out: str, parts:
     return prior_sum_of_slices(range_slices(df, [key] + list(order), parts), key, order, value, out)
 
 
-def prior_sum_of_slices(sliced: DataFrame, key: str, order: list, value: str, out: str) -> DataFrame:
-    """``prior_sum`` of rows that are in ``range_slices`` of (key, order) already."""
+def prior_sum_of_slices(sliced: DataFrame, key: str, order: list, value: str, out: str,
+                        keep_slice: bool = False) -> DataFrame:
+    """``prior_sum`` of rows that are in ``range_slices`` of (key, order) already;
+    with ``keep_slice``, their slice number stays."""
     zero = F.lit(Decimal(0)) if isinstance(sliced.schema[value].dataType, T.DecimalType) else F.lit(0)
     w_in = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     within = sliced.withColumn("_within", F.sum(value).over(w_in))
     totals = sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_piece_total"))
     w_off = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, "_slice", F.sum("_piece_total").over(w_off).alias("_offset"))
-    return (
+    summed = (
         within.join(offsets, [key, "_slice"])
         .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.col("_within"), zero))
-        .drop("_within", "_offset", "_slice")
+        .drop("_within", "_offset")
     )
+    return summed if keep_slice else summed.drop("_slice")
 
 
 def number_rows(df: DataFrame, order: list, out: str, start: int = 1, parts: int | None = None) -> DataFrame:

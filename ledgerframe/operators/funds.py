@@ -85,7 +85,7 @@ def settle_fund_requests(spark: SparkSession, requests: DataFrame, user_accounts
     """Serial-equivalent decisions and legs for ``requests`` (one row per id)."""
     r = resolve(requests, user_accounts, accounts).withColumn("_valid", fund_validity())
     s = P.settle(spark, fund_legs(r.filter("_valid")), P.NEGATIVE)
-    return P.Settlement(s.decisions.unionByName(P.invalid_decisions(r.filter(~F.col("_valid")))), s.legs, s.rounds)
+    return P.Settlement(s.decisions.unionByName(P.invalid_decisions(r.filter(~F.col("_valid")))), s.legs, s.work)
 
 
 def deposits(requests: DataFrame, user_accounts: DataFrame, accounts: DataFrame) -> DataFrame:

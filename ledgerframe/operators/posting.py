@@ -6,15 +6,17 @@ the amount, and a rejected payment moves nothing.  Rejections therefore
 change later balances, on other accounts too, so neither one running sum
 nor independent per-account state gives the serial answer.
 
-``settle`` narrows it down.  Every account is scanned with a lower and an upper
-bound of its balance: a debit that the lower bound covers is accepted, one that
+``settle`` narrows it down.  Running sums first accept every debit that its
+account's opening balance covers even if no credit ever comes; only the legs of
+accounts with some other debit go on.  Each of those accounts is scanned with a
+lower and an upper bound of its balance: a debit that the lower bound covers is accepted, one that
 exceeds the upper bound is rejected, and any other widens the bounds and stays
 open.  Decided payments are folded into the balances and leave the ledger, which
 tightens the bounds of the next round.  The earliest open payment always has
 exact bounds, so every ledger settles, and the result is the serial one.
 
-The legs are cut into balanced slices of (account, time).  An account with many
-legs spans several slices; the bounds at each slice's start follow from the
+The legs are cut into balanced slices of (account, time), each of a bounded number
+of rows.  An account with many legs spans several slices; the bounds at each slice's start follow from the
 slices before it.
 """
 
@@ -37,13 +39,29 @@ NEGATIVE = "Negative balance not allowed"
 INVALID = "Invalid"
 
 
+#: The order in which legs are posted.
+ORDER = ["ts", "id", "leg"]
+#: Legs that one Python task scans at most, give or take the sampling of slice bounds.
+SLICE_ROWS = 200_000
+
+
+@dataclass
+class Decided:
+    """Result of ``decide``, and what it took."""
+
+    refused: DataFrame  # id
+    rounds: int = 0  # passes over the open legs
+    scanned: int = 0  # legs of contested accounts, the only ones scanned outside Spark SQL
+    slices: int = 0
+
+
 @dataclass
 class Settlement:
     """Result of ``settle``: one row per request and one per leg."""
 
     decisions: DataFrame  # id, accepted, reason
     legs: DataFrame  # leg columns + accepted, before (balance before the leg), after
-    rounds: int = 0  # passes over the open legs it took
+    work: Decided | None = None
 
 
 def leg_struct(account: Column, leg: int, delta: Column, check: bool | Column, opening: Column,
@@ -74,15 +92,15 @@ def usable_account(c: str) -> Column:
             & (F.col(f"{c}_open") >= 0))
 
 
-def payment_legs(valid: DataFrame, ts: str) -> DataFrame:
-    """Debit leg (checked) then credit leg for each valid payment."""
+def payment_legs(valid: DataFrame, ts: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Debit leg (checked) then credit leg for each valid payment, with the columns ``keep``."""
     same = F.col("from_account_id") == F.col("to_account_id")
     legs = F.array(
         leg_struct(F.col("from_account_id"), 0, -F.col("amount"), True, F.col("from_account_id_open"), same),
         leg_struct(F.col("to_account_id"), 1, F.col("amount"), False, F.col("to_account_id_open"), same),
     )
-    return valid.select("id", F.col(ts).alias("ts"), "amount", F.explode(legs).alias("l")).select(
-        "id", "ts", "amount", "l.*")
+    return valid.select("id", F.col(ts).alias("ts"), "amount", *keep, F.explode(legs).alias("l")).select(
+        "id", "ts", "amount", *keep, "l.*")
 
 
 #: A leg on its way to a decision.  ``least`` is the balance that a checked leg
@@ -149,36 +167,53 @@ def _carry_over(ends: list, starts: dict[int, tuple[int, int, int]], following:
         starts[after] = (account, max(starts[after][1], low), min(starts[after][2], high))
 
 
-def settle(spark: SparkSession, legs: DataFrame, reason: str) -> Settlement:
-    """Serial-equivalent decisions for ``legs``.
+def _sure_debits(sliced: DataFrame) -> DataFrame:
+    """The legs that can move money or fail, in cents, with ``accepted`` set where
+    the opening balance covers a checked leg and all checked ones before it."""
+    # a request that stays on one account moves nothing; only its check counts
+    delta = F.when(F.col("self_pair"), 0).otherwise(F.col("delta") * 100).cast("long")
+    needed = F.when(F.col("self_pair") & (F.col("leg") == 1), 0).otherwise(F.greatest(-F.col("delta"), F.lit(0)))
+    least = F.col("least") if "least" in sliced.columns else needed
+    moving = sliced.where("is_check OR NOT self_pair").select(
+        "_slice", "account_id", "ts", "id", "leg", delta.alias("delta"),
+        F.when(F.col("is_check"), least * 100).cast("long").alias("least"), (F.col("opening") * 100).cast("long").alias("opening"),
+        F.when(F.col("is_check"), delta).otherwise(0).alias("_checked"))
+    spent = prior_sum_of_slices(moving, "account_id", ORDER, "_checked", "_spent", keep_slice=True)
+    sure = (F.col("least") <= 0) | (F.col("opening") + F.col("_spent") >= F.col("least"))
+    return cut_lineage(spent.withColumn("accepted", F.when(sure, True)).drop("_checked", "_spent"))
 
-    ``legs`` has id, ts, amount, account_id, leg, delta, is_check, self_pair,
-    opening.  Legs are applied in (ts, id, leg) order.  Each request has one
-    checked leg; it is rejected with ``reason`` when that leg would leave its
-    account below zero.  ``self_pair`` marks the two legs of a request that
-    stays on one account.
+
+def decide(spark: SparkSession, sliced: DataFrame, slice_rows: int = SLICE_ROWS) -> Decided:
+    """The requests that a serial pass in (ts, id, leg) order would refuse.
+
+    ``sliced`` holds legs as for ``settle``, in ``range_slices`` of account and
+    order.  A column ``least`` may give the balance that a checked leg needs,
+    where that is not just its own amount.
 
     A round passes once over the legs still open, and writes what it decided to
-    the shared checkpoint folder.  Only one closing row per slice comes to the
-    driver.
+    the shared checkpoint folder.  Only one closing row per slice comes to
+    Spark's driver.
     """
-    order = ["ts", "id", "leg"]
-    sliced = range_slices(legs, ["account_id", *order])
-    edges = sliced.groupBy("_slice").agg(
+    marked = _sure_debits(sliced)
+    short = marked.where("least IS NOT NULL AND accepted IS NULL").select("account_id").distinct()
+    contested = cut_lineage(marked.groupBy("account_id", "_slice").count().join(short, "account_id"))
+    rows = contested.agg(F.sum("count")).first()[0]
+    if not rows:
+        return Decided(spark.createDataFrame([], "id long"))
+    sure = marked.where("accepted").select("id", "accepted")
+    held = marked.drop("accepted").join(contested, ["account_id", "_slice"], "left_semi").drop("_slice").join(sure, "id", "left")
+    least_slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    held = range_slices(held, ["account_id", *ORDER], max(least_slices, -(-rows // slice_rows)))
+    edges = held.groupBy("_slice").agg(
         F.min("account_id").alias("first"), F.max("account_id").alias("last"),
-        (F.max_by("opening", "account_id") * 100).cast("long").alias("opening")).orderBy("_slice").collect()
+        F.max_by("opening", "account_id").alias("opening")).orderBy("_slice").collect()
     following = {a["_slice"]: b["_slice"] for a, b in zip(edges, edges[1:]) if a["last"] == b["first"]}
     starts = {b["_slice"]: (b["first"], 0, _NO_LIMIT) for b in edges if b["_slice"] in following.values()}
     closing = [(e["_slice"], e["last"], None, None, None, 0, None, e["opening"], 0, None, None)
                for e in edges if e["_slice"] in following]
-
-    # a request that stays on one account moves nothing; only its check counts
-    delta = F.when(F.col("self_pair"), 0).otherwise(F.col("delta") * 100).cast("long")
-    least = F.when(F.col("self_pair") & (F.col("leg") == 1), 0).otherwise(F.greatest(-F.col("delta") * 100, F.lit(0)))
-    waiting = sliced.where("is_check OR NOT self_pair").select(
-        F.col("_slice").alias("slice"), "account_id", "ts", "id", "leg", delta.alias("delta"),
-        F.when(F.col("is_check"), least).cast("long").alias("least"), (F.col("opening") * 100).cast("long").alias("opening"),
-        F.lit(0).cast("long").alias("shift"), F.lit(None).cast("boolean").alias("accepted"),
+    waiting = held.select(
+        F.col("_slice").alias("slice"), "account_id", "ts", "id", "leg", "delta", "least", "opening",
+        F.lit(0).cast("long").alias("shift"), "accepted",
         F.lit(None).cast("struct<low: long, high: long, down: long, up: long>").alias("span"),
     ).unionByName(spark.createDataFrame(closing, _OPEN_LEG))
     work = scratch_path(spark, "settlement")
@@ -194,43 +229,69 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str) -> Settlement:
         _carry_over(still_open.where("id IS NULL").select("slice", "account_id", "span").collect(), starts, following)
         decided = found.where("accepted IS NOT NULL").select("id", "accepted")
         waiting = still_open.drop("accepted").join(decided, "id", "left").select(*found.columns)
+    refused = spark.read.schema(_OPEN_LEG).parquet(f"{work}/*").where("NOT accepted").select("id")
+    return Decided(refused, rounds, rows, len(edges))
+
 
-    rejected = spark.read.schema(_OPEN_LEG).parquet(f"{work}/*").where("NOT accepted").select("id", F.lit(False).alias("accepted"))
-    flagged = sliced.join(rejected, "id", "left").withColumn("accepted", F.col("accepted").isNull())
-    signed = flagged.withColumn("_signed", F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(Decimal(0))))
+def with_balances(sliced: DataFrame, order: list[str]) -> DataFrame:
+    """Legs with ``accepted``, in ``range_slices`` of account and ``order``, with the
+    account's balance ``before`` and ``after`` each of them."""
+    signed = sliced.withColumn("_signed", F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(Decimal(0))))
     before = (F.col("opening") + F.col("_prior")).cast(BALANCE)
-    final = cut_lineage(
+    return cut_lineage(
         prior_sum_of_slices(signed, "account_id", order, "_signed", "_prior")
         .withColumn("before", before)
         .withColumn("after", F.when(F.col("accepted"), (F.col("before") + F.col("delta")).cast(BALANCE))
                     .otherwise(F.col("before")))
         .drop("_signed", "_prior"))
+
+
+def settle(spark: SparkSession, legs: DataFrame, reason: str, slice_rows: int = SLICE_ROWS) -> Settlement:
+    """Serial-equivalent decisions for ``legs``.
+
+    ``legs`` has id, ts, amount, account_id, leg, delta, is_check, self_pair,
+    opening.  Legs are applied in (ts, id, leg) order.  Each request has one
+    checked leg; it is rejected with ``reason`` when that leg would leave its
+    account below zero.  ``self_pair`` marks the two legs of a request that
+    stays on one account.  ``slice_rows`` bounds what one Python task scans.
+    """
+    sliced = range_slices(legs, ["account_id", *ORDER])
+    decided = decide(spark, sliced, slice_rows)
+    refused = decided.refused.withColumn("accepted", F.lit(False))
+    final = with_balances(sliced.join(refused, "id", "left").withColumn("accepted", F.col("accepted").isNull()), ORDER)
     decisions = final.where("is_check").select(
         "id", "accepted", F.when(~F.col("accepted"), F.lit(reason)).cast("string").alias("reason"))
-    return Settlement(decisions, final, rounds)
+    return Settlement(decisions, final, decided)
 
 
 def invalid_decisions(invalid: DataFrame) -> DataFrame:
     return invalid.select("id", F.lit(False).alias("accepted"), F.lit(INVALID).alias("reason"))
 
 
-def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
-                            ts: str = "date") -> Settlement:
-    """Decide payments in (ts, id) order against opening balances.
+def check_payments(requests: DataFrame, accounts: DataFrame, ts: str = "date") -> DataFrame:
+    """``requests`` with their accounts' opening balances and ``_valid``.
 
-    ``requests`` must hold one row per id.  A request is invalid when its
-    time or amount is missing, its amount is negative, or either account is
-    missing, unknown, or opens with a null or negative balance.
+    A request is invalid when its time or amount is missing, its amount is
+    negative, or either account is missing, unknown, or opens with a null or
+    negative balance.
     """
     cols = ["from_account_id", "to_account_id"]
-    r = with_openings(requests.select("id", ts, "amount", *cols), accounts, cols)
     ok = (F.col(ts).isNotNull() & F.col("amount").isNotNull() & (F.col("amount") >= 0)
           & usable_account("from_account_id") & usable_account("to_account_id"))
-    r = r.withColumn("_valid", F.coalesce(ok, F.lit(False)))
-    valid = r.filter("_valid")
-    invalid = r.filter(~F.col("_valid"))
-    s = settle(spark, payment_legs(valid, ts), INSUFFICIENT)
-    return Settlement(s.decisions.unionByName(invalid_decisions(invalid)), s.legs, s.rounds)
+    return with_openings(requests.select("id", ts, "amount", *cols), accounts, cols).withColumn(
+        "_valid", F.coalesce(ok, F.lit(False)))
+
+
+def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
+                            ts: str = "date") -> Settlement:
+    """Decide payments in (ts, id) order against opening balances.
+
+    ``requests`` must hold one row per id; see ``check_payments`` for those that
+    are invalid.
+    """
+    r = check_payments(requests, accounts, ts)
+    s = settle(spark, payment_legs(r.filter("_valid"), ts), INSUFFICIENT)
+    return Settlement(s.decisions.unionByName(invalid_decisions(r.filter(~F.col("_valid")))), s.legs, s.work)
 
 
 def posted_balances(accounts: DataFrame, legs: DataFrame) -> DataFrame:
@@ -243,13 +304,13 @@ def posted_balances(accounts: DataFrame, legs: DataFrame) -> DataFrame:
         "id", (F.col("balance") + F.coalesce(F.col("_moved"), F.lit(Decimal(0)))).cast(BALANCE).alias("balance"))
 
 
-def history_rows(legs: DataFrame, start: int = 1, changed_only: bool = True) -> DataFrame:
+def history_rows(legs: DataFrame, start: int = 1, changed_only: bool = True, order: list[str] = ORDER) -> DataFrame:
     """One history row per accepted leg, numbered from ``start`` in posting
-    order (ts, request id, leg).  With ``changed_only`` (the default) a leg
+    ``order`` (ts, request id, leg).  With ``changed_only`` (the default) a leg
     that leaves the balance as it was (a zero amount) logs nothing;
     otherwise every accepted leg logs its balance."""
     logged = F.col("accepted") & (F.col("delta") != 0) if changed_only else F.col("accepted")
-    numbered = number_rows(legs.filter(logged), ["ts", "id", "leg"], "_pos", start)
+    numbered = number_rows(legs.filter(logged), order, "_pos", start)
     return numbered.select(
         F.col("_pos").alias("id"), "account_id", F.col("after").alias("balance"), F.col("ts").alias("timestamp"))
 

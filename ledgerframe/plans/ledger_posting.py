@@ -58,13 +58,18 @@ def replay_transfer_log(spark: SparkSession, data_dir: str) -> tuple[LedgerTable
     return db, P.screen_payment_requests(spark, requests, db.accounts, ts="date")
 
 
+def write_balances(db: LedgerTables, legs: DataFrame, out: str) -> None:
+    """Write the accounts with the balances that ``legs`` leave under ``out``."""
+    balances = P.posted_balances(db.accounts, legs)
+    db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
+        .write.parquet(f"{out}/accounts.parquet")
+
+
 def write_posting(db: LedgerTables, s: P.Settlement, out: str) -> None:
     """Write the outputs of one posting run under ``out``: the accounts with
     new balances, the balance history, the rejected requests and every
     decision."""
-    balances = P.posted_balances(db.accounts, s.legs)
-    db.accounts.drop("balance").join(balances, "id").select("id", "type", "balance", "bank_id") \
-        .write.parquet(f"{out}/accounts.parquet")
+    write_balances(db, s.legs, out)
     P.history_rows(s.legs).write.parquet(f"{out}/account_balance_history")
     s.decisions.filter(~F.col("accepted")).write.parquet(f"{out}/rejected")
     s.decisions.write.parquet(f"{out}/decisions")
