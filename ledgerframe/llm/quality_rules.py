@@ -56,7 +56,8 @@ def train(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", text: str =
     nothing; without trusted documents all weights are zero.
     """
     good = trusted.select(F.col(key).alias("key")).distinct().withColumn("good", F.lit(True))
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(good, "key", "left").select(
+    # trusted keys grow with the corpus, so they are never broadcast
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(good.hint("merge"), "key", "left").select(
         "text", F.coalesce("good", F.lit(False)).alias("good"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
