@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -202,8 +203,9 @@ class RestrictedDelete(Exception):
 def cascade_accounts(tables: dict[str, DataFrame], doomed: DataFrame, on_delete: str = "cascade") -> Cascade:
     """Delete the accounts whose ids are in ``doomed`` (column ``id``), their
     ownership rows, every transfer on either side of them, and the
-    attachments of those transfers.  Attachments with no link stay; no
-    balance of a counterparty changes.
+    attachments of those transfers, and their ``balance_history`` where the tables
+    include one.  Attachments with no link stay; no balance of a counterparty
+    changes.
 
     ``on_delete="restrict"`` deletes nothing when any ownership row or
     transfer depends on the accounts and raises ``RestrictedDelete``
@@ -236,6 +238,9 @@ def cascade_accounts(tables: dict[str, DataFrame], doomed: DataFrame, on_delete:
         "transfers": transfers.join(gone_transfers, "id", "left_anti"),
         "attachments": attachments.join(gone_links, "transaction_id", "left_anti"),
     }
+    if "balance_history" in tables:
+        removed["balance_history"] = tables["balance_history"].join(acc_ids, "account_id", "left_semi")
+        remaining["balance_history"] = tables["balance_history"].join(acc_ids, "account_id", "left_anti")
     return Cascade(remaining, removed)
 
 
@@ -260,21 +265,38 @@ def delete_bank(tables: dict[str, DataFrame], bank_id: int) -> Cascade:
     return c
 
 
+def closing_records(c: Cascade, balances: DataFrame) -> DataFrame:
+    """One row per account that a cascade removed: its balance from ``balances``
+    (id, balance) and how many removed rows of each kind belong to it.
+
+    A transfer between two removed accounts, and its attachments, belong to both.
+    Attachments are counted per transfer first, so repeated transfers do not
+    multiply them.
+    """
+    accounts = c.removed["accounts"].select("id").distinct()
+    of_account = lambda df, name: df.groupBy("account_id").agg(F.count(F.lit(1)).alias(name))
+    sides = c.removed["transfers"].select("id", F.explode(F.array_distinct(F.array("from_account_id", "to_account_id"))).alias("account_id"))
+    files = c.removed["attachments"].groupBy(F.col("transaction_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    attached = sides.distinct().join(files, "id").groupBy("account_id").agg(F.sum("n").alias("attachments"))
+    out = accounts.join(balances.select("id", "balance"), "id", "left").withColumnRenamed("id", "account_id")
+    for counts in (of_account(c.removed["user_accounts"], "ownerships"), of_account(sides, "transfers"), attached,
+                   of_account(c.removed["balance_history"], "history_rows")):
+        out = out.join(counts, "account_id", "left")
+    return out.fillna(0, ["ownerships", "transfers", "attachments", "history_rows"])
+
+
 def erase_user(tables: dict[str, DataFrame], history: DataFrame, user_id: int) -> Cascade:
     """Delete a user, every account linked to them, shared ones too, and all that
     depends on those: ownership, transfers, attachments and balance history."""
     links = tables["user_accounts"].where(F.col("user_id") == user_id).select(F.col("account_id").alias("id"))
     doomed = tables["accounts"].join(links, "id", "left_semi").select("id")
-    c = cascade_accounts(tables, doomed)
-    gone = doomed.select(F.col("id").alias("account_id"))
+    c = cascade_accounts(tables | {"balance_history": history}, doomed)
     named = F.col("user_id") == user_id
     c.remaining["user_accounts"] = c.remaining["user_accounts"].where(~F.coalesce(named, F.lit(False)))
     c.removed["user_accounts"] = c.removed["user_accounts"].where(~F.coalesce(named, F.lit(False))).unionByName(
         tables["user_accounts"].where(named).select(*c.removed["user_accounts"].columns))
     c.removed["users"] = tables["users"].where(F.col("id") == user_id)
     c.remaining["users"] = tables["users"].where(F.col("id").isNull() | (F.col("id") != user_id))
-    c.removed["balance_history"] = history.join(gone, "account_id", "left_semi")
-    c.remaining["balance_history"] = history.join(gone, "account_id", "left_anti")
     return c
 
 
@@ -431,3 +453,35 @@ REKEY_LEDGER_SQL = "\nUNION ALL ".join(
     f"""SELECT '{table}' AS "table", '{column}' AS "column", count(*) AS changed FROM {table}
 WHERE {column} IN (SELECT id FROM {parent})"""
     for parent, references in PARENT_REFERENCES.items() for table, column in [(parent, "id"), *references])
+
+
+def natural_numbers(df: DataFrame, order: str) -> DataFrame:
+    """(old, new): the distinct ids of ``df`` numbered from 1 by ``order``, nulls
+    last, ties by id.  An id in several rows takes its least place."""
+    ids = df.where("id IS NOT NULL").groupBy("id").agg(F.min(order).alias("place"))
+    return number_rows(ids, [F.col("place").asc_nulls_last(), "id"], "new").select(F.col("id").alias("old"), "new")
+
+
+def renumber(tables: dict[str, DataFrame], numbers: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """Give rows new ids by any mapping, and carry them into every column that
+    refers to them.
+
+    ``numbers`` has (old, new) per table of ``PARENT_REFERENCES``, for every id of that
+    table.  All values are looked up by the old ids at once, so new ids may equal
+    other rows' old ones.  References to no row become null; the second result
+    lists them as (table, column, value, rows).  Two old ids with one new id, or
+    one with two, raise an error, since their references could not be told apart.
+    """
+    out, lost = {}, []
+    for parent, mapping in numbers.items():
+        same = mapping.agg(F.count("*"), F.count_distinct("old"), F.count_distinct("new")).first()
+        if len(set(same)) > 1:
+            raise ValueError(f"ids of {parent} do not map one to one")
+        for table, column in [(parent, "id"), *PARENT_REFERENCES[parent]]:
+            df = out.get(table, tables[table])
+            met = df.join(mapping.select(F.col("old").alias(column), F.col("new").alias("_new")), column, "left")
+            if table != parent:
+                lost.append(met.where(F.col("_new").isNull() & F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+                    F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value", "rows"))
+            out[table] = met.withColumn(column, F.col("_new")).select(df.columns)
+    return out, reduce(DataFrame.unionByName, lost)

@@ -201,6 +201,20 @@ def feature_table(prices: DataFrame, periods=PERIODS, lookahead: bool = False) -
     )
 
 
+def next_day_features(prices: DataFrame) -> DataFrame:
+    """The model inputs of every ticker's next trading day, the first weekday after
+    its latest bar: ticker, date and the inputs.  They follow from earlier bars
+    alone; tickers with any of them missing have no row."""
+    bars = daily_bars(prices)
+    latest = bars.groupBy("ticker").agg(F.max("date").alias("last"))
+    ahead = F.when(F.weekday("last") < 4, 1).otherwise(7 - F.weekday("last"))
+    future = latest.select("ticker", F.date_add("last", ahead).alias("date"), F.lit(True).alias("future"))
+    base = with_lags(with_bar_features(bars.withColumn("future", F.lit(False)).unionByName(future, allowMissingColumns=True)
+                                       .repartition("ticker")))
+    feats = with_macd(with_indicators(base), "prev_close")
+    return feats.where("future").na.drop("any", subset=MODEL_INPUTS).select("ticker", "date", *MODEL_INPUTS)
+
+
 def with_day_index(df: DataFrame) -> DataFrame:
     """Add day_index: calendar days since the ticker's earliest row in ``df``."""
     first = F.min("date").over(Window.partitionBy("ticker"))

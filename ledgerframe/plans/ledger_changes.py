@@ -5,12 +5,15 @@ none is given).  Each returns its report as a DataFrame."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import changes as C
-from ledgerframe.plans.ledger_posting import run_balance_history
+from ledgerframe.operators import posting as P
+from ledgerframe.operators.evidence import read_evidence
+from ledgerframe.plans.ledger_posting import run_balance_history, screen_requests
 from ledgerframe.session import cut_lineage, scratch_path
 from ledgerframe.sources import LedgerTables
 
@@ -65,6 +68,19 @@ def ingest_attachments(spark: SparkSession, data_dir: str, out_dir: str | None =
     return linked.drop("file")
 
 
+def load_evidence_files(spark: SparkSession, folder: str, transfers: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Load the evidence files below ``folder``; what each belongs to is read from its
+    path.  Writes the attachments with their contents, and those whose transfer is
+    unknown to a quarantine; returns all with size and SHA-256 checksum."""
+    out = _out(spark, out_dir, "load_evidence_files")
+    files = read_evidence(spark, folder)
+    C.ingest_attachments(files, transfers).write.parquet(f"{out}/attachments.parquet")
+    loaded = spark.read.parquet(f"{out}/attachments.parquet")
+    files.where("transaction_id IS NOT NULL").join(loaded.where("NOT linked").select("id"), "id", "left_semi") \
+        .write.parquet(f"{out}/quarantine")
+    return loaded.withColumn("checksum", F.sha2("file", 256)).drop("file")
+
+
 CASCADE_TABLES = ["accounts", "user_accounts", "transfers", "attachments"]
 
 
@@ -106,15 +122,36 @@ def erase_user(spark: SparkSession, data_dir: str, out_dir: str | None = None, u
     c = C.erase_user(_tables(LedgerTables(spark, data_dir)), history, user_id)
     order = ["users", *CASCADE_TABLES, "balance_history"]
     counts = _write_cascade(c, out, order)
-    left = {t: spark.read.parquet(f"{out}/{t}.parquet") for t in order}
+    _check_references(spark, c, out, order)
+    return counts
+
+
+def _check_references(spark: SparkSession, c: C.Cascade, out: str, written: list[str]) -> None:
+    """Stop if a written table still refers to a removed row."""
     for table, column, parent in (("user_accounts", "user_id", "users"), ("user_accounts", "account_id", "accounts"),
                                   ("transfers", "from_account_id", "accounts"), ("transfers", "to_account_id", "accounts"),
-                                  ("attachments", "transaction_id", "transfers"),
+                                  ("attachments", "transaction_id", "transfers"), ("accounts", "bank_id", "banks"),
                                   ("balance_history", "account_id", "accounts")):
+        if table not in written or parent not in written:
+            continue
         gone = c.removed[parent].select(F.col("id").alias(column))
-        if not left[table].join(gone, column, "left_semi").isEmpty():
-            raise RuntimeError(f"{table}.{column} still refers to erased {parent}")
-    return counts
+        if not spark.read.parquet(f"{out}/{table}.parquet").join(gone, column, "left_semi").isEmpty():
+            raise RuntimeError(f"{table}.{column} still refers to removed {parent}")
+
+
+def close_bank(spark: SparkSession, data_dir: str, out_dir: str | None = None, bank_id: int = 1) -> DataFrame:
+    """Close a bank after the payment requests are posted: delete it with its
+    accounts and all that depends on them, balance history included.  Returns a
+    closing record of every account."""
+    out = _out(spark, out_dir, "close_bank")
+    tables = _tables(LedgerTables(spark, data_dir))
+    legs = screen_requests(spark, data_dir).legs
+    c = C.delete_bank(tables | {"balance_history": cut_lineage(P.history_rows(legs))}, bank_id)
+    order = ["banks", *CASCADE_TABLES, "balance_history"]
+    _write_cascade(c, out, order)
+    _check_references(spark, c, out, order)
+    C.closing_records(c, P.posted_balances(tables["accounts"], legs)).write.parquet(f"{out}/closing_records")
+    return spark.read.parquet(f"{out}/closing_records")
 
 
 def purge_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -186,3 +223,28 @@ def rekey_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             if not left.join(gone, "id", "left_semi").isEmpty():
                 raise RuntimeError(f"{table}.{column} still holds old ids of {parent}")
     return spark.createDataFrame(counts, "table string, column string, changed long")
+
+
+def renumber_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number users by username, banks by name and transactions by date, from 1 on,
+    and carry the new ids into every column that refers to them.
+
+    Writes the changed tables, the old and new ids (``numbers/<table>``) and the
+    references that named no row (``lost_references``); returns how many rows hold
+    each new value of each referring column.
+    """
+    out = _out(spark, out_dir, "renumber_ledger")
+    db = LedgerTables(spark, data_dir)
+    tables = {t: getattr(db, t) for parent, found in C.PARENT_REFERENCES.items() for t in (parent, *(t for t, _ in found))}
+    numbers = {}
+    for table, order in (("users", "username"), ("banks", "name"), ("transfers", "date")):
+        C.natural_numbers(tables[table], order).write.parquet(f"{out}/numbers/{table}")
+        numbers[table] = spark.read.parquet(f"{out}/numbers/{table}")
+    renumbered, lost = C.renumber(tables, numbers)
+    for table, df in renumbered.items():
+        df.write.parquet(f"{out}/{table}.parquet")
+    lost.write.parquet(f"{out}/lost_references")
+    found = [spark.read.parquet(f"{out}/{table}.parquet").where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
+        F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table"), F.lit(column).alias("column"), "value", "rows")
+        for references in C.PARENT_REFERENCES.values() for table, column in references]
+    return reduce(DataFrame.unionByName, found)

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from ledgerframe.operators import integrity as I
 from ledgerframe.session import scratch_path
 from ledgerframe.sources import LedgerTables
-from ledgerframe.sources.writers import write_clustered
+from ledgerframe.sources.writers import layout_report, write_clustered
 
 
 def ledger_tables(db: LedgerTables) -> dict[str, DataFrame]:
@@ -32,7 +32,7 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
         if t != table:
             continue
         name = "_uq_" + "_".join(columns)
-        dup = I.repeated_values(tables[t], columns).select(*columns, F.lit(True).alias(name))
+        dup = I.repeated_values(rows, columns).select(*columns, F.lit(True).alias(name))
         flagged = flagged.join(dup, columns, "left").fillna(False, subset=[name])
         unique_cols.append((name, "unique:" + ",".join(columns)))
     extra = [F.when(F.col(f"_fk_{c}"), F.lit(f"fk:{c}")) for c in fk_cols]
@@ -42,6 +42,15 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
     return flagged.select(*keep, I.row_key(table).alias("_key"), rules.alias("_rules"))
 
 
+def write_clean(tables: dict[str, DataFrame], table: str, out: str) -> DataFrame:
+    """Write the distinct rows of ``table`` with their broken rules to ``staged``, and
+    those without any, laid out for their usual filters, to ``clean``."""
+    flag_rows(tables, table).write.parquet(f"{out}/staged/{table}")
+    staged = tables[table].sparkSession.read.parquet(f"{out}/staged/{table}")
+    write_clustered(staged.filter(F.size("_rules") == 0).drop("_key", "_rules"), table, f"{out}/clean/{table}.parquet")
+    return staged
+
+
 def load_bank_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and write the six ledger tables; return per-table counts.
 
@@ -56,11 +65,7 @@ def load_bank_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     counts = []
     quarantine_parts = []
     for table in I.LEDGER_TABLES:
-        staged_path = f"{out}/staged/{table}"
-        flag_rows(tables, table).write.parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
-        kept = staged.filter(F.size("_rules") == 0).drop("_key", "_rules")
-        write_clustered(kept, table, f"{out}/clean/{table}.parquet")
+        staged = write_clean(tables, table, out)
         quarantine_parts.append(
             staged.filter(F.size("_rules") > 0)
             .select(F.lit(table).alias("table"), F.col("_key").alias("key"), F.explode("_rules").alias("rule")))
@@ -75,3 +80,22 @@ def load_bank_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
         T.StructField("rows_kept", T.LongType()), T.StructField("rows_quarantined", T.LongType())])
     rows = [tuple(r) for r in reduce(DataFrame.unionByName, counts).collect()]
     return spark.createDataFrame(rows, summary_schema)
+
+
+def write_clustered_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the clean transfers, accounts, users and ownership rows laid out for
+    their usual filters, and report what the written files hold: per partition
+    its rows, its range of sort values, and whether the files are in order."""
+    out = (out_dir or scratch_path(spark, "write_clustered_tables")).rstrip("/")
+    tables = ledger_tables(LedgerTables(spark, data_dir))
+    sorted_by = {"transfers": "date", "accounts": "balance", "users": "user", "user_accounts": "user"}
+    ends = [("date", "first_date", "last_date", "timestamp_ntz"), ("balance", "lowest_balance", "highest_balance", "decimal(12,2)"),
+            ("user", "first_user", "last_user", "long")]
+    parts = []
+    for table, value in sorted_by.items():
+        write_clean(tables, table, out)
+        ranges = [(F.col(end) if value == of else F.lit(None)).cast(kind).alias(name)
+                  for of, first, last, kind in ends for end, name in (("low", first), ("high", last))]
+        parts.append(layout_report(spark, table, f"{out}/clean/{table}.parquet").select(
+            F.lit(table).alias("table"), "partition", "rows", *ranges, "ordered"))
+    return reduce(DataFrame.unionByName, parts)

@@ -99,6 +99,22 @@ def test_loader_counts_add_up(spark, odd_dir, tmp_path):
     assert {r["type"] for r in clean_accounts.select("type").distinct().collect()} <= set(S.ACCOUNT_TYPES)
 
 
+def test_loader_quarantines_exactly_the_planted_faults(spark, tmp_path):
+    tables = _planted(spark)
+    t = dt.datetime(2023, 5, 1)
+    # a payment sent twice is one payment; two payments under one id are none
+    more = spark.createDataFrame([(102, t, None, Decimal("1.00"), 10, 11)] * 2 + [
+        (103, t, None, Decimal("1.00"), 10, 11), (103, t, None, Decimal("2.00"), 10, 11)], S.TRANSFERS)
+    tables["transfers"] = tables["transfers"].unionByName(more)
+    for name, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{name}.parquet"))
+    kept = {r.table: r.rows_kept for r in load_bank_tables(spark, str(tmp_path), str(tmp_path / "out")).collect()}
+    faults = {(r.table, r.key) for r in spark.read.parquet(str(tmp_path / "out" / "quarantine")).collect()}
+    assert faults == {("users", "1"), ("users", "2"), ("banks", "1"), ("banks", "2"), ("accounts", "10"), ("accounts", "11"),
+                      ("accounts", "12"), ("transfers", "100"), ("transfers", "101"), ("transfers", "103"), ("attachments", "7")}
+    assert kept == {"users": 1, "banks": 0, "accounts": 0, "user_accounts": 3, "transfers": 1, "attachments": 1}
+
+
 def test_loader_lays_out_tables_for_their_filters(spark, sf001_dir, tmp_path):
     out = str(tmp_path / "load")
     load_bank_tables(spark, sf001_dir, out).collect()
