@@ -1,13 +1,14 @@
 """Encodes text into pieces of a public SentencePiece vocabulary, and back.
 
-Encoding is relational.  Distinct words are exploded into substrings, joined
-to the piece table, and grouped again by word; a higher-order fold over each
-word's edges keeps the best path to every position (Viterbi).  A word is a run
-of letters, or of other characters, with the blank or line break before it.
+Encoding is relational.  Words are exploded into substrings, joined to the piece
+table, and grouped again by word; a higher-order fold over each word's edges
+keeps the best path to every position (Viterbi).  A word is a run of letters, or
+of other characters, with the blank or line break before it.
 
-The most frequent words, a bounded number, are encoded first and broadcast.
-The other words are encoded once each and sent to the blocks of documents that
-hold them, where the documents' piece numbers are gathered in one step.
+The most frequent words, a bounded number, are encoded first and broadcast.  A
+document is then shuffled once, as the numbers of its frequent words and the text
+of its other ones.  Lattices, folds and the joined result all follow in the
+task that gets it.
 
 The vocabulary's scores are ranks; a piece of rank r counts as log 1 / (r + 2),
 the frequency that ranks suggest.  White space is kept as it is, so decoding
@@ -26,15 +27,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm.text_arrays import LETTERS, Words, buffers, slices
-from ledgerframe.session import scratch_path
+from ledgerframe.llm.text_arrays import LETTERS, Words, buffers, mix, slices
 
-#: A longer stretch without blanks is cut, so that every lattice is small.
-LONGEST_WORD = 48
 FREQUENT_WORDS = 1 << 18
 SAMPLE_TEXT_BYTES = 64_000_000
-BLOCK_BYTES = 24_000_000
-#: A word has dozens of substrings; so few words keep a task's lattices in memory.
+#: A task's lattices take about ten times the size of its texts.
+TASK_TEXT_BYTES = 16_000_000
+#: Words that one task encodes among the frequent ones.
 WORDS_PER_TASK = 1 << 14
 _FALLBACK = -30.0
 
@@ -70,53 +69,79 @@ class Vocabulary:
                                      "piece string, id int, score double")
 
 
-def encode_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(word, pieces) for every distinct word.  A
-    character that no piece covers is -1 - its code point.  Among equally good
-    paths, the one with the longer last piece wins."""
+_ENTRY = "struct<score: double, since: int, path: array<int>>"
+
+
+def encode_words(words: DataFrame, vocabulary: Vocabulary, by: list[str], keep: list[str] = []) -> DataFrame:
+    """One row per ``by`` with the ``pieces`` of its ``word``, and the columns ``keep``,
+    which stay as they are.  A character that no piece covers is -1 - its code
+    point.  Among equally good paths, the one with the longer last piece wins.
+    A null or empty word has no pieces.
+
+    Words of any length are encoded as a whole.  To keep the fold's arrays short,
+    it goes block by block: only the best paths to the last few positions, as many
+    as the longest piece has characters, enter the next block, and each of them
+    remembers where it came from.
+    """
+    longest = vocabulary.longest
+    size = max(64, longest)
     pieces = F.broadcast(vocabulary.table(words.sparkSession))
-    ends = words.where("word <> ''").select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("e"))
-    spans = ends.select("word", "e", F.explode(
-        F.sequence(F.greatest(F.lit(1), F.col("e") - vocabulary.longest + 1), F.col("e"))).alias("b"))
-    cut = spans.withColumn("piece", F.expr("substring(word, b, e - b + 1)"))
-    edges = cut.join(pieces, "piece", "left").where("id IS NOT NULL OR b = e")
-    edge = F.struct("e", "b", F.coalesce("score", F.lit(_FALLBACK)).alias("score"),
-                    F.coalesce("id", -1 - F.ascii("piece")).alias("id"))
-    lattice = edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-    # best[k] is the best path to position k: its score, and the last piece with its begin
-    start = F.expr("array(named_struct('score', 0.0D, 'b', 0, 'id', 0))")
-    best = F.aggregate("edges", start, lambda best, edge: F.when(
-        F.size(best) == edge["e"], F.concat(best, F.array(_reach(best, edge)))).when(
-        best[edge["b"] - 1]["score"] + edge["score"] > best[edge["e"]]["score"],
-        F.concat(F.slice(best, 1, edge["e"]), F.array(_reach(best, edge)))).otherwise(best))
-    # from the last position back to the first
-    walk = F.struct(F.length("word").alias("at"), F.array().cast("array<int>").alias("ids"))
-    back = F.aggregate(F.sequence(F.lit(1), F.length("word")), walk, lambda done, _: F.when(done["at"] == 0, done).otherwise(
-        F.struct((F.col("best")[done["at"]]["b"] - 1).alias("at"),
-                 F.concat(F.array(F.col("best")[done["at"]]["id"]), done["ids"]).alias("ids"))), lambda done: done["ids"])
-    return lattice.select("word", best.alias("best")).select("word", back.alias("pieces"))
-
-
-def _reach(best: Column, edge: Column) -> Column:
-    return F.struct((best[edge["b"] - 1]["score"] + edge["score"]).alias("score"), edge["b"].alias("b"), edge["id"].alias("id"))
+    given = [*by, *keep]
+    # a block has the characters before it that a piece can reach back to
+    blocks = words.select(*given, "word", F.explode_outer(F.when(
+        F.length("word") > 0, F.sequence(F.lit(0), F.expr(f"CAST((length(word) - 1) DIV {size} AS int)")))).alias("block"))
+    lead = F.when(F.col("block") > 0, longest - 1).otherwise(0)
+    texts = blocks.withColumn("lead", lead).select(*given, "block", "lead", F.expr(
+        f"substring(word, block * {size} + 1 - lead, {size} + lead)").alias("text"))
+    ends = texts.select(*given, "block", "lead", "text", F.explode_outer(
+        F.sequence(F.greatest("lead", F.lit(1)), F.length("text"))).alias("e"))
+    spans = ends.select(*given, "block", "lead", "text", "e", F.explode_outer(
+        F.sequence(F.greatest(F.lit(1), F.col("e") - longest + 1), F.col("e"))).alias("b"))
+    cut = spans.where("e IS NULL OR e > lead OR b = e").withColumn("piece", F.expr("substring(text, b, e - b + 1)"))
+    edges = cut.join(pieces, "piece", "left").where("id IS NOT NULL OR b = e OR e IS NULL")
+    edge = F.when(F.col("e").isNotNull(), F.struct(
+        "block", "e", "b", (F.col("e") == F.col("lead")).alias("turn"), F.coalesce("score", F.lit(_FALLBACK)).alias("score"),
+        F.coalesce("id", -1 - F.ascii("piece")).alias("id")))
+    lattice = edges.groupBy(*by).agg(F.sort_array(F.collect_list(edge)).alias("edges"), *[F.first(c, True).alias(c) for c in keep])
+
+    # best[k] is the best path to the place before character k of the block's text
+    start = F.expr(f"""named_struct('best', array(named_struct('score', 0D, 'since', 1, 'path', CAST(array() AS array<int>))),
+                                    'done', CAST(array() AS array<array<{_ENTRY}>>))""")
+
+    def step(state: Column, edge: Column) -> Column:
+        best = state["best"]
+        last = F.slice(best, -longest, longest)
+        fresh = F.transform(last, lambda x, k: F.struct(x["score"].alias("score"), (k + 1).alias("since"),
+                                                       F.array().cast("array<int>").alias("path")))
+        before = best[edge["b"] - 1]
+        reached = F.array(F.struct((before["score"] + edge["score"]).alias("score"), before["since"].alias("since"),
+                                   F.concat(before["path"], F.array(edge["id"])).alias("path")))
+        return F.when(edge["turn"], F.struct(fresh.alias("best"), F.concat(state["done"], F.array(last)).alias("done"))).when(
+            F.size(best) == edge["e"], F.struct(F.concat(best, reached).alias("best"), state["done"].alias("done"))).when(
+            before["score"] + edge["score"] > best[edge["e"]]["score"],
+            F.struct(F.concat(F.slice(best, 1, edge["e"]), reached).alias("best"), state["done"].alias("done"))).otherwise(state)
+
+    def finish(state: Column) -> Column:
+        end = F.element_at(state["best"], -1)
+        back = F.aggregate(
+            F.reverse(state["done"]), F.struct(end["since"].alias("since"), F.array(end["path"]).alias("paths")),
+            lambda done, block: F.struct(block[done["since"] - 1]["since"].alias("since"),
+                                         F.concat(F.array(block[done["since"] - 1]["path"]), done["paths"]).alias("paths")),
+            lambda done: F.flatten(done["paths"]))
+        return F.when(F.size(state["done"]) == 0, end["path"]).otherwise(back)
+
+    return lattice.select(*given, F.aggregate("edges", start, step, finish).alias("pieces"))
 
 
 def split_words(texts: pa.Array) -> Words:
     """Runs of letters and runs of other characters, each with the blank or
-    line break in front of it; long ones are cut between characters."""
+    line break in front of it."""
     data, offsets = buffers(texts)
     mark, letter = (data == 32) | (data == 10), LETTERS[data]
     mark[1:] |= (letter[1:] != letter[:-1]) & ~mark[:-1]
     mark[offsets[:-1][offsets[:-1] < len(data)]] = True
     start = np.flatnonzero(mark)
     end = np.append(start[1:], len(data))[: len(start)]
-    if len(start) and int((end - start).max()) > LONGEST_WORD:
-        parts = -(-(end - start) // LONGEST_WORD)
-        nth = np.arange(int(parts.sum())) - np.repeat(np.cumsum(parts) - parts, parts)
-        start = np.repeat(start, parts) + nth * LONGEST_WORD
-        for _ in range(3):
-            start = start - ((nth > 0) & ((data[start] & 0xC0) == 0x80))
-        end = np.append(start[1:], len(data))
     return Words(data, start, end, np.searchsorted(start, offsets), offsets)
 
 
@@ -128,49 +153,37 @@ def _strings(w: Words, chosen: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.string(), len(chosen), [None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)])
 
 
-def _distinct(w: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(first word of each kind, uses) of the words whose hash is not in ``known``."""
-    kind, kinds = pd.factorize(w.hashes())
-    first = np.empty(len(kinds), dtype=np.int64)
-    first[kind[::-1]] = np.arange(len(kind))[::-1]
-    new = ~np.isin(kinds, known)
-    return first[new], np.bincount(kind, minlength=len(kinds))[new]
-
-
 def _frequent(docs: DataFrame, total: int, vocabulary: Vocabulary) -> pa.Table:
-    """The most frequent words of a sample of the texts, encoded."""
+    """The most frequent words of a sample of the texts, encoded, the most frequent first."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for part in slices(b.column(0), 8 << 20):
                 w = split_words(part)
-                first, uses = _distinct(w, np.zeros(0, dtype=np.uint64))
-                yield pa.record_batch([_strings(w, first), pa.array(uses)], names=["word", "n"])
+                kind, kinds = pd.factorize(w.hashes())
+                first = np.empty(len(kinds), dtype=np.int64)
+                first[kind[::-1]] = np.arange(len(kind))[::-1]
+                yield pa.record_batch([_strings(w, first), pa.array(np.bincount(kind, minlength=len(kinds)))], names=["word", "n"])
 
     share = min(1.0, SAMPLE_TEXT_BYTES / max(1, total))
     drawn = docs.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     words = drawn.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    return encode_words(top.select("word").repartition(FREQUENT_WORDS // WORDS_PER_TASK, "word"), vocabulary).toArrow()
-
+    done = encode_words(top.repartition(FREQUENT_WORDS // WORDS_PER_TASK, "word"), vocabulary, ["word"], ["n"])
+    return done.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 
-class Dictionary:
-    """Word hashes in order, and the pieces of each word."""
 
-    def __init__(self, words: pa.Array, pieces: pa.ListArray, byte: np.ndarray):
-        at = np.arange(len(words))
-        data, offsets = buffers(words)
-        keys = Words(data, offsets[:-1], offsets[1:], at, offsets).hashes()
-        ids = pieces.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-        size = pieces.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        if (ids < 0).any():
-            # characters without a piece become the pieces of their bytes
-            line = [[i] if i >= 0 else byte[list(chr(-1 - i).encode())].tolist() for i in ids.tolist()]
-            wide = np.fromiter(map(len, line), dtype=np.int64, count=len(line))
-            size = np.add.reduceat(wide, np.cumsum(size) - size)
-            ids = np.fromiter((x for i in line for x in i), dtype=np.int64, count=int(wide.sum()))
-        order = np.argsort(keys)
-        self.keys, self.size, self.ids = keys[order], size[order], ids.astype(np.int32)
-        self.begin = (np.cumsum(size) - size)[order]
+def _spelled(pieces: pa.ListArray, byte: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All piece numbers and how many each word has; characters without a piece
+    become the pieces of their bytes."""
+    ids = pieces.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
+    size = pieces.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+    if (ids < 0).any():
+        line = [[i] if i >= 0 else byte[list(chr(-1 - i).encode())].tolist() for i in ids.tolist()]
+        wide = np.concatenate(([0], np.cumsum([len(i) for i in line])))
+        ends = np.cumsum(size)
+        size = wide[ends] - wide[ends - size]
+        ids = np.fromiter((x for i in line for x in i), dtype=np.int32, count=int(wide[-1]))
+    return ids, size
 
 
 def _gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -179,6 +192,29 @@ def _gather(values: np.ndarray, begin: np.ndarray, size: np.ndarray) -> np.ndarr
     return values[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(begin - ends + size, size)]
 
 
+def _number_words(texts: pa.Array, keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Per text its ``codes``, a number for every word, and its ``rare`` words.  Frequent
+    words, those with a hash in the sorted ``keys``, have their place; the k-th
+    rare word of a text is -1 - k.  Bytes of equal rank lie together, which
+    compresses well."""
+    w = split_words(texts)
+    hashes = w.hashes()
+    at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
+    known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), dtype=bool)
+    codes = np.full(len(hashes), -1, dtype=np.int64)
+    codes[known] = places[at[known]]
+    new = np.flatnonzero(~known)
+    doc = np.searchsorted(w.first, new, side="right") - 1
+    # a rare word repeated in its text is sent once
+    kind = pd.factorize(mix(hashes[new] + doc.astype(np.uint64)))[0]
+    first = np.unique(kind, return_index=True)[1]
+    begin = np.searchsorted(doc[first], np.arange(len(texts) + 1))
+    codes[new] = -1 - (kind - begin[doc])
+    packed = [codes[a:b].astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(w.first, w.first[1:])]
+    return pa.record_batch([pa.array(packed, pa.binary()), pa.ListArray.from_arrays(pa.array(begin, pa.int32()), _strings(w, new[first]))],
+                           names=["codes", "rare"])
+
+
 def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", model_file: str | None = None) -> DataFrame:
     """(key, pieces): every document's piece numbers, decodable to its text.
 
@@ -189,50 +225,50 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", m
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     frequent = _frequent(rows, total, vocabulary)
-    known = Dictionary(frequent["word"].combine_chunks(), frequent["pieces"].combine_chunks(), vocabulary.byte)
-    shared = docs.sparkSession.sparkContext.broadcast((known, vocabulary.byte))
-    blocks = int(total // BLOCK_BYTES) + 1
-    # a block's rows share a task; its number is also what words are sent to
-    dealt = rows.withColumn("part", F.pmod(F.xxhash64("key", "text"), F.lit(blocks)).cast("int"))
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words = frequent["word"].combine_chunks()
+    data, offsets = buffers(words)
+    keys = Words(data, offsets[:-1], offsets[1:], np.arange(len(words)), offsets).hashes()
+    order = np.argsort(keys)
+    context = docs.sparkSession.sparkContext
+    places = context.broadcast((keys[order], order))
+    ids, size = _spelled(frequent["pieces"].combine_chunks(), vocabulary.byte)
+    known = context.broadcast((ids, size, vocabulary.byte))
+
+    @F.arrow_udf("codes binary, rare array<string>")
+    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            at = 0
-            for texts in slices(batch.column("text"), 8 << 20):
-                w = split_words(texts)
-                part = batch.column("part").slice(at, len(texts)).to_numpy()
-                at += len(texts)
-                part = np.repeat(part, np.diff(w.first))
-                hashes = w.hashes()
-                new = np.flatnonzero(~np.isin(hashes, shared.value[0].keys))
-                new = new[~pd.DataFrame({"part": part[new], "word": hashes[new]}).duplicated().to_numpy()]
-                yield pa.record_batch([pa.array(part[new], pa.int32()), _strings(w, new)], names=["part", "word"])
-
-    def assemble(texts: pa.Table, words: pa.Table) -> pa.Table:
-        common, byte = shared.value
-        own = Dictionary(words["word"].combine_chunks(), words["pieces"].combine_chunks(), byte)
-        ids = np.concatenate((common.ids, own.ids))
-        keys = np.concatenate((common.keys, own.keys))
-        order = np.argsort(keys, kind="stable")
-        keys = keys[order]
-        size = np.concatenate((common.size, own.size))[order]
-        begin = np.concatenate((common.begin, own.begin + len(common.ids)))[order]
-        out = []
-        for part in slices(texts["text"].combine_chunks(), 2 << 20):
-            w = split_words(part)
-            at = np.searchsorted(keys, w.hashes())
-            offsets = np.concatenate(([0], np.cumsum(size[at])))[w.first]
-            out.append(pa.ListArray.from_arrays(pa.array(offsets, type=pa.int32()), pa.array(_gather(ids, begin[at], size[at]))))
-        return pa.table({"key": texts["key"], "pieces": pa.chunked_array(out, type=pa.list_(pa.int32()))})
-
-    path = scratch_path(docs.sparkSession, "words")
-    dealt.select("part", "text").mapInArrow(rare, "part int, word string").distinct().write.parquet(path)
-    uses = docs.sparkSession.read.parquet(path)
-    tasks = uses.agg(F.approx_count_distinct("word")).first()[0] // WORDS_PER_TASK + 1
-    sent = uses.join(encode_words(uses.select("word").distinct().repartition(tasks, "word"), vocabulary), "word")
-    kind = dict(docs.dtypes)[key]
-    return dealt.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(
-        assemble, f"key {kind}, pieces array<int>").withColumnRenamed("key", key)
+            done = [_number_words(part, *places.value).to_struct_array() for part in slices(batch, 4 << 20)]
+            yield pa.concat_arrays(done) if done else _number_words(batch, *places.value).to_struct_array()
+
+    @F.arrow_udf("array<int>")
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        common, sizes, byte = known.value
+        for codes, rare in batches:
+            done = [_assemble(codes.slice(at, 256), rare.slice(at, 256), common, sizes, byte) for at in range(0, len(codes), 256)]
+            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+
+    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "key", number("text").alias("n")).select(
+        "row", "key", "n.codes", "n.rare").repartition(int(total // TASK_TEXT_BYTES) + 1, "row")
+    # the document itself is entry 0, so that its codes are not repeated for every word
+    own = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.struct("key", "codes").alias("doc")))
+    entries = numbered.select("row", F.posexplode(F.concat(own, F.transform("rare", lambda w: F.struct(
+        w.alias("word"), F.lit(None).cast(numbered.select(F.struct("key", "codes")).schema[0].dataType).alias("doc"))))).alias("k", "entry"))
+    encoded = encode_words(entries.select("row", "k", "entry.*"), vocabulary, ["row", "k"], ["doc"])
+    joined = encoded.groupBy("row").agg(F.first("doc", True).alias("doc"), F.sort_array(F.collect_list(F.struct("k", "pieces"))).alias("rare"))
+    return joined.select(F.col("doc.key").alias(key), assemble("doc.codes", F.col("rare.pieces")).alias("pieces"))
+
+
+def _assemble(codes: pa.Array, rare: pa.ListArray, common: np.ndarray, sizes: np.ndarray, byte: np.ndarray) -> pa.Array:
+    """The pieces of documents from their codes and the pieces of their entries."""
+    own, own_sizes = _spelled(rare.flatten(), byte)
+    entries = np.concatenate(([0], np.cumsum(rare.value_lengths().to_numpy(zero_copy_only=False))))
+    lines = [np.frombuffer(c.as_buffer(), dtype=np.uint8).reshape(4, -1).T.copy().view("<i4").ravel().astype(np.int64) for c in codes]
+    # entry 0 is the document itself, so rare word k is entry k + 1
+    at = np.concatenate([np.where(c < 0, len(sizes) + entries[k] - c, c) for k, c in enumerate(lines)])
+    size = np.concatenate((sizes, own_sizes))
+    begin = np.cumsum(size) - size
+    ends = np.concatenate(([0], np.cumsum(size[at])))[np.concatenate(([0], np.cumsum([len(c) for c in lines])))]
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(_gather(np.concatenate((common, own)), begin[at], size[at])))
 
 
 def decode_pieces(pieces: Column, df: DataFrame, model_file: str | None = None) -> Column:

@@ -7,12 +7,15 @@ from typing import Any
 
 from pyspark import Broadcast
 
-_BUILT: dict[str, tuple[Any, Any]] = {}
+_LAST: tuple[Any, Any, Any] = (None, None, None)
 
 
 def built_once(shared: Broadcast, kind: str, build: Callable[[Any], Any]) -> Any:
-    """``build(shared.value)``, kept until another value of this kind comes."""
+    """``build(shared.value)``, kept until this worker builds another one.  Workers
+    outlive queries, so they never hold more than one."""
+    global _LAST
     value = shared.value
-    if kind not in _BUILT or _BUILT[kind][0] is not value:
-        _BUILT[kind] = (value, build(value))
-    return _BUILT[kind][1]
+    if _LAST[0] != kind or _LAST[1] is not value:
+        _LAST = (None, None, None)
+        _LAST = (kind, value, build(value))
+    return _LAST[2]
