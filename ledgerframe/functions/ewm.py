@@ -1,55 +1,33 @@
-"""Exponential moving averages evaluated for many series at once.
+"""The exponential moving average of one series.
 
-The recurrence is sequential along each series, so no built-in window
-aggregate computes it.  Series of one Spark partition are laid out as the
-rows of a matrix (one row per series, one column per position, padded at
-the end with NaN) and the recurrence steps along the columns, updating all
-series together with NumPy.  A daily series has at most a few thousand
-positions, so the cost per partition is a few thousand vector steps.
+Each value depends on the one before, so no built-in window aggregate computes
+it; a series is stepped through once.
 """
 
 from __future__ import annotations
 
-import numpy as np
+import math
+from collections.abc import Iterable
 
 
-def ema_matrix(x: np.ndarray, span: float) -> np.ndarray:
-    """EMA of span ``span`` along axis 1 of ``x`` (NaN = missing).
+def ema(values: Iterable[float], span: float) -> list[float]:
+    """Averages of span ``span`` over ``values`` in order (NaN = missing).
 
-    alpha = 2 / (span + 1), beta = 1 - alpha.  The first present value
-    starts the average; each later present value x gives
-    (w * e_prev + alpha * x) / (w + alpha), where w = beta ** (k + 1) after k
-    missing values (so w = beta without gaps); a missing value repeats the
-    previous average; positions before the first present value stay NaN.
+    alpha = 2 / (span + 1), beta = 1 - alpha.  The first present value starts the
+    average e; each later one, x, gives (w * e + alpha * x) / (w + alpha), where w is
+    beta ** (k + 1) after k missing values.  A missing value repeats the average;
+    before the first present value it is NaN.
     """
     alpha = 2.0 / (span + 1.0)
     beta = 1.0 - alpha
-    rows, cols = x.shape
-    out = np.full((rows, cols), np.nan)
-    e = np.full(rows, np.nan)
-    w = np.ones(rows)
-    for j in range(cols):
-        v = x[:, j]
-        obs = ~np.isnan(v)
-        started = ~np.isnan(e)
-        w = np.where(started, w * beta, w)
-        blended = (w * e + alpha * v) / (w + alpha)
-        e = np.where(started & obs, blended, np.where(obs, v, e))
-        w = np.where(obs, 1.0, w)
-        out[:, j] = e
+    e, w = math.nan, 1.0
+    out = []
+    for x in values:
+        started = not math.isnan(e)
+        if started:
+            w *= beta
+        if not math.isnan(x):
+            e = (w * e + alpha * x) / (w + alpha) if started else x
+            w = 1.0
+        out.append(e)
     return out
-
-
-def series_matrix(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay ``values`` (already sorted by key, then by position) out as a
-    matrix with one row per key.  Returns the matrix and, for every input
-    element, its (row, column) so results can be read back in input order."""
-    n = len(keys)
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if n else np.array([], dtype=np.int64)
-    sizes = np.diff(np.r_[starts, n])
-    row = np.repeat(np.arange(len(starts)), sizes)
-    col = np.arange(n) - np.repeat(starts, sizes)
-    width = int(sizes.max()) if n else 0
-    m = np.full((len(starts), width), np.nan)
-    m[row, col] = values
-    return m, row, col

@@ -19,14 +19,15 @@ studies built that way.  The lag columns are the same either way.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.functions.ewm import ema_matrix, series_matrix
+from ledgerframe.functions.ewm import ema
 
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 BAR_COLUMNS = ["open", "high", "low", "close", "volume", "dividends", "stock_splits"]
@@ -141,48 +142,34 @@ def with_indicators(df: DataFrame, periods=PERIODS, lookahead: bool = False) ->
     return out
 
 
-def _ewm_frame(pdf: pd.DataFrame, source: str, lookahead: bool, kind: str) -> pd.DataFrame:
-    keys = pdf["ticker"].to_numpy()
-    days = pdf["date"].to_numpy(dtype="datetime64[D]").astype(np.int64)
-    order = np.lexsort((-days if lookahead else days, keys))
-    x = pdf[source].to_numpy(dtype=float, na_value=np.nan)[order]
-    m, row, col = series_matrix(keys[order], x)
-    out = pdf.iloc[order].reset_index(drop=True)
-    if kind == "ema":
-        out["ema"] = ema_matrix(m, 5)[row, col]
-    else:
-        line = ema_matrix(m, 12) - ema_matrix(m, 26)
-        out["macd"] = line[row, col]
-        out["macd_signal"] = ema_matrix(line, 9)[row, col]
-    for c in [c for c in ("ema", "macd", "macd_signal") if c in out]:
-        out[c] = out[c].astype("float64")
-    return out
-
-
-def _with_ewm(df: DataFrame, source: str, lookahead: bool, kind: str) -> DataFrame:
-    """Add exponential averages per ticker.  ``df`` must hold every row of
-    a ticker in one partition, as everything built on ``daily_bars`` does;
-    all tickers of a partition are stepped through the recurrence together."""
-    added = ["ema"] if kind == "ema" else ["macd", "macd_signal"]
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(c, T.DoubleType()) for c in added])
+def _with_averages(df: DataFrame, source: str, lookahead: bool, names: list[str],
+                   average: Callable[[list[float]], list[list[float]]]) -> DataFrame:
+    """Add columns computed by ``average`` from each ticker's ``source`` in date order.
+    A task holds one ticker's rows at a time."""
+    def run(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("date", "descending" if lookahead else "ascending")])
+        values = rows[source].cast(pa.float64()).fill_null(math.nan).to_pylist()
+        for name, column in zip(names, average(values)):
+            rows = rows.append_column(name, pa.array(column, pa.float64(), from_pandas=True))
+        return rows
 
-    def run(batches):
-        frames = [b for b in batches if len(b)]
-        if frames:
-            yield _ewm_frame(pd.concat(frames, ignore_index=True), source, lookahead, kind)
-
-    return df.mapInPandas(run, schema)
+    schema = T.StructType(df.schema.fields + [T.StructField(name, T.DoubleType()) for name in names])
+    return df.groupBy("ticker").applyInArrow(run, schema)
 
 
 def with_ema(df: DataFrame, source: str = "close", lookahead: bool = False) -> DataFrame:
     """Add ``ema``: span-5 exponential average of ``source`` per ticker."""
-    return _with_ewm(df, source, lookahead, "ema")
+    return _with_averages(df, source, lookahead, ["ema"], lambda x: [ema(x, 5)])
 
 
 def with_macd(df: DataFrame, source: str = "prev_close", lookahead: bool = False) -> DataFrame:
     """Add ``macd`` (span-12 minus span-26 average of ``source``) and
     ``macd_signal`` (span-9 average of ``macd``) per ticker."""
-    return _with_ewm(df, source, lookahead, "macd")
+    def lines(x: list[float]) -> list[list[float]]:
+        macd = [short - long for short, long in zip(ema(x, 12), ema(x, 26))]
+        return [macd, ema(macd, 9)]
+
+    return _with_averages(df, source, lookahead, ["macd", "macd_signal"], lines)
 
 
 def feature_table(prices: DataFrame, periods=PERIODS, lookahead: bool = False) -> DataFrame:

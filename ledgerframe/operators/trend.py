@@ -12,10 +12,9 @@ equations of a polynomial fit run in Python, on one row per ticker.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,8 +63,9 @@ def linear_trend(features: DataFrame, x: str = "day_index", y: str = "prev_close
         r.alias("r"), "n", "sxx", "syy",
     ).select(
         "ticker", "slope", "intercept", "r", correlation_p_value(F.col("r"), F.col("n")).alias("p_value"),
-        F.when(F.col("n") >= 3, F.sqrt((F.lit(1.0) - F.col("r") * F.col("r")) * F.col("syy")
-                                       / (F.col("sxx") * (F.col("n") - 2)))).alias("std_err"))
+        # a flat series has no r, but a line that fits exactly
+        F.when((F.col("n") >= 3) & (F.col("sxx") > 0), F.sqrt((F.lit(1.0) - F.coalesce(F.col("r") * F.col("r"), F.lit(0.0))) * F.col("syy")
+                                                              / (F.col("sxx") * (F.col("n") - 2)))).alias("std_err"))
 
 
 def pearson(features: DataFrame, x: str = "day_index", y: str = "prev_close") -> DataFrame:
@@ -157,26 +157,25 @@ def correlation_matrix(features: DataFrame, columns: list[str] = STUDY_COLUMNS)
     """Pearson correlation of every ordered pair of ``columns`` per ticker,
     as (ticker, col_a, col_b, r); NULL when either column is constant.
 
-    One aggregate computes each column's centred sum of squares and each
-    unordered pair's co-moment; the symmetric pairs and the diagonal are
-    filled in from those.
+    Each ticker's rows, complete and at most one a day, are one matrix, whose
+    product with itself holds all sums of squares and co-moments.
     """
-    cols = [F.col(c).cast("double") for c in columns]
-    idx = {c: i for i, c in enumerate(columns)}
-    aggs = [F.var_pop(cols[i]).alias(f"v{i}") for i in range(len(columns))]
-    aggs += [F.covar_pop(cols[i], cols[j]).alias(f"c{i}_{j}") for i, j in combinations(range(len(columns)), 2)]
-    wide = features.groupBy("ticker").agg(*aggs)
-    cells = []
-    for a in columns:
-        for b in columns:
-            i, j = idx[a], idx[b]
-            if i == j:
-                r = F.when(F.col(f"v{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                r = _pearson(F.col(f"c{lo}_{hi}"), F.col(f"v{lo}"), F.col(f"v{hi}"))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    return wide.select("ticker", F.inline(F.array(*cells)))
+    def correlate(rows: pa.Table) -> pa.Table:
+        x = np.column_stack([rows[c].to_numpy().astype(np.float64) for c in columns])
+        # from the first row, so that a constant column is exactly zero
+        x = x - x[0]
+        x = x - x.mean(axis=0)
+        moments = x.T @ x
+        squares = np.diag(moments)
+        known = np.outer(squares, squares) > 0
+        r = np.clip(moments / np.sqrt(np.where(known, np.outer(squares, squares), 1.0)), -1.0, 1.0)
+        np.fill_diagonal(r, 1.0)
+        return pa.table({
+            "ticker": pa.array([rows["ticker"][0].as_py()] * r.size), "col_a": pa.array(np.repeat(columns, len(columns))),
+            "col_b": pa.array(np.tile(columns, len(columns))), "r": pa.array(r.ravel(), mask=~known.ravel())})
+
+    return features.select("ticker", *columns).groupBy("ticker").applyInArrow(
+        correlate, "ticker string, col_a string, col_b string, r double")
 
 
 # ---------------------------------------------------------------- the same results in DuckDB SQL

@@ -3,6 +3,7 @@ line fits against NumPy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -87,3 +88,10 @@ def test_constant_columns_give_null_correlation(spark):
     df = spark.createDataFrame(rows, "ticker string, day_index int, a double, b double")
     got = {(r.col_a, r.col_b): r.r for r in TR.correlation_matrix(df, ["a", "b"]).collect()}
     assert got == {("a", "a"): None, ("a", "b"): None, ("b", "a"): None, ("b", "b"): 1.0}
+
+
+def test_flat_prices_fit_exactly_without_a_correlation(spark):
+    rows = [("flat", dt.date(2024, 1, k), 0.1) for k in (1, 2, 5)] + [("once", dt.date(2024, 1, 1), 0.1)]
+    got = {r.ticker: r for r in TR.linear_trend(spark.createDataFrame(rows, "ticker string, date date, prev_close double")).collect()}
+    assert (got["flat"].slope, got["flat"].r, got["flat"].p_value, got["flat"].std_err) == (0.0, None, None, 0.0)
+    assert got["once"].slope is None and got["once"].std_err is None
