@@ -5,10 +5,10 @@ table, and grouped again by word; a higher-order fold over each word's edges
 keeps the best path to every position (Viterbi).  A word is a run of letters, or
 of other characters, with the blank or line break before it.
 
-The most frequent words, a bounded number, are encoded first and broadcast.  A
-document is then shuffled once, as the numbers of its frequent words and the text
-of its other ones.  Lattices, folds and the joined result all follow in the
-task that gets it.
+The most frequent words, a bounded number, are encoded first and broadcast.  The
+other words of a document are encoded where it is read.  Exploding and a
+broadcast join keep rows in order, so a word's edges, and a document's words, are
+neighbours and are grouped without a shuffle; rows out of order stop the job.
 
 The vocabulary's scores are ranks; a piece of rank r counts as log 1 / (r + 2),
 the frequency that ranks suggest.  White space is kept as it is, so decoding
@@ -18,7 +18,7 @@ restores every text exactly.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,6 @@ from ledgerframe.llm.text_arrays import LETTERS, Words, buffers, mix, slices
 
 FREQUENT_WORDS = 1 << 18
 SAMPLE_TEXT_BYTES = 64_000_000
-#: A task's lattices take about ten times the size of its texts.
-TASK_TEXT_BYTES = 16_000_000
 #: Words that one task encodes among the frequent ones.
 WORDS_PER_TASK = 1 << 14
 _FALLBACK = -30.0
@@ -69,68 +67,115 @@ class Vocabulary:
                                      "piece string, id int, score double")
 
 
-_ENTRY = "struct<score: double, since: int, path: array<int>>"
-
-
-def encode_words(words: DataFrame, vocabulary: Vocabulary, by: list[str], keep: list[str] = []) -> DataFrame:
-    """One row per ``by`` with the ``pieces`` of its ``word``, and the columns ``keep``,
-    which stay as they are.  A character that no piece covers is -1 - its code
-    point.  Among equally good paths, the one with the longer last piece wins.
-    A null or empty word has no pieces.
-
-    Words of any length are encoded as a whole.  To keep the fold's arrays short,
-    it goes block by block: only the best paths to the last few positions, as many
-    as the longest piece has characters, enter the next block, and each of them
-    remembers where it came from.
+def whole_groups(batches: Iterator[pa.RecordBatch], starts: Callable[[pa.RecordBatch], np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, cut only where a group starts.  ``starts`` gives the
+    positions at which groups start."""
+    held = []
+    for batch in batches:
+        at = starts(batch)
+        if len(at) and (at[-1] > 0 or held):
+            yield pa.concat_batches([*held, batch.slice(0, at[-1])])
+            held = []
+        held.append(batch.slice(at[-1] if len(at) else 0))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Positions at which any column differs from the row before, the first included."""
+    new = np.zeros(len(columns[0]), dtype=bool)
+    new[:1] = True
+    for c in columns:
+        new[1:] |= c[1:] != c[:-1]
+    return np.flatnonzero(new)
+
+
+def _nested(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per word: its edges by block and end, and what is ``kept`` with it."""
+    place = batch["place"].to_numpy()
+    words = _changes(place)
+    found = np.flatnonzero(batch["e"].is_valid().to_numpy(zero_copy_only=False))
+    block, e, b = (batch[c].fill_null(0).to_numpy()[found] for c in ("block", "e", "b"))
+    order = np.lexsort((b, e, block, place[found]))
+    found, place_of, block, e = found[order], place[found][order], block[order], e[order]
+    edges = batch.select(["b", "score", "id"]).take(pa.array(found)).to_struct_array()
+    ends, blocks = _changes(place_of, block, e), _changes(place_of, block)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(ends, len(found)), pa.int32()), edges)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(ends, blocks), len(ends)), pa.int32()), lists)
+    lists = pa.ListArray.from_arrays(pa.array(np.append(np.searchsorted(place_of[blocks], place[words]), len(blocks)), pa.int32()), lists)
+    return pa.record_batch([lists, batch["kept"].take(pa.array(words))], names=["lattice", "kept"])
+
+
+def encode_words(words: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every row of ``words``, in order, with the ``pieces`` of its
+    ``word``.  A character that no piece covers is -1 - its code point.  Among equally
+    good paths, the one with the longer last piece wins.  A null or empty word has
+    no pieces.
+
+    Words of any length are encoded as a whole.  To keep the fold's arrays short, it
+    goes block by block: only the best scores of the last few positions, as many
+    as the longest piece has characters, are carried into the next block.
     """
     longest = vocabulary.longest
     size = max(64, longest)
     pieces = F.broadcast(vocabulary.table(words.sparkSession))
-    given = [*by, *keep]
+    given = ["place", "kept"]
     # a block has the characters before it that a piece can reach back to
-    blocks = words.select(*given, "word", F.explode_outer(F.when(
-        F.length("word") > 0, F.sequence(F.lit(0), F.expr(f"CAST((length(word) - 1) DIV {size} AS int)")))).alias("block"))
-    lead = F.when(F.col("block") > 0, longest - 1).otherwise(0)
-    texts = blocks.withColumn("lead", lead).select(*given, "block", "lead", F.expr(
-        f"substring(word, block * {size} + 1 - lead, {size} + lead)").alias("text"))
-    ends = texts.select(*given, "block", "lead", "text", F.explode_outer(
-        F.sequence(F.greatest("lead", F.lit(1)), F.length("text"))).alias("e"))
-    spans = ends.select(*given, "block", "lead", "text", "e", F.explode_outer(
-        F.sequence(F.greatest(F.lit(1), F.col("e") - longest + 1), F.col("e"))).alias("b"))
-    cut = spans.where("e IS NULL OR e > lead OR b = e").withColumn("piece", F.expr("substring(text, b, e - b + 1)"))
-    edges = cut.join(pieces, "piece", "left").where("id IS NOT NULL OR b = e OR e IS NULL")
-    edge = F.when(F.col("e").isNotNull(), F.struct(
-        "block", "e", "b", (F.col("e") == F.col("lead")).alias("turn"), F.coalesce("score", F.lit(_FALLBACK)).alias("score"),
-        F.coalesce("id", -1 - F.ascii("piece")).alias("id")))
-    lattice = edges.groupBy(*by).agg(F.sort_array(F.collect_list(edge)).alias("edges"), *[F.first(c, True).alias(c) for c in keep])
-
-    # best[k] is the best path to the place before character k of the block's text
-    start = F.expr(f"""named_struct('best', array(named_struct('score', 0D, 'since', 1, 'path', CAST(array() AS array<int>))),
-                                    'done', CAST(array() AS array<array<{_ENTRY}>>))""")
-
-    def step(state: Column, edge: Column) -> Column:
-        best = state["best"]
-        last = F.slice(best, -longest, longest)
-        fresh = F.transform(last, lambda x, k: F.struct(x["score"].alias("score"), (k + 1).alias("since"),
-                                                       F.array().cast("array<int>").alias("path")))
-        before = best[edge["b"] - 1]
-        reached = F.array(F.struct((before["score"] + edge["score"]).alias("score"), before["since"].alias("since"),
-                                   F.concat(before["path"], F.array(edge["id"])).alias("path")))
-        return F.when(edge["turn"], F.struct(fresh.alias("best"), F.concat(state["done"], F.array(last)).alias("done"))).when(
-            F.size(best) == edge["e"], F.struct(F.concat(best, reached).alias("best"), state["done"].alias("done"))).when(
-            before["score"] + edge["score"] > best[edge["e"]]["score"],
-            F.struct(F.concat(F.slice(best, 1, edge["e"]), reached).alias("best"), state["done"].alias("done"))).otherwise(state)
-
-    def finish(state: Column) -> Column:
-        end = F.element_at(state["best"], -1)
-        back = F.aggregate(
-            F.reverse(state["done"]), F.struct(end["since"].alias("since"), F.array(end["path"]).alias("paths")),
-            lambda done, block: F.struct(block[done["since"] - 1]["since"].alias("since"),
-                                         F.concat(F.array(block[done["since"] - 1]["path"]), done["paths"]).alias("paths")),
-            lambda done: F.flatten(done["paths"]))
-        return F.when(F.size(state["done"]) == 0, end["path"]).otherwise(back)
-
-    return lattice.select(*given, F.aggregate("edges", start, step, finish).alias("pieces"))
+    blocks = words.select(F.monotonically_increasing_id().alias("place"), F.struct(*keep).alias("kept"), "word").select(
+        *given, "word", F.explode_outer(F.when(F.length("word") > 0, F.sequence(F.lit(0), F.expr(
+            f"CAST((length(word) - 1) DIV {size} AS int)")))).alias("block"))
+    texts = blocks.withColumn("lead", F.when(F.col("block") > 0, longest - 1).otherwise(0)).select(
+        *given, "block", "lead", F.expr(f"substring(word, block * {size} + 1 - lead, {size} + lead)").alias("text"))
+    tails = texts.select(*given, "block", "lead", "text", F.explode_outer(F.sequence(F.lit(1), F.length("text"))).alias("b")).select(
+        *given, "block", "lead", "b", F.expr(f"substring(text, b, {longest})").alias("tail"))
+    spans = tails.select(*given, "block", "b", "tail", F.explode_outer(
+        F.sequence(F.greatest(F.lit(1), F.col("lead") - F.col("b") + 2), F.length("tail"))).alias("n"))
+    met = spans.withColumn("piece", F.expr("left(tail, n)")).join(pieces, "piece", "left").where("id IS NOT NULL OR n = 1 OR n IS NULL")
+    edges = met.select(*given, "block", (F.col("b") + F.col("n") - 1).alias("e"), "b", F.coalesce("score", F.lit(_FALLBACK)).alias("score"),
+                       F.coalesce("id", -1 - F.ascii("tail"), F.lit(0)).alias("id"))
+
+    def nest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = -1
+        for batch in whole_groups(batches, lambda b: _changes(b["place"].to_numpy())):
+            place = batch["place"].to_numpy()
+            if len(place) and (place[0] <= last or (np.diff(place) < 0).any()):
+                raise RuntimeError("edges do not arrive in the order of their words")
+            last = place[-1] if len(place) else last
+            yield _nested(batch)
+
+    kept = words.select(F.struct(*keep)).schema[0].dataType.simpleString()
+    lattice = edges.mapInArrow(nest, f"lattice array<array<array<struct<b: int, score: double, id: int>>>>, kept {kept}")
+
+    # scores[i] has the best score of every place before a character of block i's text
+    context = lambda scores: F.slice(scores, F.greatest(F.lit(1), F.size(scores) - longest + 1), longest)
+    reach = lambda scores, end: F.concat(scores, F.array(F.array_max(F.transform(end, lambda x: scores[x["b"] - 1] + x["score"]))))
+    scores = F.aggregate("lattice", F.expr("array(array(0D))"), lambda done, block: F.concat(
+        done, F.array(F.aggregate(block, context(F.element_at(done, -1)), reach))))
+
+    def back(block: Column, scores: Column, at: Column) -> Column:
+        """From place ``at`` back to one before the block: that place, and the pieces."""
+        def take(state: Column, end: Column) -> Column:
+            # ends come last first; an end lies on the path if the path has come to it
+            here = F.size(scores) - state["seen"]
+            edge = F.filter(end, lambda x: scores[x["b"] - 1] + x["score"] == scores[here - 1])[0]
+            return F.when(state["at"] == here, F.struct(edge["b"].alias("at"), (state["seen"] + 1).alias("seen"), F.concat(
+                F.array(edge["id"]), state["ids"]).alias("ids"))).otherwise(
+                F.struct(state["at"].alias("at"), (state["seen"] + 1).alias("seen"), state["ids"].alias("ids")))
+
+        return F.aggregate(F.reverse(block), F.struct(at.alias("at"), F.lit(0).alias("seen"), F.array().cast("array<int>").alias("ids")), take)
+
+    def walk(state: Column, part: Column) -> Column:
+        # places in the next block's context are the last ones of this block
+        at = F.size(part["scores"]) - state["left"]
+        found = back(part["block"], part["scores"], at)
+        entered = F.size(part["scores"]) - F.size(part["block"])
+        return F.transform(F.array(found), lambda f: F.struct(
+            (entered - f["at"]).alias("left"), F.concat(F.array(f["ids"]), state["ids"]).alias("ids")))[0]
+
+    parts = F.transform("lattice", lambda block, i: F.struct(block.alias("block"), F.col("scores")[i + 1].alias("scores")))
+    start = F.expr("named_struct('left', 0, 'ids', CAST(array() AS array<array<int>>))")
+    path = F.aggregate(F.reverse(parts), start, walk, lambda state: F.flatten(state["ids"]))
+    return lattice.withColumn("scores", scores).select("kept.*", path.alias("pieces"))
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -168,7 +213,8 @@ def _frequent(docs: DataFrame, total: int, vocabulary: Vocabulary) -> pa.Table:
     drawn = docs.where(F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
     words = drawn.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     top = words.where("n > 1").orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS)
-    done = encode_words(top.repartition(FREQUENT_WORDS // WORDS_PER_TASK, "word"), vocabulary, ["word"], ["n"])
+    spread = top.repartition(FREQUENT_WORDS // WORDS_PER_TASK, "word").withColumn("own", F.col("word"))
+    done = encode_words(spread, vocabulary, ["own", "n"]).withColumnRenamed("own", "word")
     return done.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
 
 
@@ -237,25 +283,26 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", m
     @F.arrow_udf("codes binary, rare array<string>")
     def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            done = [_number_words(part, *places.value).to_struct_array() for part in slices(batch, 4 << 20)]
+            done = [_number_words(part, *places.value).to_struct_array() for part in slices(batch)]
             yield pa.concat_arrays(done) if done else _number_words(batch, *places.value).to_struct_array()
 
-    @F.arrow_udf("array<int>")
-    def assemble(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        common, sizes, byte = known.value
-        for codes, rare in batches:
-            done = [_assemble(codes.slice(at, 256), rare.slice(at, 256), common, sizes, byte) for at in range(0, len(codes), 256)]
-            yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
-
-    numbered = rows.select(F.monotonically_increasing_id().alias("row"), "key", number("text").alias("n")).select(
-        "row", "key", "n.codes", "n.rare").repartition(int(total // TASK_TEXT_BYTES) + 1, "row")
-    # the document itself is entry 0, so that its codes are not repeated for every word
-    own = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.struct("key", "codes").alias("doc")))
-    entries = numbered.select("row", F.posexplode(F.concat(own, F.transform("rare", lambda w: F.struct(
-        w.alias("word"), F.lit(None).cast(numbered.select(F.struct("key", "codes")).schema[0].dataType).alias("doc"))))).alias("k", "entry"))
-    encoded = encode_words(entries.select("row", "k", "entry.*"), vocabulary, ["row", "k"], ["doc"])
-    joined = encoded.groupBy("row").agg(F.first("doc", True).alias("doc"), F.sort_array(F.collect_list(F.struct("k", "pieces"))).alias("rare"))
-    return joined.select(F.col("doc.key").alias(key), assemble("doc.codes", F.col("rare.pieces")).alias("pieces"))
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, lambda b: np.flatnonzero(b["doc"].is_valid().to_numpy(zero_copy_only=False))):
+            begin = np.flatnonzero(batch["doc"].is_valid().to_numpy(zero_copy_only=False))
+            own = batch["doc"].take(pa.array(begin))
+            entries = pa.ListArray.from_arrays(pa.array(np.append(begin, len(batch)), pa.int32()), batch["pieces"])
+            for at in range(0, len(own), 256):
+                part = own.slice(at, 256)
+                yield pa.record_batch([part.field("key"), _assemble(part.field("codes"), entries.slice(at, 256), *known.value)], names=["key", "pieces"])
+
+    numbered = rows.select("key", number("text").alias("n"))
+    # the document itself is entry 0, its rare words follow
+    doc = F.struct("key", "n.codes")
+    entries = numbered.select(F.explode(F.concat(
+        F.array(F.struct(F.lit(None).cast("string").alias("word"), doc.alias("doc"))),
+        F.transform("n.rare", lambda w: F.struct(w.alias("word"), F.lit(None).cast(numbered.select(doc).schema[0].dataType).alias("doc"))))).alias("entry"))
+    encoded = encode_words(entries.select("entry.*"), vocabulary, ["doc"])
+    return encoded.select("doc", "pieces").mapInArrow(assemble, f"key {dict(docs.dtypes)[key]}, pieces array<int>").withColumnRenamed("key", key)
 
 
 def _assemble(codes: pa.Array, rare: pa.ListArray, common: np.ndarray, sizes: np.ndarray, byte: np.ndarray) -> pa.Array:
