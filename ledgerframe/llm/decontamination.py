@@ -18,6 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.columns import unused
 from ledgerframe.llm.text_arrays import ALPHANUMERIC, LOWER
 from ledgerframe.llm.workers import built_once
 from ledgerframe.session import cut_lineage
@@ -165,7 +166,8 @@ def mark_contamination(docs: DataFrame, items: DataFrame, text: str = "text", it
         if k == 0:
             found = found.withColumn(into, scanned)
         else:
-            found = cut_lineage(found).withColumn("_next", scanned)
-            found = found.withColumn(into, _merged(F.col(into), F.col("_next"))).drop("_next")
+            more = unused(found, "more")
+            found = cut_lineage(found).withColumn(more, scanned)
+            found = found.withColumn(into, _merged(F.col(into), F.col(more))).drop(more)
             found = found.withColumn(into, _hit_words(F.col(text), F.col(into)))
     return found

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.columns import unused
 from ledgerframe.llm.components import connected_components
 from ledgerframe.llm.skew import join_counted
 from ledgerframe.llm.text_arrays import LOWER, NOT_WHITE, mix, random_words, slices, words
@@ -229,7 +230,9 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
                          percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one
     with the smallest key; of repeated rows one stays.  Columns are unchanged."""
-    gone = near_duplicate_groups(docs, key, text, size, percent).where("NOT kept").select(F.col("row").alias("_row"))
-    rows = docs.withColumn("_row", F.xxhash64(key, text)).join(gone.distinct(), "_row", "left_anti")
-    again = F.row_number().over(Window.partitionBy("_row").orderBy(key))
-    return rows.withColumn("_again", again).where("_again = 1").drop("_row", "_again")
+    row = unused(docs, "row")
+    again = unused(docs, "again")
+    gone = near_duplicate_groups(docs, key, text, size, percent).where("NOT kept").select(F.col("row").alias(row))
+    rows = docs.withColumn(row, F.xxhash64(key, text)).join(gone.distinct(), row, "left_anti")
+    nth = F.row_number().over(Window.partitionBy(row).orderBy(key))
+    return rows.withColumn(again, nth).where(F.col(again) == 1).select(docs.columns)

@@ -136,7 +136,8 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> D
 
     def nest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = -1
-        for batch in whole_groups(batches, lambda b: _changes(b["place"].to_numpy())):
+        # the first rows of a batch may go on with the word before
+        for batch in whole_groups(batches, lambda b: _changes(b["place"].to_numpy())[1:]):
             place = batch["place"].to_numpy()
             if len(place) and (place[0] <= last or (np.diff(place) < 0).any()):
                 raise RuntimeError("edges do not arrive in the order of their words")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.columns import unused
 from ledgerframe.llm.fm_index import FmIndex
 from ledgerframe.llm.skew import join_counted, keep_counted
 from ledgerframe.llm.text_arrays import NOT_WHITE, mix, random_words, slices, words
@@ -274,7 +275,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     cuts = join_counted(found.select("segment", "row", "start"), covered, "segment", "copies")
     shifted = F.transform("covered", lambda c: F.struct((c["from"] + F.col("start")).alias("from"),
                                                         (c["to"] + F.col("start")).alias("to")))
-    cuts = cuts.select(F.col("row").alias("_row"), shifted.alias("c")).groupBy("_row").agg(
-        F.flatten(F.collect_list("c")).alias("_cuts"))
-    return (docs.withColumn("_row", F.xxhash64(key, text)).join(cuts, "_row", "left")
-            .withColumn(into, _without(F.col(text), F.col("_cuts"))).drop("_row", "_cuts"))
+    row, gone = unused(docs, "row"), unused(docs, "gone")
+    cuts = cuts.select(F.col("row").alias(row), shifted.alias("c")).groupBy(row).agg(F.flatten(F.collect_list("c")).alias(gone))
+    return (docs.withColumn(row, F.xxhash64(key, text)).join(cuts, row, "left")
+            .withColumn(into, _without(F.col(text), F.col(gone))).select(*[c for c in docs.columns if c != into], into))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.sentencepiece_lattice import _FALLBACK, Vocabulary, decode_pieces, encode_documents
@@ -29,7 +30,17 @@ def best_pieces(word: str, scores: dict[str, tuple[int, float]], vocabulary: Voc
     return [k for i in best[-1][1] for k in ([i] if i >= 0 else vocabulary.byte[list(chr(-1 - i).encode())].tolist())]
 
 
-def test_every_word_takes_its_best_path(spark):
+@pytest.fixture(params=[10_000, 60])
+def batch_rows(spark, request):
+    """Words and documents lie within batches, or across many of them."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(request.param))
+    yield
+    spark.conf.set(name, before)
+
+
+def test_every_word_takes_its_best_path(spark, batch_rows):
     rng = random.Random(2)
     vocabulary = Vocabulary()
     scores = {piece: (k, score) for piece, k, score in vocabulary.usable}
