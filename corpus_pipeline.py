@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm import decontamination, near_duplicates, sentencepiece_lattice, substring_dedup, toxicity
+from ledgerframe.llm.columns import unused
 from ledgerframe.session import scratch_path
 
 
@@ -20,8 +21,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
     settings = toxicity.Ftrl()
     weights = toxicity.train(toxicity.labelled_sample(docs, labels, settings.rows), settings)
-    score = toxicity.toxicity_score(F.col("text"), weights, docs)
-    return docs.withColumn("_score", score).where("_score < 0.5").select(docs.columns)
+    score = unused(docs, "score")
+    return docs.withColumn(score, toxicity.toxicity_score(F.col("text"), weights, docs)).where(F.col(score) < 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages of 50 words or more that also stand
     elsewhere; ``n_chars`` follows the text."""
-    cut = substring_dedup.remove_repeated_passages(docs, into="_cut").withColumn("text", F.col("_cut.text"))
+    left = unused(docs, "left")
+    cut = substring_dedup.remove_repeated_passages(docs, into=left).withColumn("text", F.col(left)["text"])
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
@@ -40,8 +42,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     """Documents that hold no passage of ten words of a benchmark item.  Items
     with fewer words drop nothing: a clean text may well hold "yes" or "Paris"."""
     items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
-    found = decontamination.mark_contamination(docs, items, into="_hits", shortest=decontamination.WINDOW)
-    return found.where("_hits.n_hit = 0").select(docs.columns)
+    hits = unused(docs, "hits")
+    found = decontamination.mark_contamination(docs, items, into=hits, shortest=decontamination.WINDOW)
+    return found.where(F.col(hits)["n_hit"] == 0).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
