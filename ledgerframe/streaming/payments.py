@@ -15,22 +15,27 @@ changed), ``account_balance_history/batch_id=N``, ``decisions/batch_id=N``,
 ``snapshot/batch_id=N`` of all balances, and ``commits/batch_id=N``
 (written last: the history count and the latest snapshot).  A batch reads
 only the accounts its own requests name, from the latest snapshot and the
-changes since, so its cost follows the batch, not the accounts table.
+changes since, and no earlier decision: which ids have arrived before is kept
+in the stream's own keyed state.
 
 Batch N reads only state committed before it and overwrites only its own
 folders, so a batch that is run again after a failure gives the same
 result, and the stream's checkpoint makes a restart resume after the last
-committed batch.  An id delivered again is ignored when an earlier batch
-decided it; late rows post when they arrive and are never dropped (there
-is no watermark).
+committed batch.  An id delivered again is ignored, however late it comes, so
+the state has one small row for every id ever seen; late rows post when they
+arrive and are never dropped (there is no watermark).
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerframe.operators import posting as P
 from ledgerframe.session import cut_lineage
@@ -48,14 +53,19 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """One row per request id: its first arrival in the batch."""
-    fields = [c for c in PAYMENT_REQUESTS.fieldNames() if c != "id"]
-    return batch.groupBy("id").agg(F.min_by(F.struct(*fields), F.col("received_at")).alias("r")).select("id", "r.*")
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """The first arrival of every request id in the life of ``stream``."""
+    def first(key: tuple, parts: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
+        if not seen.exists:
+            seen.update((True,))
+            yield pd.concat(parts).sort_values("received_at").head(1)
+
+    return stream.groupBy("id").applyInPandasWithState(
+        first, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 class BatchPoster:
-    """The ``foreachBatch`` function: post one micro-batch of requests."""
+    """The ``foreachBatch`` function: post one micro-batch of new requests."""
 
     def __init__(self, opening_accounts: DataFrame, out: str, snapshot_every: int = 20):
         self.opening = opening_accounts.select("id", "balance")
@@ -93,10 +103,7 @@ class BatchPoster:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         history_total, snapshot = self._previous(spark, batch_id)
-        requests = first_arrivals(batch)
-        decided = _read(spark, f"{self.out}/decisions")
-        if decided is not None:
-            requests = requests.join(decided.filter(F.col("batch_id") < batch_id).select("id"), "id", "left_anti")
+        requests = cut_lineage(batch)
         named = cut_lineage(requests.select(F.explode(F.array("from_account_id", "to_account_id")).alias("id"))
                             .filter(F.col("id").isNotNull()).distinct())
         current = cut_lineage(self.balances(spark, batch_id, snapshot, only=named))
@@ -136,7 +143,7 @@ def start_posting(spark: SparkSession, source_dir: str, opening_accounts: DataFr
     reader = spark.readStream.schema(PAYMENT_REQUESTS).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source_dir)
+    stream = first_arrivals(reader.parquet(source_dir))
     writer = stream.writeStream.foreachBatch(BatchPoster(opening_accounts, out, snapshot_every)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

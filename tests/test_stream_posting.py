@@ -7,8 +7,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerframe.operators import posting
 from ledgerframe.sources import LedgerTables
 from ledgerframe.streaming.payments import current_balances, posted_decisions, start_posting
 from tests.conftest import data_root, duck_for
@@ -65,3 +67,24 @@ def test_stream_equals_arrival_replay_across_restart(spark, folder, snapshot_eve
     hist = spark.read.parquet(os.path.join(out, "account_balance_history")).orderBy("id").collect()
     assert [h.id for h in hist] == list(range(1, len(hist) + 1))
     assert [(h.account_id, h.balance, h.timestamp) for h in hist] == history
+
+
+def test_a_batch_that_failed_halfway_is_posted_once(spark, sf001_dir, tmp_path, monkeypatch):
+    decisions, balances, _ = _arrival_replay(sf001_dir)
+    accounts = LedgerTables(spark, sf001_dir).accounts
+    out, ckpt = str(tmp_path / "ledger"), str(tmp_path / "ckpt")
+    run = lambda: start_posting(spark, sf001_dir, accounts, out, ckpt, file_glob="payment_requests.parquet").awaitTermination()
+
+    def broken(*_, **__):
+        raise OSError("the disk is full")
+
+    with monkeypatch.context() as m:
+        # the new balances are written by then, the history is not
+        m.setattr(posting, "history_rows", broken)
+        with pytest.raises(StreamingQueryException):
+            run()
+    assert os.path.exists(f"{out}/balances") and not os.path.exists(f"{out}/commits")
+    run()
+    run()
+    assert {r.id: (r.accepted, r.reason) for r in posted_decisions(spark, out).collect()} == decisions
+    assert {r.id: r.balance for r in current_balances(spark, out, accounts).collect()} == balances
