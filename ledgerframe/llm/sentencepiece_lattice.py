@@ -158,9 +158,9 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> D
         def take(state: Column, end: Column) -> Column:
             # ends come last first; an end lies on the path if the path has come to it
             here = F.size(scores) - state["seen"]
-            edge = F.filter(end, lambda x: scores[x["b"] - 1] + x["score"] == scores[here - 1])[0]
-            return F.when(state["at"] == here, F.struct(edge["b"].alias("at"), (state["seen"] + 1).alias("seen"), F.concat(
-                F.array(edge["id"]), state["ids"]).alias("ids"))).otherwise(
+            best = F.filter(end, lambda x: scores[x["b"] - 1] + x["score"] == scores[here - 1])
+            return F.when(state["at"] == here, F.transform(best, lambda x: F.struct(
+                x["b"].alias("at"), (state["seen"] + 1).alias("seen"), F.concat(F.array(x["id"]), state["ids"]).alias("ids")))[0]).otherwise(
                 F.struct(state["at"].alias("at"), (state["seen"] + 1).alias("seen"), state["ids"].alias("ids")))
 
         return F.aggregate(F.reverse(block), F.struct(at.alias("at"), F.lit(0).alias("seen"), F.array().cast("array<int>").alias("ids")), take)
@@ -173,10 +173,13 @@ def encode_words(words: DataFrame, vocabulary: Vocabulary, keep: list[str]) -> D
         return F.transform(F.array(found), lambda f: F.struct(
             (entered - f["at"]).alias("left"), F.concat(F.array(f["ids"]), state["ids"]).alias("ids")))[0]
 
-    parts = F.transform("lattice", lambda block, i: F.struct(block.alias("block"), F.col("scores")[i + 1].alias("scores")))
-    start = F.expr("named_struct('left', 0, 'ids', CAST(array() AS array<array<int>>))")
-    path = F.aggregate(F.reverse(parts), start, walk, lambda state: F.flatten(state["ids"]))
-    return lattice.withColumn("scores", scores).select("kept.*", path.alias("pieces"))
+    def path(scores: Column) -> Column:
+        parts = F.transform("lattice", lambda block, i: F.struct(block.alias("block"), scores[i + 1].alias("scores")))
+        start = F.expr("named_struct('left', 0, 'ids', CAST(array() AS array<array<int>>))")
+        return F.aggregate(F.reverse(parts), start, walk, lambda state: F.flatten(state["ids"]))
+
+    # a lambda's argument is computed once, a column used within a lambda for every call
+    return lattice.select("kept.*", F.transform(F.array(scores), path)[0].alias("pieces"))
 
 
 def split_words(texts: pa.Array) -> Words:
