@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.llm.text_arrays import LETTERS, Words, buffers, mix, slices
+from ledgerframe.session import scratch_path
 
 FREQUENT_WORDS = 1 << 18
 SAMPLE_TEXT_BYTES = 64_000_000
@@ -299,7 +300,10 @@ def encode_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", m
                 part = own.slice(at, 256)
                 yield pa.record_batch([part.field("key"), _assemble(part.field("codes"), entries.slice(at, 256), *known.value)], names=["key", "pieces"])
 
-    numbered = rows.select("key", number("text").alias("n"))
+    # written first, so that a task never keeps the Python workers of all three steps
+    path = scratch_path(docs.sparkSession, "numbered")
+    rows.select("key", number("text").alias("n")).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
     # the document itself is entry 0, its rare words follow
     doc = F.struct("key", "n.codes")
     entries = numbered.select(F.explode(F.concat(
