@@ -49,7 +49,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every remaining document as vocabulary pieces, and the text they decode to."""
-    encoded = sentencepiece_lattice.encode_documents(docs)
+    # written first, so that a task has no Python worker for decoding beside those for encoding
+    path = scratch_path(spark, "pieces")
+    sentencepiece_lattice.encode_documents(docs).write.parquet(path)
+    encoded = spark.read.parquet(path)
     return encoded.withColumn("text", sentencepiece_lattice.decode_pieces(F.col("pieces"), encoded))
 
 
