@@ -139,11 +139,13 @@ def current_balances(spark: SparkSession, out: str, opening_accounts: DataFrame)
 def start_posting(spark: SparkSession, source_dir: str, opening_accounts: DataFrame, out: str, checkpoint: str,
                   file_glob: str = "payment_requests*.parquet", max_files_per_trigger: int | None = None,
                   available_now: bool = True, snapshot_every: int = 20) -> StreamingQuery:
-    """Start the posting stream over request files landing in ``source_dir``."""
-    reader = spark.readStream.schema(PAYMENT_REQUESTS).option("pathGlobFilter", file_glob)
+    """Start the posting stream over the request files of ``source_dir``, each a file
+    or a folder of part files that may grow."""
+    reader = spark.readStream.schema(PAYMENT_REQUESTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = first_arrivals(reader.parquet(source_dir))
+    # in braces it counts as a pattern also without a wildcard; a plain path would have to be a folder
+    stream = first_arrivals(reader.parquet(f"{source_dir.rstrip('/')}/{{{file_glob}}}"))
     writer = stream.writeStream.foreachBatch(BatchPoster(opening_accounts, out, snapshot_every)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

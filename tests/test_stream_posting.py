@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import posting
+from ledgerframe.plans.ledger_posting import stream_balance_history
 from ledgerframe.sources import LedgerTables
 from ledgerframe.streaming.payments import current_balances, posted_decisions, start_posting
 from tests.conftest import data_root, duck_for
@@ -88,3 +89,15 @@ def test_a_batch_that_failed_halfway_is_posted_once(spark, sf001_dir, tmp_path,
     run()
     assert {r.id: (r.accepted, r.reason) for r in posted_decisions(spark, out).collect()} == decisions
     assert {r.id: r.balance for r in current_balances(spark, out, accounts).collect()} == balances
+
+
+def test_requests_in_a_folder_of_part_files_are_posted(spark, tmp_path):
+    when = [dt.datetime(2024, 1, 1, hour) for hour in range(4)]
+    spark.createDataFrame([(1, "a", 10, 1), (2, "b", 0, 1)], "id long, type string, balance long, bank_id long") \
+        .withColumn("balance", F.col("balance").cast("decimal(12,2)")).write.parquet(f"{tmp_path}/accounts.parquet")
+    requests = spark.createDataFrame([(k, when[k], "made up", amount, 1, 2, when[k]) for k, amount in enumerate((6, 6, 4))], schema="""
+        id long, date timestamp_ntz, description string, amount long, from_account_id long, to_account_id long, received_at timestamp_ntz""")
+    requests.withColumn("amount", F.col("amount").cast("decimal(12,2)")).repartition(3, "id").write.parquet(f"{tmp_path}/payment_requests.parquet")
+    history = stream_balance_history(spark, str(tmp_path)).orderBy("id").collect()
+    assert [(r.account_id, int(r.balance), r.timestamp) for r in history] == [
+        (1, 4, when[0]), (2, 6, when[0]), (1, 0, when[2]), (2, 10, when[2])]
