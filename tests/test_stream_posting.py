@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerframe.operators import posting
-from ledgerframe.plans.ledger_posting import stream_balance_history
+from ledgerframe.plans.ledger_posting import stream_balance_history, stream_post_payments
 from ledgerframe.sources import LedgerTables
 from ledgerframe.streaming.payments import current_balances, posted_decisions, start_posting
 from tests.conftest import data_root, duck_for
@@ -98,6 +98,8 @@ def test_requests_in_a_folder_of_part_files_are_posted(spark, tmp_path):
     requests = spark.createDataFrame([(k, when[k], "made up", amount, 1, 2, when[k]) for k, amount in enumerate((6, 6, 4))], schema="""
         id long, date timestamp_ntz, description string, amount long, from_account_id long, to_account_id long, received_at timestamp_ntz""")
     requests.withColumn("amount", F.col("amount").cast("decimal(12,2)")).repartition(3, "id").write.parquet(f"{tmp_path}/payment_requests.parquet")
+    decided = stream_post_payments(spark, str(tmp_path)).collect()
+    assert {r.id: r.accepted for r in decided} == {0: True, 1: False, 2: True}
     history = stream_balance_history(spark, str(tmp_path)).orderBy("id").collect()
     assert [(r.account_id, int(r.balance), r.timestamp) for r in history] == [
         (1, 4, when[0]), (2, 6, when[0]), (1, 0, when[2]), (2, 10, when[2])]
