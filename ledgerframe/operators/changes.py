@@ -360,8 +360,12 @@ ACCOUNT_REFERENCES = {
 def rekey(tables: dict[str, DataFrame], mapping: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Carry ``mapping`` (old, new) into accounts.id and every referring
     column; values without a mapping, and NULLs, stay.  Returns the new
-    tables and (table, column, changed), the rows whose value changed."""
-    m = mapping.select("old", "new").dropDuplicates(["old"])
+    tables and (table, column, changed), the rows whose value changed.
+
+    A task holds its share of the mapping and streams the rows past it; sorting
+    them for the join would take memory for whole rows of the largest table.
+    """
+    m = mapping.select("old", "new").dropDuplicates(["old"]).hint("shuffle_hash")
     out: dict[str, DataFrame] = {}
     counts = []
 
@@ -393,7 +397,8 @@ def rekey(tables: dict[str, DataFrame], mapping: DataFrame) -> tuple[dict[str, D
 def stale_references(new_tables: dict[str, DataFrame], mapping: DataFrame) -> DataFrame:
     """Referring values of the new tables that still equal a re-keyed old id
     (and are not themselves a new id); empty when the change is complete."""
-    old = mapping.select(F.col("old").alias("v")).join(mapping.select(F.col("new").alias("v")), "v", "left_anti")
+    old = mapping.select(F.col("old").alias("v")).join(
+        mapping.select(F.col("new").alias("v")).hint("shuffle_hash"), "v", "left_anti").hint("shuffle_hash")
     found = []
     for table, cols in ACCOUNT_REFERENCES.items():
         for c in cols:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import datetime as dt
 import math
 from decimal import Decimal
@@ -45,3 +47,16 @@ def assert_same_rows(spark_df, duck_con, sql: str, places: int = 6, rel: float =
                 assert math.isclose(a, b, rel_tol=rel, abs_tol=10 ** -places), (g, w)
             else:
                 assert a == b, (g, w)
+
+
+def sorts_for_joins(df) -> bool:
+    """Whether ``df`` sorts rows to join them where no side is small enough to broadcast."""
+    conf, plan = df.sparkSession.conf, io.StringIO()
+    conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with contextlib.redirect_stdout(plan):
+            df.select("*").explain()
+    finally:
+        conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "Join" in plan.getvalue()
+    return "SortMergeJoin" in plan.getvalue()

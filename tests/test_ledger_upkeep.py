@@ -14,7 +14,7 @@ from ledgerframe.plans import bank_reports as BR
 from ledgerframe.plans import ledger_changes as LC
 from ledgerframe.plans import ledger_posting as LP
 from ledgerframe.plans import market_features as MF
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sorts_for_joins
 from tests.conftest import data_root, duck_for
 from tests.serial_ledger import replay
 
@@ -108,3 +108,22 @@ def test_renumbered_ledger_keeps_its_references(spark, tmp_path, folder):
             new = duck_for(path).execute(matched.format(
                 f"'{out}/{table}.parquet/*.parquet'", f"'{out}/{parent}.parquet/*.parquet'")).fetchone()[0]
             assert old == new
+
+
+def _small_ledger(spark):
+    ids = "id long, from_account_id long, to_account_id long"
+    return {
+        "accounts": spark.createDataFrame([(1, "savings"), (2, "savings")], "id long, type string"),
+        "user_accounts": spark.createDataFrame([(7, 1)], "user_id long, account_id long"),
+        "transfers": spark.createDataFrame([(1, 1, 2), (2, None, 3)], ids),
+        "payment_requests": spark.createDataFrame([(1, 2, 1)], ids),
+        "fund_requests": spark.createDataFrame([(1, None, 2)], ids),
+    }
+
+
+def test_account_keys_change_without_sorting_the_referring_rows(spark):
+    tables = _small_ledger(spark)
+    changed, counts = C.rekey(tables, spark.createDataFrame([(1, 11), (2, 12)], "old long, new long"))
+    assert not sorts_for_joins(changed["transfers"])
+    assert {tuple(r) for r in changed["transfers"].collect()} == {(1, 11, 12), (2, None, 3)}
+    assert {(r.table, r.column): r.changed for r in counts.collect()}["transfers", "to_account_id"] == 1
