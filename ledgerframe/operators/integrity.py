@@ -146,12 +146,14 @@ def check_bounds(tables: dict[str, DataFrame]) -> DataFrame:
 def missing_references(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Distinct non-null values of ``child.column`` that no parent row has.
 
-    The distinct runs before the anti-join, so a value held by a large share
-    of the child rows is one row by the time it is shuffled.
+    The distinct runs before the joins, so a value held by a large share
+    of the child rows is one row by the time it is shuffled.  A task holds its
+    share of the values and streams the parent's keys past them, so its memory
+    does not follow the larger table.
     """
     refs = child.select(F.col(column).alias("_ref")).filter(F.col("_ref").isNotNull()).distinct()
-    keys = parent.select(F.col(parent_key).alias("_ref"))
-    return refs.join(keys, "_ref", "left_anti")
+    found = parent.select(F.col(parent_key).alias("_ref")).join(refs.hint("shuffle_hash"), "_ref", "left_semi")
+    return refs.join(found.hint("shuffle_hash"), "_ref", "left_anti")
 
 
 def foreign_key_flags(tables: dict[str, DataFrame], table: str, df: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def foreign_key_flags(tables: dict[str, DataFrame], table: str, df: DataFrame) -
             continue
         missing = missing_references(tables[child], column, tables[parent], key).select(
             F.col("_ref").alias(column), F.lit(True).alias(f"_fk_{column}"))
-        df = df.join(missing, column, "left").fillna(False, subset=[f"_fk_{column}"])
+        df = df.join(missing.hint("shuffle_hash"), column, "left").fillna(False, subset=[f"_fk_{column}"])
     return df
 
 
@@ -173,7 +175,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         missing = missing_references(tables[child], column, tables[parent], key).select(
             F.col("_ref").alias(column))
         parts.append(
-            tables[child].join(missing, column, "left_semi")
+            tables[child].join(missing.hint("shuffle_hash"), column, "left_semi")
             .select(F.lit(child).alias("table"), row_key(child).alias("row_key"),
                     F.lit(f"fk:{column}").alias("rule"))
         )

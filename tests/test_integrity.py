@@ -12,7 +12,7 @@ from ledgerframe.operators import integrity as I
 from ledgerframe.plans import ledger_checks as C
 from ledgerframe.plans.ledger_load import load_bank_tables
 from ledgerframe.sources import schemas as S
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sorts_for_joins
 from tests.conftest import data_root, duck_for
 
 CASES = [
@@ -129,3 +129,11 @@ def test_loader_lays_out_tables_for_their_filters(spark, sf001_dir, tmp_path):
     for f in (tmp_path / "load" / "clean" / "transfers.parquet").glob("year=*/*.parquet"):
         dates = [r.date for r in spark.read.parquet(str(f)).select("date").collect()]
         assert dates == sorted(dates)
+
+
+def test_references_are_checked_without_sorting_the_larger_table(spark):
+    parent = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id long")
+    child = spark.createDataFrame([(1,), (3,), (3,), (None,)], "account_id long")
+    missing = I.missing_references(child, "account_id", parent, "id")
+    assert not sorts_for_joins(missing)
+    assert [r[0] for r in missing.collect()] == [3]
