@@ -33,7 +33,7 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
             continue
         name = "_uq_" + "_".join(columns)
         dup = I.repeated_values(rows, columns).select(*columns, F.lit(True).alias(name))
-        flagged = flagged.join(dup, columns, "left").fillna(False, subset=[name])
+        flagged = flagged.join(dup.hint("shuffle_hash"), columns, "left").fillna(False, subset=[name])
         unique_cols.append((name, "unique:" + ",".join(columns)))
     extra = [F.when(F.col(f"_fk_{c}"), F.lit(f"fk:{c}")) for c in fk_cols]
     extra += [F.when(F.col(name), F.lit(rule)) for name, rule in unique_cols]

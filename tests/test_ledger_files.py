@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ledgerframe.operators import changes as C
 from ledgerframe.operators.evidence import evidence_path, read_evidence
 from ledgerframe.plans import ledger_changes as LC
-from ledgerframe.plans.ledger_load import load_bank_tables, write_clustered_tables
+from ledgerframe.plans.ledger_load import flag_rows, load_bank_tables, write_clustered_tables
 from ledgerframe.plans.ledger_posting import run_post_payments
 from ledgerframe.sources.writers import layout_report, write_clustered
+from tests.compare import sorts_for_joins
 from tests.conftest import data_root, duck_for
 
 
@@ -99,3 +100,12 @@ def test_closing_records_match_what_was_removed(spark, folder, tmp_path):
     assert spark.read.parquet(f"{out}/accounts.parquet").where("bank_id = 1").isEmpty()
     left = spark.read.parquet(f"{out}/balance_history.parquet")
     assert left.where(F.col("account_id").isin(*got)).isEmpty() and not left.isEmpty()
+
+
+def test_broken_rules_are_found_without_sorting_whole_rows(spark):
+    # made-up users, two with one name
+    users = spark.createDataFrame([(k, "A", "B", 30, name, "made up") for k, name in enumerate(("a", "a", "b"))],
+                                  "id long, first_name string, last_name string, age int, username string, password string")
+    flagged = flag_rows({"users": users}, "users")
+    assert not sorts_for_joins(flagged)
+    assert {r.id: r["_rules"] for r in flagged.collect()} == {0: ["unique:username"], 1: ["unique:username"], 2: []}
