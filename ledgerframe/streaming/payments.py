@@ -28,17 +28,13 @@ arrive and are never dropped (there is no watermark).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerframe.operators import posting as P
-from ledgerframe.session import cut_lineage
+from ledgerframe.session import cut_lineage, scratch_path
 from ledgerframe.sources.schemas import PAYMENT_REQUESTS
 
 
@@ -54,14 +50,19 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """The first arrival of every request id in the life of ``stream``."""
-    def first(key: tuple, parts: Iterator[pd.DataFrame], seen: GroupState) -> Iterator[pd.DataFrame]:
-        if not seen.exists:
-            seen.update((True,))
-            yield pd.concat(parts).sort_values("received_at").head(1)
+    """The first arrival of every request id in the life of ``stream``, with what posting needs of it.
 
-    return stream.groupBy("id").applyInPandasWithState(
-        first, stream.schema, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    An id's state also holds the times of the first and last micro-batch that
+    brought it; they are equal only in the micro-batch in which the id is new.
+    The result is for output mode ``update``, which passes on the ids of each batch alone.
+    """
+    rest = ["received_at", "amount", "from_account_id", "to_account_id"]
+    # an arrival without a time comes last
+    arrivals = stream.select("id", F.struct(F.col("received_at").isNull().alias("untimed"), *rest).alias("request"),
+                             F.current_timestamp().alias("batch_time"))
+    return arrivals.groupBy("id").agg(
+        F.min("request").alias("request"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"),
+    ).where("first_batch = last_batch").select("id", *[F.col(f"request.{c}") for c in rest])
 
 
 class BatchPoster:
@@ -101,9 +102,12 @@ class BatchPoster:
             .cast(P.BALANCE).alias("balance"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        # a stream's own session plans without adaptive execution, so the batch is posted in that of the accounts
+        spark = self.opening.sparkSession
         history_total, snapshot = self._previous(spark, batch_id)
-        requests = cut_lineage(batch)
+        arrived = scratch_path(spark, "arrived")
+        batch.write.parquet(arrived)
+        requests = spark.read.schema(batch.schema).parquet(arrived)
         named = cut_lineage(requests.select(F.explode(F.array("from_account_id", "to_account_id")).alias("id"))
                             .filter(F.col("id").isNotNull()).distinct())
         current = cut_lineage(self.balances(spark, batch_id, snapshot, only=named))
@@ -146,7 +150,7 @@ def start_posting(spark: SparkSession, source_dir: str, opening_accounts: DataFr
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     # in braces it counts as a pattern also without a wildcard; a plain path would have to be a folder
     stream = first_arrivals(reader.parquet(f"{source_dir.rstrip('/')}/{{{file_glob}}}"))
-    writer = stream.writeStream.foreachBatch(BatchPoster(opening_accounts, out, snapshot_every)).option(
+    writer = stream.writeStream.outputMode("update").foreachBatch(BatchPoster(opening_accounts, out, snapshot_every)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -103,3 +103,31 @@ def test_requests_in_a_folder_of_part_files_are_posted(spark, tmp_path):
     history = stream_balance_history(spark, str(tmp_path)).orderBy("id").collect()
     assert [(r.account_id, int(r.balance), r.timestamp) for r in history] == [
         (1, 4, when[0]), (2, 6, when[0]), (1, 0, when[2]), (2, 10, when[2])]
+
+
+def test_only_an_ids_first_arrival_is_posted_whatever_the_batch(spark, tmp_path):
+    """An id counts once: its earliest arrival within a batch, and no arrival in a later batch."""
+    when = [dt.datetime(2024, 1, 1, hour) for hour in range(4)]
+    accounts = spark.createDataFrame([(1, 10), (2, 0)], "id long, balance long").withColumn("balance", F.col("balance").cast("decimal(12,2)"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "ledger")
+    for batch in ([(7, when[2], 3), (7, when[1], 3)], [(7, when[0], 3), (8, when[3], 4)]):
+        spark.createDataFrame([(k, at, "made up", amount, 1, 2, at) for k, at, amount in batch], """id long, date timestamp_ntz, description string,
+            amount long, from_account_id long, to_account_id long, received_at timestamp_ntz""").withColumn(
+            "amount", F.col("amount").cast("decimal(12,2)")).coalesce(1).write.mode("append").parquet(f"{landing}/payment_requests.parquet")
+        start_posting(spark, landing, accounts, out, str(tmp_path / "ckpt")).awaitTermination()
+    history = spark.read.parquet(f"{out}/account_balance_history").orderBy("id").collect()
+    assert [(r.account_id, int(r.balance), r.timestamp) for r in history] == [
+        (1, 7, when[1]), (2, 3, when[1]), (1, 3, when[3]), (2, 7, when[3])]
+
+
+def test_a_batch_is_posted_with_the_settings_of_the_callers_session(spark, sf001_dir, tmp_path, monkeypatch):
+    used = []
+    settle = posting.screen_payment_requests
+
+    def noted(session, *args, **kwargs):
+        used.append(session.conf.get("spark.sql.adaptive.enabled"))
+        return settle(session, *args, **kwargs)
+
+    monkeypatch.setattr(posting, "screen_payment_requests", noted)
+    stream_post_payments(spark, sf001_dir, str(tmp_path / "out"))
+    assert used == [spark.conf.get("spark.sql.adaptive.enabled")] == ["true"]
