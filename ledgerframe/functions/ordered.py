@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerframe.session import cut_lineage
+from ledgerframe.session import write_once
 
 
 def range_slices(df: DataFrame, order: list, parts: int | None = None) -> DataFrame:
@@ -26,8 +26,13 @@ def range_slices(df: DataFrame, order: list, parts: int | None = None) -> DataFr
     differ, so the assignment is written to the shared checkpoint folder
     once and every later use reads that same copy.
     """
+    return write_once(_ranged(df, order, parts).withColumn("_slice", F.spark_partition_id()), "slices")
+
+
+def _ranged(df: DataFrame, order: list, parts: int | None) -> DataFrame:
+    """``df`` in the given order: within each partition, and from one to the next."""
     n = parts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut_lineage(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
+    return df.repartitionByRange(n, *order).sortWithinPartitions(*order)
 
 
 def prior_sum(df: DataFrame, key: str, order: list, value: str, out: str, parts: int | None = None) -> DataFrame:
@@ -42,18 +47,24 @@ def prior_sum(df: DataFrame, key: str, order: list, value: str, out: str, parts:
     return prior_sum_of_slices(range_slices(df, [key] + list(order), parts), key, order, value, out)
 
 
-def prior_sum_of_slices(sliced: DataFrame, key: str, order: list, value: str, out: str,
+def prior_sum_of_slices(sliced: DataFrame, key: str, order: list, value: str | Column, out: str,
                         keep_slice: bool = False) -> DataFrame:
     """``prior_sum`` of rows that are in ``range_slices`` of (key, order) already;
-    with ``keep_slice``, their slice number stays."""
-    zero = F.lit(Decimal(0)) if isinstance(sliced.schema[value].dataType, T.DecimalType) else F.lit(0)
+    with ``keep_slice``, their slice number stays.
+
+    The sums within the slices are written once.  A slice goes on with at most one key
+    of those before it, so the sums to add are a table of one row per slice at most.
+    """
+    money = isinstance(sliced.select(value).schema[0].dataType, T.DecimalType)
+    zero = F.lit(Decimal(0)) if money else F.lit(0)
     w_in = Window.partitionBy("_slice", key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    within = sliced.withColumn("_within", F.sum(value).over(w_in))
-    totals = sliced.groupBy(key, "_slice").agg(F.sum(value).alias("_piece_total"))
+    within = write_once(sliced.where(F.col(key).isNotNull()).withColumn("_within", F.sum(value).over(w_in)), "sums")
+    totals = within.groupBy(key, "_slice").agg(F.sum(value).alias("_piece_total"))
     w_off = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "_slice", F.sum("_piece_total").over(w_off).alias("_offset"))
+    offsets = write_once(totals.select(key, "_slice", F.sum("_piece_total").over(w_off).alias("_offset"))
+                         .where("_offset IS NOT NULL"), "offsets")
     summed = (
-        within.join(offsets, [key, "_slice"])
+        within.join(F.broadcast(offsets), [key, "_slice"], "left")
         .withColumn(out, F.coalesce(F.col("_offset"), zero) + F.coalesce(F.col("_within"), zero))
         .drop("_within", "_offset")
     )
@@ -64,19 +75,20 @@ def number_rows(df: DataFrame, order: list, out: str, start: int = 1, parts: int
     """Add ``out``: the row's 1-based position (plus ``start - 1``) in the
     global ``order``, without a single-partition window over all rows.
 
-    Rows are range-partitioned on ``order`` and numbered within each slice;
-    slice sizes (one row per slice, broadcast) become offsets.
+    Rows are range-partitioned and sorted on ``order``, and numbered as they lie in each
+    slice; slice sizes (one row per slice, broadcast) become offsets.
     """
-    sliced = range_slices(df, list(order), parts)
-    numbered = sliced.withColumn("_n", F.row_number().over(Window.partitionBy("_slice").orderBy(*order)))
-    sizes = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_size"))
+    # the id counts a partition's rows in its lower 33 bits and has the partition's number above them
+    placed = write_once(_ranged(df, list(order), parts).withColumn("_place", F.monotonically_increasing_id()), "numbered")
+    piece = F.shiftright("_place", 33)
+    sizes = placed.groupBy(piece.alias("_slice")).agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_slice",
         F.coalesce(F.sum("_size").over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
     return (
-        numbered.join(F.broadcast(offsets), "_slice")
-        .withColumn(out, (F.col("_offset") + F.col("_n") + F.lit(start - 1)).cast("long"))
-        .drop("_n", "_offset", "_slice")
+        placed.withColumn("_slice", piece).join(F.broadcast(offsets), "_slice")
+        .withColumn(out, (F.col("_offset") + F.col("_place").bitwiseAND((1 << 33) - 1) + F.lit(start)).cast("long"))
+        .drop("_place", "_offset", "_slice")
     )

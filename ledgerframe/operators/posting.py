@@ -26,12 +26,12 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions.ordered import number_rows, prior_sum_of_slices, range_slices
-from ledgerframe.session import cut_lineage, scratch_path
+from ledgerframe.session import cut_lineage, scratch_path, write_once
 
 BALANCE = T.DecimalType(23, 2)
 INSUFFICIENT = "Insufficient balance"
@@ -176,11 +176,11 @@ def _sure_debits(sliced: DataFrame) -> DataFrame:
     least = F.col("least") if "least" in sliced.columns else needed
     moving = sliced.where("is_check OR NOT self_pair").select(
         "_slice", "account_id", "ts", "id", "leg", delta.alias("delta"),
-        F.when(F.col("is_check"), least * 100).cast("long").alias("least"), (F.col("opening") * 100).cast("long").alias("opening"),
-        F.when(F.col("is_check"), delta).otherwise(0).alias("_checked"))
-    spent = prior_sum_of_slices(moving, "account_id", ORDER, "_checked", "_spent", keep_slice=True)
+        F.when(F.col("is_check"), least * 100).cast("long").alias("least"), (F.col("opening") * 100).cast("long").alias("opening"))
+    checked = F.when(F.col("least").isNotNull(), F.col("delta")).otherwise(0)
+    spent = prior_sum_of_slices(moving, "account_id", ORDER, checked, "_spent", keep_slice=True)
     sure = (F.col("least") <= 0) | (F.col("opening") + F.col("_spent") >= F.col("least"))
-    return cut_lineage(spent.withColumn("accepted", F.when(sure, True)).drop("_checked", "_spent"))
+    return spent.withColumn("accepted", F.when(sure, True)).drop("_spent")
 
 
 def decide(spark: SparkSession, sliced: DataFrame, slice_rows: int = SLICE_ROWS) -> Decided:
@@ -236,14 +236,27 @@ def decide(spark: SparkSession, sliced: DataFrame, slice_rows: int = SLICE_ROWS)
 def with_balances(sliced: DataFrame, order: list[str]) -> DataFrame:
     """Legs with ``accepted``, in ``range_slices`` of account and ``order``, with the
     account's balance ``before`` and ``after`` each of them."""
-    signed = sliced.withColumn("_signed", F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(Decimal(0))))
+    moved = F.when(F.col("accepted"), F.col("delta")).otherwise(F.lit(Decimal(0)))
     before = (F.col("opening") + F.col("_prior")).cast(BALANCE)
-    return cut_lineage(
-        prior_sum_of_slices(signed, "account_id", order, "_signed", "_prior")
+    return (
+        prior_sum_of_slices(sliced, "account_id", order, moved, "_prior")
         .withColumn("before", before)
         .withColumn("after", F.when(F.col("accepted"), (F.col("before") + F.col("delta")).cast(BALANCE))
                     .otherwise(F.col("before")))
-        .drop("_signed", "_prior"))
+        .drop("_prior"))
+
+
+def with_verdicts(sliced: DataFrame, refused: DataFrame) -> DataFrame:
+    """Legs in ``range_slices`` of account and ``ORDER`` with ``accepted``: whether their
+    request is not among the ids of ``refused``.
+
+    Only the places of the legs are shuffled by id.  Those of refused legs come back as
+    marks beside the legs, in the partitions that running balances need anyway.
+    """
+    marks = sliced.select("_slice", "account_id", *ORDER).join(refused, "id", "left_semi")
+    both = sliced.withColumn("_mark", F.lit(False)).unionByName(marks.withColumn("_mark", F.lit(True)), allowMissingColumns=True)
+    same_place = Window.partitionBy("_slice", "account_id").orderBy(*ORDER).rangeBetween(Window.currentRow, Window.currentRow)
+    return both.withColumn("accepted", ~F.max("_mark").over(same_place)).where("NOT _mark").drop("_mark")
 
 
 def settle(spark: SparkSession, legs: DataFrame, reason: str, slice_rows: int = SLICE_ROWS) -> Settlement:
@@ -257,8 +270,7 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, slice_rows: int =
     """
     sliced = range_slices(legs, ["account_id", *ORDER])
     decided = decide(spark, sliced, slice_rows)
-    refused = decided.refused.withColumn("accepted", F.lit(False))
-    final = with_balances(sliced.join(refused, "id", "left").withColumn("accepted", F.col("accepted").isNull()), ORDER)
+    final = with_balances(with_verdicts(sliced, decided.refused), ORDER)
     decisions = final.where("is_check").select(
         "id", "accepted", F.when(~F.col("accepted"), F.lit(reason)).cast("string").alias("reason"))
     return Settlement(decisions, final, decided)
@@ -289,7 +301,7 @@ def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts:
     ``requests`` must hold one row per id; see ``check_payments`` for those that
     are invalid.
     """
-    r = check_payments(requests, accounts, ts)
+    r = write_once(check_payments(requests, accounts, ts), "checked")
     s = settle(spark, payment_legs(r.filter("_valid"), ts), INSUFFICIENT)
     return Settlement(s.decisions.unionByName(invalid_decisions(r.filter(~F.col("_valid")))), s.legs, s.work)
 
@@ -310,7 +322,8 @@ def history_rows(legs: DataFrame, start: int = 1, changed_only: bool = True, ord
     that leaves the balance as it was (a zero amount) logs nothing;
     otherwise every accepted leg logs its balance."""
     logged = F.col("accepted") & (F.col("delta") != 0) if changed_only else F.col("accepted")
-    numbered = number_rows(legs.filter(logged), order, "_pos", start)
+    kept = dict.fromkeys(["account_id", "after", "ts", *order])
+    numbered = number_rows(legs.filter(logged).select(*kept), order, "_pos", start)
     return numbered.select(
         F.col("_pos").alias("id"), "account_id", F.col("after").alias("balance"), F.col("ts").alias("timestamp"))
 

@@ -9,7 +9,9 @@ from decimal import Decimal
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from ledgerframe.functions.ordered import number_rows, range_slices
 from ledgerframe.operators import posting as P
 from ledgerframe.sources import schemas as S
 from tests.serial_ledger import replay
@@ -77,3 +79,21 @@ def test_crowded_hour(spark):
     ordered = sorted(((r[0], r[1], r[3], r[4], r[5]) for r in rows), key=lambda r: (r[1], r[0]))
     want, _, _ = replay(opening, ordered)
     assert {r.id: (r.accepted, r.reason) for r in s.decisions.collect()} == want
+
+
+def test_numbering_reads_sorted_slices_without_a_window_over_all_rows(spark):
+    rows = spark.range(1000).select("id", (F.col("id") * 7 % 10).alias("v"))
+    numbered = number_rows(rows, [F.col("v").desc(), "id"], "n", start=5)
+    got = [(r.v, r.id, r.n) for r in numbered.orderBy("n").collect()]
+    assert got == [(*vi, 5 + k) for k, vi in enumerate(sorted(((i * 7 % 10, i) for i in range(1000)), key=lambda x: (-x[0], x[1])))]
+    windows = [line for line in numbered._jdf.queryExecution().optimizedPlan().toString().splitlines() if "- Window" in line]
+    assert len(windows) == 1 and "_size" in windows[0]
+
+
+def test_both_legs_of_a_refused_request_are_marked(spark):
+    when = dt.datetime(2024, 1, 1)
+    legs = [(k, when, account, leg) for k in range(6) for leg, account in enumerate((1, 2 + k % 2))]
+    sliced = range_slices(spark.createDataFrame(legs, "id long, ts timestamp_ntz, account_id long, leg int"), ["account_id", *P.ORDER])
+    refused = spark.createDataFrame([(1,), (4,)], "id long")
+    got = {(r.id, r.leg): r.accepted for r in P.with_verdicts(sliced, refused).collect()}
+    assert got == {(k, leg): k not in (1, 4) for k in range(6) for leg in (0, 1)}
