@@ -60,7 +60,7 @@ class Settlement:
     """Result of ``settle``: one row per request and one per leg."""
 
     decisions: DataFrame  # id, accepted, reason
-    legs: DataFrame  # leg columns + accepted, before (balance before the leg), after
+    legs: DataFrame  # leg columns + accepted, and where asked for before (balance before the leg), after
     work: Decided | None = None
 
 
@@ -259,7 +259,14 @@ def with_verdicts(sliced: DataFrame, refused: DataFrame) -> DataFrame:
     return both.withColumn("accepted", ~F.max("_mark").over(same_place)).where("NOT _mark").drop("_mark")
 
 
-def settle(spark: SparkSession, legs: DataFrame, reason: str, slice_rows: int = SLICE_ROWS) -> Settlement:
+def without_balances(sliced: DataFrame, refused: DataFrame) -> DataFrame:
+    """Legs with ``accepted``, for sums that need no running balance: only the columns
+    that a caller uses are shuffled, and no leg is written again."""
+    marks = refused.select("id").distinct().withColumn("_refused", F.lit(True))
+    return sliced.join(marks, "id", "left").withColumn("accepted", F.col("_refused").isNull()).drop("_refused")
+
+
+def settle(spark: SparkSession, legs: DataFrame, reason: str, slice_rows: int = SLICE_ROWS, balances: bool = True) -> Settlement:
     """Serial-equivalent decisions for ``legs``.
 
     ``legs`` has id, ts, amount, account_id, leg, delta, is_check, self_pair,
@@ -267,10 +274,11 @@ def settle(spark: SparkSession, legs: DataFrame, reason: str, slice_rows: int =
     checked leg; it is rejected with ``reason`` when that leg would leave its
     account below zero.  ``self_pair`` marks the two legs of a request that
     stays on one account.  ``slice_rows`` bounds what one Python task scans.
+    Without ``balances`` the legs lack ``before`` and ``after``.
     """
     sliced = range_slices(legs, ["account_id", *ORDER])
     decided = decide(spark, sliced, slice_rows)
-    final = with_balances(with_verdicts(sliced, decided.refused), ORDER)
+    final = with_balances(with_verdicts(sliced, decided.refused), ORDER) if balances else without_balances(sliced, decided.refused)
     decisions = final.where("is_check").select(
         "id", "accepted", F.when(~F.col("accepted"), F.lit(reason)).cast("string").alias("reason"))
     return Settlement(decisions, final, decided)
@@ -295,14 +303,14 @@ def check_payments(requests: DataFrame, accounts: DataFrame, ts: str = "date") -
 
 
 def screen_payment_requests(spark: SparkSession, requests: DataFrame, accounts: DataFrame,
-                            ts: str = "date") -> Settlement:
+                            ts: str = "date", balances: bool = True) -> Settlement:
     """Decide payments in (ts, id) order against opening balances.
 
     ``requests`` must hold one row per id; see ``check_payments`` for those that
-    are invalid.
+    are invalid, and ``settle`` for ``balances``.
     """
     r = write_once(check_payments(requests, accounts, ts), "checked")
-    s = settle(spark, payment_legs(r.filter("_valid"), ts), INSUFFICIENT)
+    s = settle(spark, payment_legs(r.filter("_valid"), ts), INSUFFICIENT, balances=balances)
     return Settlement(s.decisions.unionByName(invalid_decisions(r.filter(~F.col("_valid")))), s.legs, s.work)
 
 

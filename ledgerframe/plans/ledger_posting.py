@@ -52,10 +52,10 @@ def run_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.history_rows(screen_requests(spark, data_dir).legs)
 
 
-def replay_transfer_log(spark: SparkSession, data_dir: str) -> tuple[LedgerTables, P.Settlement]:
+def replay_transfer_log(spark: SparkSession, data_dir: str, balances: bool = True) -> tuple[LedgerTables, P.Settlement]:
     db = LedgerTables(spark, data_dir)
     requests = distinct_transfers(db.transfers).select("id", "date", "amount", "from_account_id", "to_account_id")
-    return db, P.screen_payment_requests(spark, requests, db.accounts, ts="date")
+    return db, P.screen_payment_requests(spark, requests, db.accounts, ts="date", balances=balances)
 
 
 def write_balances(db: LedgerTables, legs: DataFrame, out: str) -> None:
@@ -167,7 +167,7 @@ def overdraft_report(spark: SparkSession, data_dir: str) -> DataFrame:
     funds in the replay of the transfer log: how many were refused and for
     how much in total, and how many of its payments went through.  Invalid
     requests are not counted; they never reach the balance check."""
-    _, s = replay_transfer_log(spark, data_dir)
+    _, s = replay_transfer_log(spark, data_dir, balances=False)
     debits = s.legs.filter("is_check")
     return (
         debits.groupBy("account_id")

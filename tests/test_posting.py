@@ -134,3 +134,24 @@ def test_user_balances_follow_the_replay(spark, sf001_dir):
                                         (LP.run_balance_history, P.BALANCE_HISTORY_SQL)])
 def test_posting_matches_the_serial_statement(spark, sf001_dir, runner, sql):
     assert_same_rows(runner(spark, sf001_dir), duck_for(sf001_dir), sql)
+
+
+@pytest.fixture
+def small_ledger(spark, tmp_path, monkeypatch):
+    """Made-up payments, the second one refused; no running balance of single legs may be worked out."""
+    def unneeded(*_):
+        raise AssertionError("running balances worked out")
+
+    monkeypatch.setattr(P, "with_balances", unneeded)
+    tables = {
+        "accounts": ([(1, "savings", D(100), 1), (2, "savings", D(0), 1)], S.ACCOUNTS),
+        "transfers": ([(1, dt.datetime(2024, 1, 5), "", D(60), 1, 2), (2, dt.datetime(2024, 1, 6), "", D(60), 1, 2),
+                       (3, dt.datetime(2024, 2, 1), "", D(10), 2, 1)], S.TRANSFERS),
+        "users": ([(7, "A", "B", 30, "ab", "x")], S.USERS), "user_accounts": ([(7, 1)], S.USER_ACCOUNTS)}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return str(tmp_path)
+
+
+def test_overdraft_report_needs_no_running_balances(spark, small_ledger):
+    assert [tuple(r) for r in LP.overdraft_report(spark, small_ledger).collect()] == [(1, 1, D(60), 1)]
