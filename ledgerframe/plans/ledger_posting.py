@@ -182,7 +182,7 @@ def user_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user owning at least one known account: the number of accounts
     owned and their total balance before and after replaying the transfer
     log.  Accounts without an opening balance are left out of both totals."""
-    db, s = replay_transfer_log(spark, data_dir)
+    db, s = replay_transfer_log(spark, data_dir, balances=False)
     posted = P.posted_balances(db.accounts, s.legs).withColumnRenamed("balance", "after")
     accounts = db.accounts.select("id", F.col("balance").alias("before")).join(posted, "id")
     owned = db.user_accounts.select("user_id", F.col("account_id").alias("id")).dropDuplicates()

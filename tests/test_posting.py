@@ -155,3 +155,7 @@ def small_ledger(spark, tmp_path, monkeypatch):
 
 def test_overdraft_report_needs_no_running_balances(spark, small_ledger):
     assert [tuple(r) for r in LP.overdraft_report(spark, small_ledger).collect()] == [(1, 1, D(60), 1)]
+
+
+def test_user_balances_need_no_running_balances(spark, small_ledger):
+    assert [tuple(r) for r in LP.user_balances(spark, small_ledger).collect()] == [(7, 1, D(100), D(50))]
