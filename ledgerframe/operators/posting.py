@@ -324,6 +324,21 @@ def posted_balances(accounts: DataFrame, legs: DataFrame) -> DataFrame:
         "id", (F.col("balance") + F.coalesce(F.col("_moved"), F.lit(Decimal(0)))).cast(BALANCE).alias("balance"))
 
 
+def monthly_statements(legs: DataFrame) -> DataFrame:
+    """Per account and month with accepted legs: the balance before the first, money
+    received and sent, and the balance after the last.
+
+    Balances run over an account's months, not over its legs.
+    """
+    money = lambda side: F.sum(F.greatest(side, F.lit(0))).cast("decimal(22,2)")
+    months = legs.where("accepted").groupBy("account_id", F.trunc("ts", "month").alias("month")).agg(
+        F.max("opening").alias("_first"), money(F.col("delta")).alias("received"), money(-F.col("delta")).alias("sent"))
+    earlier = Window.partitionBy("account_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    moved = F.col("received") - F.col("sent")
+    return months.withColumn("opening", (F.col("_first") + F.coalesce(F.sum(moved).over(earlier), F.lit(Decimal(0)))).cast(BALANCE)).select(
+        "account_id", "month", "opening", "received", "sent", (F.col("opening") + moved).cast(BALANCE).alias("closing"))
+
+
 def history_rows(legs: DataFrame, start: int = 1, changed_only: bool = True, order: list[str] = ORDER) -> DataFrame:
     """One history row per accepted leg, numbered from ``start`` in posting
     ``order`` (ts, request id, leg).  With ``changed_only`` (the default) a leg

@@ -126,15 +126,8 @@ def insert_transactions(spark: SparkSession, data_dir: str, out_dir: str | None
 def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and month with accepted transfers: the balance before the
     first, money received and sent, and the balance after the last."""
-    _, s = replay_transfer_log(spark, data_dir)
-    position = F.struct("ts", "id", "leg")
-    return (
-        s.legs.where("accepted").groupBy("account_id", F.trunc("ts", "month").alias("month"))
-        .agg(F.min_by("before", position).alias("opening"),
-             F.sum(F.greatest("delta", F.lit(0))).cast("decimal(22,2)").alias("received"),
-             F.sum(F.greatest(-F.col("delta"), F.lit(0))).cast("decimal(22,2)").alias("sent"),
-             F.max_by("after", position).alias("closing"))
-    )
+    _, s = replay_transfer_log(spark, data_dir, balances=False)
+    return P.monthly_statements(s.legs)
 
 
 def _run_stream(spark: SparkSession, data_dir: str, out: str) -> None:

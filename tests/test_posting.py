@@ -159,3 +159,10 @@ def test_overdraft_report_needs_no_running_balances(spark, small_ledger):
 
 def test_user_balances_need_no_running_balances(spark, small_ledger):
     assert [tuple(r) for r in LP.user_balances(spark, small_ledger).collect()] == [(7, 1, D(100), D(50))]
+
+
+def test_statements_run_over_months_not_over_legs(spark, small_ledger):
+    january, february = dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    assert sorted(tuple(r) for r in LP.account_statements(spark, small_ledger).collect()) == [
+        (1, january, D(100), D(0), D(60), D(40)), (1, february, D(40), D(10), D(0), D(50)),
+        (2, january, D(0), D(60), D(0), D(60)), (2, february, D(60), D(0), D(10), D(50))]
