@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerframe.session import small_side
 from ledgerframe.sources.schemas import ACCOUNT_TYPES
 
 LEDGER_TABLES = ("banks", "users", "accounts", "user_accounts", "transfers", "attachments")
@@ -162,9 +163,9 @@ def foreign_key_flags(tables: dict[str, DataFrame], table: str, df: DataFrame) -
     for child, column, parent, key in FOREIGN_KEYS:
         if child != table:
             continue
-        missing = missing_references(tables[child], column, tables[parent], key).select(
-            F.col("_ref").alias(column), F.lit(True).alias(f"_fk_{column}"))
-        df = df.join(missing.hint("shuffle_hash"), column, "left").fillna(False, subset=[f"_fk_{column}"])
+        missing = small_side(missing_references(tables[child], column, tables[parent], key).select(
+            F.col("_ref").alias(column), F.lit(True).alias(f"_fk_{column}")))
+        df = df.join(missing, column, "left").fillna(False, subset=[f"_fk_{column}"])
     return df
 
 

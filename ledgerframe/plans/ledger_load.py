@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.operators import integrity as I
-from ledgerframe.session import scratch_path
+from ledgerframe.session import scratch_path, small_side
 from ledgerframe.sources import LedgerTables
 from ledgerframe.sources.writers import layout_report, write_clustered
 
@@ -19,6 +19,13 @@ def ledger_tables(db: LedgerTables) -> dict[str, DataFrame]:
     return {name: getattr(db, name) for name in I.LEDGER_TABLES}
 
 
+def shared_values(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Values of ``columns`` that different rows hold.  Exact copies count once; only rows
+    whose value is repeated are compared as a whole."""
+    repeated = small_side(I.repeated_values(rows, columns).select(*columns))
+    return I.repeated_values(rows.join(repeated, columns, "left_semi").dropDuplicates(), columns).select(*columns)
+
+
 def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
     """Distinct rows of ``table`` with ``_key`` and ``_rules``, the array of
     every schema rule the row breaks (empty when the row is clean)."""
@@ -32,8 +39,8 @@ def flag_rows(tables: dict[str, DataFrame], table: str) -> DataFrame:
         if t != table:
             continue
         name = "_uq_" + "_".join(columns)
-        dup = I.repeated_values(rows, columns).select(*columns, F.lit(True).alias(name))
-        flagged = flagged.join(dup.hint("shuffle_hash"), columns, "left").fillna(False, subset=[name])
+        dup = small_side(shared_values(tables[table], columns).withColumn(name, F.lit(True)))
+        flagged = flagged.join(dup, columns, "left").fillna(False, subset=[name])
         unique_cols.append((name, "unique:" + ",".join(columns)))
     extra = [F.when(F.col(f"_fk_{c}"), F.lit(f"fk:{c}")) for c in fk_cols]
     extra += [F.when(F.col(name), F.lit(rule)) for name, rule in unique_cols]

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from ledgerframe.operators import changes as C
 from ledgerframe.operators.evidence import evidence_path, read_evidence
 from ledgerframe.plans import ledger_changes as LC
-from ledgerframe.plans.ledger_load import flag_rows, load_bank_tables, write_clustered_tables
+from ledgerframe.plans.ledger_load import flag_rows, ledger_tables, load_bank_tables, write_clustered_tables
 from ledgerframe.plans.ledger_posting import run_post_payments
+from ledgerframe.sources import LedgerTables
 from ledgerframe.sources.writers import layout_report, write_clustered
 from tests.compare import sorts_for_joins
 from tests.conftest import data_root, duck_for
@@ -109,3 +110,10 @@ def test_broken_rules_are_found_without_sorting_whole_rows(spark):
     flagged = flag_rows({"users": users}, "users")
     assert not sorts_for_joins(flagged)
     assert {r.id: r["_rules"] for r in flagged.collect()} == {0: ["unique:username"], 1: ["unique:username"], 2: []}
+
+
+def test_broken_rules_shuffle_whole_rows_once(spark, sf001_dir, capsys):
+    flagged = flag_rows(ledger_tables(LedgerTables(spark, sf001_dir)), "transfers")
+    flagged.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" in plan
