@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerframe.functions.ordered import number_rows
+from ledgerframe.session import small_side
 from ledgerframe.sources.schemas import ACCOUNT_TYPES
 
 # ---------------------------------------------------------------- password resets
@@ -213,11 +214,11 @@ def cascade_accounts(tables: dict[str, DataFrame], doomed: DataFrame, on_delete:
     """
     if on_delete not in ("cascade", "restrict"):
         raise ValueError("on_delete must be 'cascade' or 'restrict'")
-    ids = doomed.select("id").filter(F.col("id").isNotNull()).distinct()
+    ids = small_side(doomed.select("id").filter(F.col("id").isNotNull()).distinct())
     accounts, user_accounts = tables["accounts"], tables["user_accounts"]
     transfers, attachments = tables["transfers"], tables["attachments"]
     acc_ids = ids.select(F.col("id").alias("account_id"))
-    gone_transfers = (
+    gone_transfers = small_side(
         transfers.select("id", F.explode(F.array("from_account_id", "to_account_id")).alias("account_id"))
         .join(acc_ids, "account_id", "left_semi").select("id").distinct()
     )

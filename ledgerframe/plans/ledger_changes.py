@@ -14,7 +14,7 @@ from ledgerframe.operators import changes as C
 from ledgerframe.operators import posting as P
 from ledgerframe.operators.evidence import read_evidence
 from ledgerframe.plans.ledger_posting import run_balance_history, screen_requests
-from ledgerframe.session import cut_lineage, scratch_path
+from ledgerframe.session import cut_lineage, scratch_path, small_side
 from ledgerframe.sources import LedgerTables
 
 
@@ -128,13 +128,15 @@ def erase_user(spark: SparkSession, data_dir: str, out_dir: str | None = None, u
 
 def _check_references(spark: SparkSession, c: C.Cascade, out: str, written: list[str]) -> None:
     """Stop if a written table still refers to a removed row."""
+    removed = {parent: small_side(c.removed[parent].select("id").distinct())
+               for parent in ("users", "accounts", "transfers", "banks") if parent in written}
     for table, column, parent in (("user_accounts", "user_id", "users"), ("user_accounts", "account_id", "accounts"),
                                   ("transfers", "from_account_id", "accounts"), ("transfers", "to_account_id", "accounts"),
                                   ("attachments", "transaction_id", "transfers"), ("accounts", "bank_id", "banks"),
                                   ("balance_history", "account_id", "accounts")):
         if table not in written or parent not in written:
             continue
-        gone = c.removed[parent].select(F.col("id").alias(column))
+        gone = removed[parent].select(F.col("id").alias(column))
         if not spark.read.parquet(f"{out}/{table}.parquet").join(gone, column, "left_semi").isEmpty():
             raise RuntimeError(f"{table}.{column} still refers to removed {parent}")
 

@@ -117,3 +117,9 @@ def test_broken_rules_shuffle_whole_rows_once(spark, sf001_dir, capsys):
     flagged.explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange hashpartitioning") == 1 and "Join" in plan
+
+
+def test_cascades_do_not_sort_the_tables(spark, sf001_dir):
+    tables = ledger_tables(LedgerTables(spark, sf001_dir))
+    c = C.delete_accounts(tables, [2])
+    assert not any(sorts_for_joins(df) for part in (c.remaining, c.removed) for df in part.values())
