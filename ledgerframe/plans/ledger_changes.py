@@ -14,7 +14,7 @@ from ledgerframe.operators import changes as C
 from ledgerframe.operators import posting as P
 from ledgerframe.operators.evidence import read_evidence
 from ledgerframe.plans.ledger_posting import run_balance_history, screen_requests
-from ledgerframe.session import cut_lineage, scratch_path, small_side
+from ledgerframe.session import cut_lineage, scratch_path, small_side, write_once
 from ledgerframe.sources import LedgerTables
 
 
@@ -73,7 +73,7 @@ def load_evidence_files(spark: SparkSession, folder: str, transfers: DataFrame,
     path.  Writes the attachments with their contents, and those whose transfer is
     unknown to a quarantine; returns all with size and SHA-256 checksum."""
     out = _out(spark, out_dir, "load_evidence_files")
-    files = read_evidence(spark, folder)
+    files = write_once(read_evidence(spark, folder), "evidence")
     C.ingest_attachments(files, transfers).write.parquet(f"{out}/attachments.parquet")
     loaded = spark.read.parquet(f"{out}/attachments.parquet")
     files.where("transaction_id IS NOT NULL").join(loaded.where("NOT linked").select("id"), "id", "left_semi") \

@@ -53,6 +53,17 @@ def test_evidence_is_known_by_its_path(spark, tmp_path):
         (*row, bytes([row[0]]) * row[0]) for row in rows]
 
 
+def test_evidence_is_listed_by_tasks(spark, tmp_path):
+    # made-up content; a file keeps its bytes whatever its name says of them
+    for name in ("s1/none/1/tgz/na.gz", "s2/7/2/tpdf/nb", "s2/.part/3/tpdf/nc", "s2/_temporary/4/tpdf/nd"):
+        file = tmp_path / name
+        file.parent.mkdir(parents=True)
+        file.write_bytes(b"made up")
+    got = read_evidence(spark, f"file:{tmp_path}")
+    assert got.inputFiles() == []  # nothing is listed before tasks run
+    assert sorted(tuple(r) for r in got.collect()) == [(1, None, "a.gz", "gz", b"made up"), (2, 7, "b", "pdf", b"made up")]
+
+
 def test_swapped_ids_keep_every_reference(spark):
     tables = {
         "users": spark.createDataFrame([(1, "b"), (2, "a"), (3, "a")], "id long, username string"),
