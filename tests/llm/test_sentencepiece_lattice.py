@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerframe.llm.queries import encoded_documents
 from ledgerframe.llm.sentencepiece_lattice import _FALLBACK, Vocabulary, decode_pieces, encode_documents
 
 WORD = re.compile(r"[ \n]?(?:[A-Za-z\x80-\U0010ffff]+|[^A-Za-z\x80-\U0010ffff \n]+|)", re.S)
@@ -61,3 +62,9 @@ def test_every_word_takes_its_best_path(spark, batch_rows):
 
 def test_no_documents(spark):
     assert encode_documents(spark.createDataFrame([], "doc_id string, text string")).collect() == []
+
+
+def test_decoding_does_not_run_beside_encoding(spark, sf001_dir, capsys):
+    encoded_documents(spark, sf001_dir).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
